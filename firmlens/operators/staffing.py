@@ -123,7 +123,9 @@ def assign_roles(team: DataFrame, history: DataFrame, max_leads: int = 3, lead_m
     managers = team.where(F.col("Role") == "Project Manager").groupBy("ProjectID").agg(
         F.min_by("ConsultantID", "ID").alias("_manager")
     )
-    m = members.join(managers, "ProjectID", "left")
+    m = members.join(
+        managers.withColumnRenamed("ProjectID", "_mp"), F.col("ProjectID").eqNullSafe(F.col("_mp")), "left"
+    ).drop("_mp")
     is_manager = F.col("_manager").isNotNull() & F.col("ConsultantID").eqNullSafe(F.col("_manager"))
     candidate = ~is_manager & (F.col("TitleID") >= lead_min_title)
     w = Window.partitionBy("ProjectID", F.when(candidate, 1).otherwise(0)).orderBy(F.col("TitleID").desc_nulls_last(), F.col("ConsultantID").asc())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlens.operators import reports as rp
 from firmlens.session import work_path
-from firmlens.sources.sinks import write_report
+from firmlens.sources.sinks import read_report, write_report
 from firmlens.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def non_billable_time_report(spark: SparkSession, source: str, target: str | Non
     report = rp.non_billable_time(t.payroll, t.timesheets, t.consultants, hours_per_month)
     target = target or work_path(spark, "reports", "non_billable_time")
     write_report(report, target, "csv")
-    return spark.read.schema(report.schema).option("header", True).csv(target)
+    return read_report(spark, target, report.schema)
 
 
 def non_billable_time(spark: SparkSession, source: str, hours_per_month: int = 160) -> DataFrame:
@@ -54,4 +54,4 @@ def indirect_cost_report(spark: SparkSession, source: str, target: str | None =
     report = indirect_costs(spark, source).drop("MonthEnd")
     target = target or work_path(spark, "reports", "indirect_costs")
     write_report(report, target, "csv")
-    return spark.read.schema(report.schema).option("header", True).csv(target)
+    return read_report(spark, target, report.schema)

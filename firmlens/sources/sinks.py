@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Text is written exactly as held: no trimming of padded names.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_report(spark, path: str, schema):
+    """Read back a CSV report written by ``write_report``."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a flat report, replacing any previous one: CSV with a header row (no index column) or Parquet."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
