@@ -231,7 +231,7 @@ def split_instalments(budget: DataFrame, projects: DataFrame, fraction: str = "0
     return exploded.where(F.col("Amount") > 0).select(
         "DeliverableID", "Category",
         (F.col("_i") + 1).cast("int").alias("Instalment"),
-        F.least(planned, F.col("ActualEndDate")).alias("Date"),
+        F.when(F.col("ActualEndDate") < planned, F.col("ActualEndDate")).otherwise(planned).alias("Date"),
         "Amount",
     )
 
