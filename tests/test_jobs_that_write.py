@@ -25,15 +25,15 @@ def test_source_scan_fails_on_missing_source(spark, tmp_path):
         warehouse.source_table_scan(spark, str(tmp_path / "nowhere"))
 
 
-def test_warehouse_setup_load_and_rerun(spark, odd):
-    db = "wh_test_load"
-    schema = warehouse.warehouse_schema_setup(spark, odd, database=db).collect()
+def test_warehouse_setup_load_and_rerun(spark, odd, tmp_path):
+    db, root = "wh_test_load", str(tmp_path / "wh")
+    schema = warehouse.warehouse_schema_setup(spark, odd, database=db, root=root).collect()
     assert {r.TableName for r in schema} == {t.upper() for t in WAREHOUSE_TABLES}
     types = {(r.TableName, r.ColumnName): r.DataType for r in schema}
     assert types[("PROJECT_EXPENSES", "ISBILLABLE")] == "int"
     assert types[("TIMESHEETS", "HOURS")] == "decimal(12,1)"
-    first = {r.TableName: r.RowsLoaded for r in warehouse.warehouse_load(spark, odd, database=db).collect()}
-    again = {r.TableName: r.RowsLoaded for r in warehouse.warehouse_load(spark, odd, database=db).collect()}
+    first = {r.TableName: r.RowsLoaded for r in warehouse.warehouse_load(spark, odd, database=db, root=root).collect()}
+    again = {r.TableName: r.RowsLoaded for r in warehouse.warehouse_load(spark, odd, database=db, root=root).collect()}
     assert first == again
     con = duck(odd)
     for table in WAREHOUSE_TABLES:
@@ -42,8 +42,14 @@ def test_warehouse_setup_load_and_rerun(spark, odd):
     flags = spark.table(f"{db}.PROJECT_EXPENSES").groupBy("ISBILLABLE").count().collect()
     assert {r.ISBILLABLE for r in flags} <= {0, 1, None}
     # Setup again without replace keeps the loaded rows.
-    warehouse.warehouse_schema_setup(spark, odd, database=db)
+    warehouse.warehouse_schema_setup(spark, odd, database=db, root=root)
     assert spark.table(f"{db}.CONSULTANTS").count() == first["CONSULTANTS"]
+    # A new catalog entry over the same storage (as in a later session) finds the rows.
+    spark.sql(f"DROP TABLE {db}.CONSULTANTS")
+    warehouse.warehouse_schema_setup(spark, odd, database=db, root=root)
+    assert spark.table(f"{db}.CONSULTANTS").count() == first["CONSULTANTS"]
+    warehouse.warehouse_schema_setup(spark, odd, database=db, root=root, replace=True)
+    assert spark.table(f"{db}.CONSULTANTS").count() == 0
 
 
 def test_name_conform_covers_every_column(spark, odd):
@@ -131,12 +137,12 @@ def test_expense_posting_posts_nothing_on_rerun(spark, odd, tmp_path):
 
 
 def test_scheduled_refresh_runs_all_stages(spark, odd, tmp_path):
-    rows = warehouse.scheduled_refresh(spark, odd, database="wh_test_refresh", report_dir=str(tmp_path / "reports")).collect()
+    rows = warehouse.scheduled_refresh(spark, odd, database="wh_test_refresh", report_dir=str(tmp_path / "reports"), root=str(tmp_path / "wh")).collect()
     assert [r.Status for r in rows] == ["succeeded"] * 4
-    again = warehouse.scheduled_refresh(spark, odd, database="wh_test_refresh", report_dir=str(tmp_path / "reports")).collect()
+    again = warehouse.scheduled_refresh(spark, odd, database="wh_test_refresh", report_dir=str(tmp_path / "reports"), root=str(tmp_path / "wh")).collect()
     assert [r.Rows for r in rows] == [r.Rows for r in again]
 
 
 def test_scheduled_refresh_stops_at_first_failure(spark, tmp_path):
     with pytest.raises(RuntimeError):
-        warehouse.scheduled_refresh(spark, str(tmp_path / "missing"), database="wh_test_fail", report_dir=str(tmp_path / "r"))
+        warehouse.scheduled_refresh(spark, str(tmp_path / "missing"), database="wh_test_fail", report_dir=str(tmp_path / "r"), root=str(tmp_path / "wh"))
