@@ -16,19 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.columns import lit_date
-from firmlens.operators.common import number_rows
+from firmlens.operators.common import number_within
 from firmlens.operators.documents import parse_plans
 from firmlens.operators.staffing import team_quotas
 from firmlens.operators.workforce import title_as_of
 
 
-def number_within(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
-    """``name`` = 1, 2, ... inside each ``group`` value, in ``order`` (a total order)."""
-    numbered = number_rows(df, [F.col(group).asc_nulls_last(), *order], "_global")
-    firsts = numbered.groupBy(group).agg(F.min("_global").alias("_first"))
-    return numbered.join(firsts, group).withColumn(name, F.col("_global") - F.col("_first") + 1).drop("_global", "_first")
-
-
 def _candidates(availability: DataFrame) -> DataFrame:
     """Available people below their project limit, best (least loaded) first within title."""
     pool = availability.where(F.col("TitleID").isNotNull() & (F.col("ActiveCount") < F.col("TitleID")))

@@ -127,14 +127,19 @@ def assign_roles(team: DataFrame, history: DataFrame, max_leads: int = 3, lead_m
         managers.withColumnRenamed("ProjectID", "_mp"), F.col("ProjectID").eqNullSafe(F.col("_mp")), "left"
     ).drop("_mp")
     is_manager = F.col("_manager").isNotNull() & F.col("ConsultantID").eqNullSafe(F.col("_manager"))
-    candidate = ~is_manager & (F.col("TitleID") >= lead_min_title)
-    w = Window.partitionBy("ProjectID", F.when(candidate, 1).otherwise(0)).orderBy(F.col("TitleID").desc_nulls_last(), F.col("ConsultantID").asc())
-    roles = m.select(
+    candidates = m.where(~is_manager & (F.col("TitleID") >= lead_min_title))
+    # A filter on a rank with a literal bound lets Spark keep only the top
+    # rows of each project before the shuffle, so a firm-wide project stays cheap.
+    w = Window.partitionBy("ProjectID").orderBy(F.col("TitleID").desc(), F.col("ConsultantID").asc())
+    leads = candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_leads).select(
+        F.col("ProjectID").alias("_lp"), F.col("ConsultantID").alias("_lc"), F.lit(True).alias("_lead")
+    )
+    roles = m.join(leads, F.col("ProjectID").eqNullSafe(F.col("_lp")) & F.col("ConsultantID").eqNullSafe(F.col("_lc")), "left").select(
         "ProjectID",
         "ConsultantID",
         "TitleID",
         F.when(is_manager, F.lit("Project Manager"))
-        .when(candidate & (F.row_number().over(w) <= max_leads), F.lit("Team Lead"))
+        .when(F.coalesce(F.col("_lead"), F.lit(False)), F.lit("Team Lead"))
         .otherwise(F.lit("Team Member"))
         .alias("Role"),
     )

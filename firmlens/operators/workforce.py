@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.columns import lit_date, month_ends_between
-from firmlens.operators.common import latest_row
+from firmlens.operators.common import latest_row, number_within
 from firmlens.rules import LEAVER_EVENTS
 
 _HISTORY_COLUMNS = ["ID", "ConsultantID", "TitleID", "StartDate", "EndDate", "EventType", "Salary"]
@@ -403,17 +403,15 @@ def select_reductions(roster: DataFrame, tenure_years: DataFrame, growth: float,
     cut = Decimal(str(min(max_share, -growth)))
     n = F.floor(roster.select(F.count(F.lit(1))).scalar().cast("decimal(20,0)") * F.lit(cut))
     quota = F.floor(n * F.element_at(F.create_map(*[x for t, s in sorted(shares.items()) for x in (F.lit(t).cast("bigint"), F.lit(Decimal(s)))]), F.col("TitleID")))
-    w = Window.partitionBy("TitleID").orderBy(F.col("YearsInRole").asc(), F.col("ConsultantID").asc())
-    return people.where(F.col("TitleID").isNotNull()).withColumn("Rank", F.row_number().over(w)).where(F.col("Rank") <= quota).select(
-        "ConsultantID", "TitleID", "YearsInRole", F.col("Rank").cast("int")
-    )
+    ranked = number_within(people.where(F.col("TitleID").isNotNull()), "TitleID", [F.col("YearsInRole").asc(), F.col("ConsultantID").asc()], "Rank")
+    return ranked.where(F.col("Rank") <= quota).select("ConsultantID", "TitleID", "YearsInRole", F.col("Rank").cast("int"))
 
 
 def select_promotions(scores: DataFrame, gap: DataFrame) -> DataFrame:
     """Highest-scoring eligible people of each title, up to the vacancies one grade higher."""
     vacancies = gap.select((F.col("TitleID") - 1).alias("TitleID"), F.col("Vacancies"))
-    w = Window.partitionBy("TitleID").orderBy(F.col("Score").desc(), F.col("ConsultantID").asc())
-    ranked = scores.where((F.col("Score") > 0) & F.col("TitleID").between(1, 5)).withColumn("Rank", F.row_number().over(w))
+    eligible = scores.where((F.col("Score") > 0) & F.col("TitleID").between(1, 5))
+    ranked = number_within(eligible, "TitleID", [F.col("Score").desc(), F.col("ConsultantID").asc()], "Rank")
     return ranked.join(vacancies, "TitleID").where(F.col("Rank") <= F.col("Vacancies")).select(
         "ConsultantID",
         F.col("TitleID").alias("FromTitle"),
