@@ -55,7 +55,7 @@ def sum_unless_null(col: Column) -> Column:
 
 def trimmed_key(col: Column) -> Column:
     """Lower-case text with outer white space removed, for tolerant matching."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def unit_interval(seed: int, key: Column) -> Column:

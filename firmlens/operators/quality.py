@@ -152,9 +152,9 @@ def consultant_identity(consultants: DataFrame, domain: str) -> DataFrame:
         is_latin_name("FirstName").alias("FirstLatin"),
         is_latin_name("LastName").alias("LastLatin"),
     )
-    parts = F.filter(F.split(F.col("FirstName"), r"\s+"), lambda p: p != "")
+    parts = F.filter(F.split(F.col("FirstName"), r"(?U)\s+"), lambda p: p != "")
     initials = F.array_join(F.transform(parts, lambda p: F.substring(p, 1, 1)), "")
-    surname = F.regexp_replace(F.col("LastName"), r"\s+", "")
+    surname = F.regexp_replace(F.col("LastName"), r"(?U)\s+", "")
     both = F.coalesce(F.col("FirstLatin") & F.col("LastLatin"), F.lit(False))
     email = F.concat(F.lower(initials), F.lower(surname), F.substring(F.col("ConsultantID"), -4, 4), F.lit("@" + domain))
     return rows.select(
