@@ -419,3 +419,9 @@ def select_promotions(scores: DataFrame, gap: DataFrame) -> DataFrame:
         "Score",
         F.col("Rank").cast("int"),
     )
+
+
+def active_units(units: DataFrame, consultants: DataFrame, year: int) -> DataFrame:
+    """Business units with at least one consultant hired by ``year`` (a semi join, each unit once)."""
+    hired = consultants.where(F.col("HireYear") <= year).select("BusinessUnitID")
+    return units.join(hired, "BusinessUnitID", "left_semi").select("BusinessUnitID", "BusinessUnitName")

@@ -98,3 +98,9 @@ def select_promotions(spark: SparkSession, source: str, year: int = 2016, growth
 def roster_size(spark: SparkSession, source: str, year: int = 2016) -> DataFrame:
     """Number of active consultants in a year (one row)."""
     return active_roster(spark, source, year).agg(F.count(F.lit(1)).alias("Headcount"))
+
+
+def active_units(spark: SparkSession, source: str, year: int = 2015) -> DataFrame:
+    """Business units that had someone hired by a year."""
+    t = Tables(spark, source)
+    return wf.active_units(t.business_units, t.consultants, year)
