@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firmlens.functions.columns import trimmed_key, unit_interval
+from firmlens.session import ensure_checkpoint_dir
 from firmlens.rules import LEAVER_EVENTS
 from firmlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
@@ -17,21 +18,54 @@ from firmlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Null and repeated primary keys and dangling references, one row per violation.
 
-    Every check aggregates to key values first (partial aggregation), and
-    orphans are a left-anti join of distinct child values against the parent
-    keys, so the largest tables are reduced before any join.
+    Each table is scanned once: one aggregate over grouping sets counts rows
+    per primary-key value and per value of each of its reference columns
+    (partial aggregation before the shuffle). Only the rows that matter are
+    kept (null or repeated keys, distinct reference values) and checkpointed,
+    so the scan is not repeated for each check. Orphans are a left-anti join
+    of the reference values against the parent's distinct key values.
     """
-    parts = []
+    if tables:
+        ensure_checkpoint_dir(next(iter(tables.values())).sparkSession)
+    outgoing: dict[str, list[str]] = {}
+    for child, column, parent, _ in FOREIGN_KEYS:
+        if child in tables and parent in tables and column not in outgoing.setdefault(child, []):
+            outgoing[child].append(column)
+    found = {}
     for name, df in tables.items():
         pk = PRIMARY_KEYS[name]
-        nulls = df.where(F.col(pk).isNull()).agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") > 0)
-        parts.append(nulls.select(F.lit("null_key").alias("Kind"), F.lit(name).alias("TableName"), F.lit(pk).alias("ColumnName"), F.lit(None).cast("string").alias("Value"), "Rows"))
-        dups = df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") > 1)
-        parts.append(dups.select(F.lit("duplicate_key").alias("Kind"), F.lit(name).alias("TableName"), F.lit(pk).alias("ColumnName"), F.col(pk).cast("string").alias("Value"), "Rows"))
+        columns = [pk] + [c for c in outgoing.get(name, []) if c != pk]
+        counts = df.groupingSets([[c] for c in columns], *columns).agg(
+            F.count(F.lit(1)).alias("Rows"), *[F.grouping(c).alias(f"_g_{c}") for c in columns]
+        )
+        on_key = F.col(f"_g_{pk}") == 0
+        for other in columns[1:]:
+            on_key = on_key & (F.col(f"_g_{other}") == 1)
+        # Key values are kept only when null or repeated, unless the key is itself a reference.
+        keep = ~on_key | F.col(pk).isNull() | (F.col("Rows") > 1)
+        if pk in outgoing.get(name, []):
+            keep = F.lit(True)
+        found[name] = (counts.where(keep).checkpoint(eager=True), columns)
+
+    def values_of(name: str, column: str) -> DataFrame:
+        counts, columns = found[name]
+        by_column = F.col(f"_g_{column}") == 0
+        for other in columns:
+            if other != column:
+                by_column = by_column & (F.col(f"_g_{other}") == 1)
+        return counts.where(by_column).select(F.col(column).alias("_v"), "Rows")
+
+    parts = []
+    for name in tables:
+        pk = PRIMARY_KEYS[name]
+        keys = values_of(name, pk)
+        label = [F.lit(name).alias("TableName"), F.lit(pk).alias("ColumnName")]
+        parts.append(keys.where(F.col("_v").isNull()).select(F.lit("null_key").alias("Kind"), *label, F.lit(None).cast("string").alias("Value"), "Rows"))
+        parts.append(keys.where(F.col("_v").isNotNull() & (F.col("Rows") > 1)).select(F.lit("duplicate_key").alias("Kind"), *label, F.col("_v").cast("string").alias("Value"), "Rows"))
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        refs = tables[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("Rows"))
+        refs = values_of(child, column).where(F.col("_v").isNotNull())
         keys = tables[parent].select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
         orphans = refs.join(keys, "_v", "left_anti")
         parts.append(orphans.select(F.lit("orphan").alias("Kind"), F.lit(child).alias("TableName"), F.lit(column).alias("ColumnName"), F.col("_v").cast("string").alias("Value"), "Rows"))
