@@ -13,7 +13,7 @@ from firmlens.operators import finance as fin
 from firmlens.operators import staffing as st
 from firmlens.rules import TEAM_SHARE
 from firmlens.schemas import TABLE_SCHEMAS
-from firmlens.session import work_path
+from firmlens.session import ensure_checkpoint_dir, work_path
 from firmlens.sources.tables import Tables
 
 
@@ -94,9 +94,12 @@ def refreshed_tables(spark: SparkSession, source: str, as_of: str = "2016-12-31"
     """
     t = Tables(spark, source)
     projects = t.projects
-    states = dl.deliverable_status(t.deliverables, t.timesheets, projects, as_of)
+    ensure_checkpoint_dir(spark)
+    # One row per deliverable and per project: small next to the timesheets,
+    # and each feeds several outputs, so they are computed once and frozen.
+    states = dl.deliverable_status(t.deliverables, t.timesheets, projects, as_of).checkpoint(eager=True)
     weights = dl.project_weights(projects, t.project_plans, t.deliverables)
-    status = dl.project_status(projects, weights, states, as_of)
+    status = dl.project_status(projects, weights, states, as_of).checkpoint(eager=True)
     new = status.select(
         F.col("ProjectID").alias("_pid"),
         F.col("Status").alias("_status"), F.col("Progress").alias("_progress"),
