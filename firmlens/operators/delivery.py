@@ -237,8 +237,30 @@ def project_status(projects: DataFrame, weights: DataFrame, deliverable_states:
     )
 
 
-def project_progress(deliverables: DataFrame) -> DataFrame:
-    """Progress from recorded hours: min(100, round_half_even(100 x actual / planned)), 0 with nothing planned."""
+def project_progress(deliverables: DataFrame, method: str = "hours", projects: DataFrame | None = None, plans: DataFrame | None = None) -> DataFrame:
+    """Project progress percentage.
+
+    ``hours``: min(100, round_half_even(100 x actual / planned)) over the
+    deliverables' recorded hours, 0 with nothing planned. ``weighted``: the
+    planned-hour mean of deliverable progress, half-up. ``target``: min(100,
+    floor(100 x the project's recorded hours / the plan's target hours)),
+    which needs ``projects`` and ``plans``.
+    """
+    if method == "weighted":
+        per = deliverables.groupBy("ProjectID").agg(
+            F.coalesce(F.sum("PlannedHours"), F.lit(0)).alias("_p"),
+            F.sum(F.col("PlannedHours") * F.coalesce(F.col("Progress"), F.lit(0))).alias("_wp"),
+        )
+        return per.select("ProjectID", F.when(F.col("_p") == 0, F.lit(0)).otherwise(F.round(F.col("_wp") / F.col("_p"), 0)).cast("int").alias("Progress"))
+    if method == "target":
+        targets = parse_plans(plans).where("Valid").select("ProjectID", try_cast(F.get_json_object("CustomData", "$.target_hours"), "double").alias("_t"))
+        rows = projects.select("ProjectID", "ActualHours").join(targets, "ProjectID", "left")
+        return rows.select(
+            "ProjectID",
+            F.least(F.lit(100), F.floor(F.lit(100.0) * F.coalesce(F.col("ActualHours").cast("double"), F.lit(0.0)) / F.col("_t"))).cast("int").alias("Progress"),
+        )
+    if method != "hours":
+        raise ValueError(f"unknown progress method: {method}")
     per = deliverables.groupBy("ProjectID").agg(
         F.coalesce(F.sum("ActualHours"), F.lit(0)).alias("_a"),
         F.coalesce(F.sum("PlannedHours"), F.lit(0)).alias("_p"),

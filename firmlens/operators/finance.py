@@ -53,7 +53,7 @@ def _rate_bound(title: Column, which: int) -> Column:
 def billing_rate(title: Column, years: Column, project_type: Column) -> Column:
     """lo + (hi - lo) x min(years / 10, 1), x 0.9 for Fixed, to cents half-even."""
     lo, hi = _rate_bound(title, 0), _rate_bound(title, 1)
-    share = F.least(years.cast("decimal(10,0)") / F.lit(Decimal(10)), F.lit(Decimal(1)))
+    share = F.least(years.cast("decimal(14,4)") / F.lit(Decimal(10)), F.lit(Decimal(1)))
     factor = F.when(project_type == "Fixed", F.lit(FIXED_PRICE_DISCOUNT)).when(project_type == "T&M", F.lit(Decimal("1.0")))
     return F.bround((lo + (hi - lo) * share) * factor, 2).cast("decimal(18,2)")
 
@@ -73,12 +73,57 @@ def billing_rate_quotes(team: DataFrame, projects: DataFrame, consultants: DataF
 
 
 def rate_card(quotes: DataFrame) -> DataFrame:
-    """One rate per project and staffed title: the quote of the smallest team row ID."""
+    """One rate per project and staffed title: the quote of the smallest team row ID (method 'team')."""
     return quotes.where(F.col("TitleID").isNotNull()).groupBy("ProjectID", "TitleID").agg(
         F.min_by(F.struct("Rate", "ConsultantID"), "ID").alias("_q")
     ).select("ProjectID", "TitleID", F.col("_q.Rate").alias("Rate"), F.col("_q.ConsultantID").alias("FirstConsultantID"))
 
 
+def experience_by_title_and_year(consultants: DataFrame, history: DataFrame, default_years: float = 5.0) -> DataFrame:
+    """Mean years since hire of each title's holders on 1 January of every year a period covers.
+
+    Each title period is expanded to the 1 Januaries inside it (bounded by
+    the period), so no person-by-year cross product is formed.
+    """
+    from firmlens.operators.common import title_periods
+
+    periods = title_periods(history)
+    first_year = F.year("ValidFrom") + F.when((F.month("ValidFrom") == 1) & (F.dayofmonth("ValidFrom") == 1), 0).otherwise(1)
+    last_year = F.year(F.date_sub(F.coalesce("ValidUntil", F.make_date(F.year("ValidFrom") + 60, F.lit(1), F.lit(2))), 1))
+    held = periods.where(first_year <= last_year).select(
+        "ConsultantID", "TitleID", F.explode(F.sequence(first_year, last_year)).alias("Year")
+    )
+    return held.join(consultants.where(F.col("HireYear").isNotNull()).select("ConsultantID", "HireYear"), "ConsultantID").groupBy(
+        "Year", "TitleID"
+    ).agg(F.avg(F.col("Year") - F.col("HireYear")).alias("AvgYears"))
+
+
+def rate_card_all_titles(projects: DataFrame, consultants: DataFrame, history: DataFrame, default_years: float = 5.0) -> DataFrame:
+    """Rates for all six titles of every project, from the average experience of each title's holders
+    at the start of the project's planned start year (5 years for a title nobody holds)."""
+    titles = F.array(*[F.lit(t).cast("bigint") for t in sorted(RATE_RANGE)])
+    rows = projects.select("ProjectID", "Type", F.year("PlannedStartDate").alias("Year"), F.explode(titles).alias("TitleID"))
+    experience = experience_by_title_and_year(consultants, history)
+    joined = rows.join(experience, ["Year", "TitleID"], "left")
+    years = F.coalesce(F.col("AvgYears"), F.lit(default_years))
+    return joined.select("ProjectID", "TitleID", billing_rate(F.col("TitleID"), years, F.col("Type")).alias("Rate"))
+
+
+# Legacy base hourly rate per title 1..6, before an uplift.
+BASE_RATE = {1: 100, 2: 150, 3: 200, 4: 250, 5: 300, 6: 400}
+
+
+def rate_card_base(team: DataFrame, history: DataFrame, uplift: float = 1.0) -> DataFrame:
+    """Legacy rates: base rate of each staffed title (latest history row overall) x uplift, to the nearest 5."""
+    from firmlens.operators.common import latest_row
+
+    latest = latest_row(history.where(F.col("StartDate").isNotNull()), ["ConsultantID"], ["StartDate", "ID"], ["TitleID"])
+    staffed = team.select("ProjectID", "ConsultantID").join(latest, "ConsultantID").select("ProjectID", "TitleID").distinct()
+    base = F.element_at(F.create_map(*[x for t, r in sorted(BASE_RATE.items()) for x in (F.lit(t).cast("bigint"), F.lit(Decimal(r)))]), F.col("TitleID"))
+    rate = F.bround(base * F.lit(Decimal(str(uplift))) / F.lit(Decimal(5)), 0) * F.lit(Decimal(5))
+    return staffed.where(base.isNotNull()).select("ProjectID", "TitleID", rate.cast("decimal(18,2)").alias("Rate"))
+
+
 def _members(team: DataFrame) -> DataFrame:
     return team.where(F.col("ConsultantID").isNotNull()).groupBy("ProjectID", "ConsultantID").agg(F.min("ID").alias("FirstRowID"))
 
@@ -92,7 +137,7 @@ def member_rates(team: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def project_financials(projects: DataFrame, team: DataFrame, plans: DataFrame, consultants: DataFrame, history: DataFrame) -> DataFrame:
+def project_financials(projects: DataFrame, team: DataFrame, plans: DataFrame, consultants: DataFrame, history: DataFrame, quote_scale: int = 0) -> DataFrame:
     """Estimated cost, revenue and quote per staffed project.
 
     Planned hours are split evenly over the distinct members; labour cost uses
@@ -129,7 +174,7 @@ def project_financials(projects: DataFrame, team: DataFrame, plans: DataFrame, c
         "ProjectID", "Type", "LabourCost",
         (F.col("LabourCost") + F.coalesce("_exp", F.lit(0.0))).alias("Cost"),
         revenue.alias("Revenue"),
-        F.round(revenue, 0).cast("decimal(18,2)").alias("QuotedAmount"),
+        F.round(revenue, quote_scale).cast("decimal(18,2)").alias("QuotedAmount"),
     )
 
 
@@ -236,9 +281,17 @@ def split_instalments(budget: DataFrame, projects: DataFrame, fraction: str = "0
     )
 
 
-def prorate_price(projects: DataFrame, deliverables: DataFrame) -> DataFrame:
-    """Fixed price spread over deliverables by planned-hour share, half-even to cents."""
-    fixed = projects.where((F.col("Type") == "Fixed") & F.col("Price").isNotNull()).select("ProjectID", F.col("Price").alias("_price"))
+def prorate_price(projects: DataFrame, deliverables: DataFrame, include_budgets: bool = False) -> DataFrame:
+    """Fixed price spread over deliverables by planned-hour share, half-even to cents.
+
+    ``include_budgets`` gives the legacy spread: T&M budgets are spread too
+    and every share is rounded half-up to a whole unit.
+    """
+    if include_budgets:
+        amount = F.when(F.col("Type") == "Fixed", F.col("Price")).when(F.col("Type") == "T&M", F.col("EstimatedBudget"))
+        fixed = projects.where(amount.isNotNull()).select("ProjectID", amount.alias("_price"))
+    else:
+        fixed = projects.where((F.col("Type") == "Fixed") & F.col("Price").isNotNull()).select("ProjectID", F.col("Price").alias("_price"))
     d = deliverables.where(F.col("PlannedHours").isNotNull()).select("DeliverableID", "ProjectID", "PlannedHours")
     totals = d.groupBy("ProjectID").agg(F.sum("PlannedHours").alias("_h"))
     return (
@@ -247,7 +300,9 @@ def prorate_price(projects: DataFrame, deliverables: DataFrame) -> DataFrame:
         .where(F.col("_h") > 0)
         .select(
             "DeliverableID", "ProjectID",
-            F.bround(F.col("_price") * F.col("PlannedHours") / F.col("_h"), 2).cast("decimal(18,2)").alias("Price"),
+            (F.round(F.col("_price") * F.col("PlannedHours") / F.col("_h"), 0) if include_budgets else F.bround(F.col("_price") * F.col("PlannedHours") / F.col("_h"), 2))
+            .cast("decimal(18,2)")
+            .alias("Price"),
         )
     )
 

@@ -175,17 +175,27 @@ def is_latin_name(names: pd.Series) -> pd.Series:
     return names.map(_latin).astype("object")
 
 
-def consultant_identity(consultants: DataFrame, domain: str) -> DataFrame:
+def consultant_identity(consultants: DataFrame, domain: str, transliterate=None) -> DataFrame:
     """Latin-script test of names and the standard staff e-mail for Latin names.
 
     The script test needs Unicode decomposition, the one step done in Python
     (an Arrow-batched pandas UDF); the e-mail is built with built-in functions.
+    ``transliterate``, a function from text to text, is applied to names that
+    are not Latin before the e-mail is derived; names it cannot make Latin
+    still get no e-mail.
     """
     rows = consultants.select(
         "ConsultantID", "FirstName", "LastName",
         is_latin_name("FirstName").alias("FirstLatin"),
         is_latin_name("LastName").alias("LastLatin"),
     )
+    if transliterate is not None:
+        convert = F.pandas_udf(lambda names: names.map(lambda v: None if v is None else transliterate(v)), T.StringType())
+        rows = rows.withColumn("FirstName", F.when(F.col("FirstLatin"), F.col("FirstName")).otherwise(convert("FirstName")))
+        rows = rows.withColumn("LastName", F.when(F.col("LastLatin"), F.col("LastName")).otherwise(convert("LastName")))
+        usable = F.coalesce(is_latin_name("FirstName") & is_latin_name("LastName"), F.lit(False))
+    else:
+        usable = None
     parts = F.filter(F.split(F.col("FirstName"), r"(?U)\s+"), lambda p: p != "")
     initials = F.array_join(F.transform(parts, lambda p: F.substring(p, 1, 1)), "")
     surname = F.regexp_replace(F.col("LastName"), r"(?U)\s+", "")
@@ -194,22 +204,27 @@ def consultant_identity(consultants: DataFrame, domain: str) -> DataFrame:
     return rows.select(
         "ConsultantID", "FirstLatin", "LastLatin",
         (~both).alias("NeedsTransliteration"),
-        F.when(both, email).alias("ProposedEmail"),
+        F.when(both if usable is None else usable, email).alias("ProposedEmail"),
     )
 
 
 def weighted_unit_assignment(consultants: DataFrame, weights: dict[int, float], seed: int, eligible: list[int] | None = None) -> DataFrame:
-    """A repeatable random unit per consultant in proportion to the weights of eligible units.
+    """A repeatable random unit per consultant in proportion to the weights of eligible units."""
+    return assign_weighted(consultants, "ConsultantID", weights, seed, eligible, "BusinessUnitID")
 
-    The draw is a hash of seed and ConsultantID, so it does not depend on row
-    order or partitioning.
+
+def assign_weighted(df: DataFrame, key: str, weights: dict[int, float], seed: int, eligible: list[int] | None = None, output: str = "Category") -> DataFrame:
+    """Give every row a category at random in proportion to weights renormalised over the eligible ones.
+
+    The draw is a hash of seed and key, so it does not depend on row order or
+    partitioning (people to units, clients to regions, ...).
     """
     units = sorted(eligible if eligible is not None else weights)
     total = sum(weights[u] for u in units)
-    u = unit_interval(seed, F.col("ConsultantID"))
+    u = unit_interval(seed, F.col(key))
     pick, acc = None, 0.0
     for unit in units[:-1]:
         acc += weights[unit] / total
         pick = (F.when(u < F.lit(acc), F.lit(unit)) if pick is None else pick.when(u < F.lit(acc), F.lit(unit)))
     pick = F.lit(units[-1]) if pick is None else pick.otherwise(F.lit(units[-1]))
-    return consultants.select("ConsultantID", pick.cast("bigint").alias("BusinessUnitID"))
+    return df.select(key, pick.cast("bigint").alias(output))

@@ -14,16 +14,19 @@ from firmlens.rules import EXPENSE_CATEGORIES, UNIT_COST_MULTIPLIER
 _H = "decimal(12,1)"
 
 
-def non_billable_time(payroll: DataFrame, timesheets: DataFrame, consultants: DataFrame, hours_per_month: int = 160) -> DataFrame:
+def non_billable_time(payroll: DataFrame, timesheets: DataFrame, consultants: DataFrame, hours_per_month: int = 160, distinct_months: bool = False) -> DataFrame:
     """Paid hours not booked to deliverables, one row per payment of a known consultant.
 
     Booked hours are reduced to (person, month) before the join, so the feed
     is shuffled once in partial-aggregated form; a month with two payments
-    gives two rows and months without payment do not appear.
+    gives two rows (one, on the first payment date, with ``distinct_months``)
+    and months without payment do not appear.
     """
     pay = payroll.where(F.col("ConsultantID").isNotNull() & F.col("EffectiveDate").isNotNull()).select(
         "ConsultantID", "EffectiveDate", month_start("EffectiveDate").alias("Month")
     )
+    if distinct_months:
+        pay = pay.groupBy("ConsultantID", "Month").agg(F.min("EffectiveDate").alias("EffectiveDate"))
     names = consultants.select("ConsultantID", "FirstName", "LastName")
     booked = booked_hours_monthly(timesheets).select("ConsultantID", "Month", F.col("Hours").alias("_b"))
     hours = F.coalesce(F.col("_b"), F.lit(0)).cast(_H)

@@ -19,17 +19,22 @@ from firmlens.operators.documents import parse_plans
 from firmlens.operators.workforce import title_as_of
 
 
-def consultant_availability(consultants: DataFrame, history: DataFrame, team: DataFrame, as_of: str | dt.date, window_days: int = 60) -> DataFrame:
+def consultant_availability(consultants: DataFrame, history: DataFrame, team: DataFrame, as_of: str | dt.date, window_days: int = 60, exclude_leavers: bool = False) -> DataFrame:
     """Consultants hired by ``as_of``'s year, ranked by current load then last project end.
 
     ActiveCount counts distinct projects of assignments begun by ``as_of`` and
     still open on it; LastProjectDate is the latest end among assignments open
     within ``window_days`` before ``as_of``, else the start of the title held.
+    ``exclude_leavers`` drops people whose row in force is a leaver marker.
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     d = lit_date(as_of)
     people = consultants.where(F.col("HireYear") <= as_of.year).select("ConsultantID")
-    titles = title_as_of(history, as_of).select("ConsultantID", "TitleID", F.col("StartDate").alias("TitleStart"))
+    in_force = title_as_of(history, as_of)
+    if exclude_leavers:
+        gone = in_force.where(F.col("EventType").isin("Attrition", "Layoff")).select("ConsultantID")
+        people = people.join(gone, "ConsultantID", "left_anti")
+    titles = in_force.select("ConsultantID", "TitleID", F.col("StartDate").alias("TitleStart"))
     considered = team.where(
         F.col("ConsultantID").isNotNull()
         & (F.col("StartDate") <= d)

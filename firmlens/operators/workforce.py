@@ -41,6 +41,17 @@ def title_as_of(history: DataFrame, as_of: str | dt.date) -> DataFrame:
     )
 
 
+def latest_title(history: DataFrame, open_only: bool = False) -> DataFrame:
+    """Per consultant, the history row with the latest StartDate overall (ties: larger ID);
+    with ``open_only``, the latest row whose EndDate is NULL."""
+    rows = history.where(F.col("ConsultantID").isNotNull() & F.col("StartDate").isNotNull())
+    if open_only:
+        rows = rows.where(F.col("EndDate").isNull())
+    return latest_row(rows, ["ConsultantID"], ["StartDate", "ID"], _HISTORY_COLUMNS).select(
+        "ConsultantID", F.col("ID").alias("HistoryID"), "TitleID", "EventType", "Salary", "StartDate", "EndDate"
+    )
+
+
 def active_roster(consultants: DataFrame, history: DataFrame, year: int) -> DataFrame:
     """Consultants employed in ``year`` judged by their latest history row overall.
 
@@ -425,3 +436,9 @@ def active_units(units: DataFrame, consultants: DataFrame, year: int) -> DataFra
     """Business units with at least one consultant hired by ``year`` (a semi join, each unit once)."""
     hired = consultants.where(F.col("HireYear") <= year).select("BusinessUnitID")
     return units.join(hired, "BusinessUnitID", "left_semi").select("BusinessUnitID", "BusinessUnitName")
+
+
+def legacy_project_count(roster: DataFrame, growth: float, staff_per_project: int = 4, minimum: int = 5) -> DataFrame:
+    """Projects to open for a roster: max(minimum, floor(floor(staff / staff_per_project) x (1 + growth)))."""
+    base = F.floor(F.count(F.lit(1)) / F.lit(staff_per_project)).cast("decimal(20,0)")
+    return roster.agg(F.greatest(F.lit(minimum), F.floor(base * F.lit(Decimal(1) + Decimal(str(growth))))).cast("bigint").alias("Projects"))

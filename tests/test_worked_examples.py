@@ -153,3 +153,88 @@ def test_workload_never_below_zero(spark):
     ])
     got = staffing.consultant_workload(team, "2016-12-31").collect()[0]
     assert (got.ActiveProjects, got.LastEventDate) == (2, D(2016, 3, 1))
+
+
+def test_rate_card_variants(spark):
+    team = table(spark, "project_team", [{"ID": 1, "ProjectID": 5, "ConsultantID": "A"}, {"ID": 2, "ProjectID": 5, "ConsultantID": "B"}])
+    history = table(spark, "title_history", [
+        {"ID": 1, "ConsultantID": "A", "TitleID": 3, "StartDate": D(2014, 1, 1)},
+        {"ID": 2, "ConsultantID": "B", "TitleID": 3, "StartDate": D(2015, 1, 1)},
+    ])
+    base = finance.rate_card_base(team, history, uplift=1.13).collect()
+    assert [(r.TitleID, r.Rate) for r in base] == [(3, Decimal("225.00"))]
+    consultants = table(spark, "consultants", [{"ConsultantID": "A", "HireYear": 2011}, {"ConsultantID": "B", "HireYear": 2013}])
+    projects = table(spark, "projects", [{"ProjectID": 5, "Type": "T&M", "PlannedStartDate": D(2016, 3, 1)}])
+    rates = {r.TitleID: r.Rate for r in finance.rate_card_all_titles(projects, consultants, history).collect()}
+    # Title 3 holders on 2016-01-01 have 5 and 3 years: mean 4 -> 200 + 200 x 0.4; nobody else: 5 years.
+    assert rates[3] == Decimal("280.00") and rates[1] == Decimal("150.00") and len(rates) == 6
+
+
+def test_progress_variants(spark):
+    deliverables = table(spark, "deliverables", [
+        {"DeliverableID": 1, "ProjectID": 1, "PlannedHours": Decimal("30"), "ActualHours": Decimal("30"), "Progress": 100},
+        {"DeliverableID": 2, "ProjectID": 1, "PlannedHours": Decimal("10"), "ActualHours": Decimal("1"), "Progress": 10},
+        {"DeliverableID": 3, "ProjectID": 2, "PlannedHours": None, "ActualHours": None, "Progress": None},
+    ])
+    weighted = {r.ProjectID: r.Progress for r in delivery.project_progress(deliverables, "weighted").collect()}
+    assert weighted == {1: 78, 2: 0}
+    hours = {r.ProjectID: r.Progress for r in delivery.project_progress(deliverables, "hours").collect()}
+    assert hours == {1: 78, 2: 0}
+    projects = table(spark, "projects", [{"ProjectID": 1, "ActualHours": Decimal("55.5")}])
+    plans = table(spark, "project_plans", [{"ProjectID": 1, "CustomData": '{"target_hours": 111}'}])
+    target = delivery.project_progress(deliverables, "target", projects, plans).collect()
+    assert [(r.ProjectID, r.Progress) for r in target] == [(1, 50)]
+
+
+def test_legacy_spread_and_project_count(spark):
+    projects = table(spark, "projects", [
+        {"ProjectID": 1, "Type": "T&M", "EstimatedBudget": Decimal("1000.00")},
+        {"ProjectID": 2, "Type": "Fixed", "Price": Decimal("100.00")},
+    ])
+    deliverables = table(spark, "deliverables", [
+        {"DeliverableID": 1, "ProjectID": 1, "PlannedHours": Decimal("1")},
+        {"DeliverableID": 2, "ProjectID": 1, "PlannedHours": Decimal("2")},
+        {"DeliverableID": 3, "ProjectID": 2, "PlannedHours": Decimal("1")},
+        {"DeliverableID": 4, "ProjectID": 2, "PlannedHours": Decimal("2")},
+    ])
+    modern = {r.DeliverableID: r.Price for r in finance.prorate_price(projects, deliverables).collect()}
+    assert modern == {3: Decimal("33.33"), 4: Decimal("66.67")}
+    legacy = {r.DeliverableID: r.Price for r in finance.prorate_price(projects, deliverables, include_budgets=True).collect()}
+    assert legacy == {1: Decimal("333.00"), 2: Decimal("667.00"), 3: Decimal("33.00"), 4: Decimal("67.00")}
+    roster = spark.createDataFrame([(f"P{i}",) for i in range(30)], "ConsultantID string")
+    assert workforce.legacy_project_count(roster, 0.2).collect()[0].Projects == 8
+    assert workforce.legacy_project_count(roster.limit(4), 0.2).collect()[0].Projects == 5
+
+
+def test_latest_and_latest_open_title(spark):
+    history = table(spark, "title_history", [
+        {"ID": 1, "ConsultantID": "A", "TitleID": 1, "StartDate": D(2015, 1, 1), "EndDate": None},
+        {"ID": 2, "ConsultantID": "A", "TitleID": 2, "StartDate": D(2016, 1, 1), "EndDate": D(2016, 5, 1)},
+        {"ID": 3, "ConsultantID": "A", "TitleID": 5, "StartDate": D(2016, 1, 1), "EndDate": D(2016, 5, 1)},  # same start: larger ID wins
+    ])
+    assert workforce.latest_title(history).collect()[0].TitleID == 5
+    assert workforce.latest_title(history, open_only=True).collect()[0].TitleID == 1
+
+
+def test_transliteration_callable(spark):
+    from firmlens.operators import quality
+
+    # Made-up names for the test: one Cyrillic, one accented Latin.
+    consultants = table(spark, "consultants", [
+        {"ConsultantID": "C000000011", "FirstName": "Иван", "LastName": "Петров"},
+        {"ConsultantID": "C000000012", "FirstName": "Zoë Ann", "LastName": "Brontë Smith"},
+    ])
+    plain = {r.ConsultantID: r.ProposedEmail for r in quality.consultant_identity(consultants, "staff.example").collect()}
+    assert plain == {"C000000011": None, "C000000012": "zabrontësmith0012@staff.example"}
+    table_map = {"Иван": "Ivan", "Петров": "Petrov"}
+    converted = {r.ConsultantID: (r.NeedsTransliteration, r.ProposedEmail) for r in quality.consultant_identity(consultants, "staff.example", table_map.get).collect()}
+    assert converted["C000000011"] == (True, "ipetrov0011@staff.example")
+
+
+def test_assign_weighted_generic(spark):
+    from firmlens.operators import quality
+
+    clients = spark.createDataFrame([(i,) for i in range(2000)], "ClientID bigint")
+    got = quality.assign_weighted(clients, "ClientID", {1: 0.5, 2: 0.5, 3: 1.0}, seed=3, eligible=[1, 2], output="Region").groupBy("Region").count().collect()
+    counts = {r.Region: r["count"] for r in got}
+    assert set(counts) == {1, 2} and abs(counts[1] - 1000) < 4 * (2000 * 0.25) ** 0.5 + 1
