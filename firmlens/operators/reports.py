@@ -88,17 +88,16 @@ def expense_summary_by_category(expenses: DataFrame) -> DataFrame:
 def unit_month_calendar(projects: DataFrame, buffer_days: int = 30) -> DataFrame:
     """Month ends spanning the projects' planned starts; each unit from 30 days before its first project.
 
-    Each unit row is joined to the one-row calendar bounds on a constant key and
+    The calendar bounds are scalar subqueries evaluated once; each unit row
     expands to its own months, so no theta join is needed.
     """
     starts = projects.where(F.col("PlannedStartDate").isNotNull())
-    bounds = starts.agg(F.min("PlannedStartDate").alias("_lo"), F.max("PlannedStartDate").alias("_hi")).select(
-        F.lit(1).alias("_k"), F.last_day("_lo").alias("_first"), F.last_day("_hi").alias("_last")
-    )
+    calendar_first = starts.select(F.last_day(F.min("PlannedStartDate"))).scalar()
+    calendar_last = starts.select(F.last_day(F.max("PlannedStartDate"))).scalar()
     units = starts.where(F.col("UnitID").isNotNull()).groupBy("UnitID").agg(
         F.date_sub(F.min("PlannedStartDate"), buffer_days).alias("_unit_start")
-    ).withColumn("_k", F.lit(1))
-    rows = units.join(F.broadcast(bounds), "_k")
+    )
+    rows = units.select("UnitID", "_unit_start", calendar_first.alias("_first"), calendar_last.alias("_last"))
     first = F.greatest(F.last_day("_unit_start"), F.col("_first"))
     months = F.months_between(F.trunc(F.col("_last"), "month"), F.trunc(first, "month")).cast("int")
     expanded = rows.where(first <= F.col("_last")).select(

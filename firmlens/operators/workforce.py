@@ -58,8 +58,7 @@ def active_roster(consultants: DataFrame, history: DataFrame, year: int) -> Data
     Active when that row starts by 31 December, has not ended before
     1 January and is not a leaver marker. When no history row of any
     consultant starts by year end, everyone hired by then is returned with a
-    NULL title instead; that switch is a one-row existence test joined on a
-    constant key.
+    NULL title instead; that switch is an existence subquery evaluated once.
     """
     people = consultants.select("ConsultantID", "HireYear")
     rows = history.where(F.col("ConsultantID").isNotNull() & F.col("StartDate").isNotNull())
@@ -71,17 +70,9 @@ def active_roster(consultants: DataFrame, history: DataFrame, year: int) -> Data
     ).select("ConsultantID", "TitleID")
     main = active.join(people, "ConsultantID", "inner")
 
-    started = (
-        rows.where(F.col("StartDate") <= _dec31(year))
-        .join(people.select("ConsultantID"), "ConsultantID", "left_semi")
-        .select(F.lit(1).alias("_k"))
-        .limit(1)
-    )
-    fallback = (
-        people.where(F.col("HireYear") <= year)
-        .select("ConsultantID", F.lit(None).cast("bigint").alias("TitleID"), "HireYear", F.lit(1).alias("_k"))
-        .join(started, "_k", "left_anti")
-        .drop("_k")
+    started = rows.where(F.col("StartDate") <= _dec31(year)).join(people.select("ConsultantID"), "ConsultantID", "left_semi")
+    fallback = people.where((F.col("HireYear") <= year) & ~started.exists()).select(
+        "ConsultantID", F.lit(None).cast("bigint").alias("TitleID"), "HireYear"
     )
     return main.select("ConsultantID", "TitleID", "HireYear").unionByName(fallback)
 
