@@ -18,6 +18,7 @@ from firmlens.functions.columns import month_start
 from firmlens.schemas import TABLE_SCHEMAS
 
 _H = "decimal(12,1)"
+STATE_VERSION = 1
 
 
 def monthly_hours(entries: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def timesheet_stream_monthly_hours(spark: SparkSession, source: str, output: str
 
     from firmlens.session import work_path
 
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    # The state layout version is part of the key: a changed query never resumes an old checkpoint.
+    key = hashlib.sha1(f"monthly_hours/{STATE_VERSION}:{source}".encode()).hexdigest()[:12]
     output = output or work_path(spark, "timesheet_stream", key, "monthly_hours")
     checkpoint = checkpoint or work_path(spark, "timesheet_stream", key, "checkpoint")
     query = start_monthly_hours_stream(spark, source, output, checkpoint, file_pattern="timesheets.parquet")
