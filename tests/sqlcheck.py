@@ -51,9 +51,9 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same(spark_rows: list[tuple], oracle_rows: list[tuple], rel: float = 1e-9, label: str = "") -> None:
+def assert_same(spark_rows: list[tuple], expected_rows: list[tuple], rel: float = 1e-9, label: str = "") -> None:
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
-    right = sorted((tuple(_norm(v) for v in r) for r in oracle_rows), key=_key)
+    right = sorted((tuple(_norm(v) for v in r) for r in expected_rows), key=_key)
     assert len(left) == len(right), f"{label}: {len(left)} rows from Spark, {len(right)} from SQL"
     bad = [(a, b) for a, b in zip(left, right) if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b))]
     assert not bad, f"{label}: {len(bad)} rows differ, first: spark={bad[0][0]} sql={bad[0][1]}"

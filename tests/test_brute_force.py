@@ -12,7 +12,7 @@ import pytest
 
 from firmlens.plans import people, quality, time_tracking
 from firmlens.rules import DAILY_HOUR_LIMIT
-from tests.oracle import assert_same, duck, sql_rows
+from tests.sqlcheck import assert_same, duck, sql_rows
 
 DATASETS = ["sf0.001", "odd"]
 

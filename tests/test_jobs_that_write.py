@@ -12,7 +12,7 @@ from firmlens.plans import documents, ingest, money, projects, warehouse
 from firmlens.schemas import WAREHOUSE_TABLES
 from firmlens.sources.tables import Tables, read_table
 from firmlens.streaming import timesheet_hours
-from tests.oracle import assert_same, duck, sql_rows
+from tests.sqlcheck import assert_same, duck, sql_rows
 
 
 @pytest.fixture()
