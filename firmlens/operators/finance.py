@@ -26,12 +26,12 @@ def hourly_cost_from_salary(history: DataFrame, annual_basis: bool = False) -> D
     Mean salary / 12 / 2080 x 1.3 on the monthly basis (the firm's historic
     figure) or / 2080 x 1.3 on the annual basis.
     """
-    divisor = WORK_HOURS_PER_YEAR if annual_basis else 12 * WORK_HOURS_PER_YEAR
+    per_month = F.col("_s") if annual_basis else F.col("_s") / F.lit(12.0)
     return (
         history.where(F.col("Salary").isNotNull() & F.col("StartDate").isNotNull())
         .groupBy("ConsultantID", F.year("StartDate").alias("Year"))
         .agg(F.avg(F.col("Salary").cast("double")).alias("_s"))
-        .select("ConsultantID", "Year", (F.col("_s") / F.lit(float(divisor)) * F.lit(_OVERHEAD)).alias("HourlyCost"))
+        .select("ConsultantID", "Year", (per_month / F.lit(float(WORK_HOURS_PER_YEAR)) * F.lit(_OVERHEAD)).alias("HourlyCost"))
     )
 
 

@@ -38,31 +38,41 @@ def rate_card(spark: SparkSession, source: str) -> DataFrame:
     return fin.rate_card(billing_rate_quotes(spark, source))
 
 
+def _stable(df: DataFrame, *columns: str) -> DataFrame:
+    """Sums of doubles rounded to 6 decimals, so results do not depend on summation order."""
+    return df.select(*[F.round(c, 6).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def project_financials(spark: SparkSession, source: str) -> DataFrame:
     """Estimated cost, revenue and quote per staffed project."""
     t = Tables(spark, source)
-    return fin.project_financials(t.projects, t.project_team, t.project_plans, t.consultants, t.title_history).select(
+    result = fin.project_financials(t.projects, t.project_team, t.project_plans, t.consultants, t.title_history).select(
         "ProjectID", "Type", "LabourCost", "Cost", "Revenue", "QuotedAmount"
     )
+    return _stable(result, "LabourCost", "Cost", "Revenue")
 
 
 def cost_plus_price(spark: SparkSession, source: str, margin: float = 0.20, buffer: float = 1.10) -> DataFrame:
     """Cost-plus quote per staffed project."""
     t = Tables(spark, source)
-    return fin.cost_plus_price(t.projects, t.project_team, t.consultants, t.payroll, t.project_expenses, margin, buffer).select(
+    result = fin.cost_plus_price(t.projects, t.project_team, t.consultants, t.payroll, t.project_expenses, margin, buffer).select(
         "ProjectID", "Type", "Cost", "Billable", "Quote"
     )
+    return _stable(result, "Cost", "Billable")
 
 
 def expense_budget(spark: SparkSession, source: str) -> DataFrame:
     """Planned expense budget per deliverable and category."""
     t = Tables(spark, source)
-    return fin.expense_budget(project_financials(spark, source), t.deliverables)
+    financials = fin.project_financials(t.projects, t.project_team, t.project_plans, t.consultants, t.title_history)
+    return _stable(fin.expense_budget(financials, t.deliverables), "Amount")
 
 
 def split_instalments(spark: SparkSession, source: str) -> DataFrame:
     """Budget lines split into dated instalments."""
-    return fin.split_instalments(expense_budget(spark, source), Tables(spark, source).projects)
+    t = Tables(spark, source)
+    financials = fin.project_financials(t.projects, t.project_team, t.project_plans, t.consultants, t.title_history)
+    return fin.split_instalments(fin.expense_budget(financials, t.deliverables), t.projects)
 
 
 def prorate_price(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +91,8 @@ def worked_expenses(spark: SparkSession, source: str, cutoff: str = "2016-12-31"
 def project_margin_actuals(spark: SparkSession, source: str) -> DataFrame:
     """Margin to date per project."""
     t = Tables(spark, source)
-    return fin.project_margin_actuals(t.projects, t.deliverables, t.timesheets, t.project_team, t.consultants, t.title_history, t.project_expenses)
+    result = fin.project_margin_actuals(t.projects, t.deliverables, t.timesheets, t.project_team, t.consultants, t.title_history, t.project_expenses)
+    return _stable(result, "LabourCost", "Expenses", "Revenue", "Margin")
 
 
 def payroll_schedule(spark: SparkSession, source: str, end_year: int = 2016, pay_markers: bool = False) -> DataFrame:

@@ -12,6 +12,6 @@ ex AS (SELECT ProjectID, CAST(SUM(Amount) FILTER (WHERE IsBillable = FALSE) AS D
               CAST(SUM(Amount) FILTER (WHERE IsBillable) AS DOUBLE) AS b FROM project_expenses GROUP BY ProjectID),
 x AS (SELECT lab.ProjectID, lab.Type, lab.LabourCost + COALESCE(ex.nb, 0) AS Cost, COALESCE(ex.b, 0.0) AS Billable
       FROM lab LEFT JOIN ex ON ex.ProjectID = lab.ProjectID)
-SELECT ProjectID, Type, Cost, Billable,
+SELECT ProjectID, Type, round(Cost, 6) AS Cost, round(Billable, 6) AS Billable,
        CAST(round(CASE WHEN Type = 'Fixed' THEN Cost * 1.2 + Billable WHEN Type = 'T&M' THEN (Cost + Billable) * 1.1 END, 0) AS DECIMAL(18,2)) AS Quote
 FROM x

@@ -50,4 +50,4 @@ budget AS (SELECT d.ProjectID, d.DeliverableID, c.Category, c.pos,
                   c.IsBillable
            FROM deliverables d JOIN dh ON dh.ProjectID = d.ProjectID JOIN fin f ON f.ProjectID = d.ProjectID, cats c
            WHERE d.PlannedHours IS NOT NULL AND dh.total <> 0 AND f.LabourCost IS NOT NULL)
-SELECT ProjectID, DeliverableID, Category, Amount, IsBillable FROM budget
+SELECT ProjectID, DeliverableID, Category, round(Amount, 6) AS Amount, IsBillable FROM budget
