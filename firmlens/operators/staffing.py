@@ -19,13 +19,17 @@ from firmlens.operators.documents import parse_plans
 from firmlens.operators.workforce import title_as_of
 
 
-def consultant_availability(consultants: DataFrame, history: DataFrame, team: DataFrame, as_of: str | dt.date, window_days: int = 60, exclude_leavers: bool = False) -> DataFrame:
+def consultant_availability(
+    consultants: DataFrame, history: DataFrame, team: DataFrame, as_of: str | dt.date, window_days: int = 60,
+    exclude_leavers: bool = False, ranked: bool = True,
+) -> DataFrame:
     """Consultants hired by ``as_of``'s year, ranked by current load then last project end.
 
     ActiveCount counts distinct projects of assignments begun by ``as_of`` and
     still open on it; LastProjectDate is the latest end among assignments open
     within ``window_days`` before ``as_of``, else the start of the title held.
-    ``exclude_leavers`` drops people whose row in force is a leaver marker.
+    ``exclude_leavers`` drops people whose row in force is a leaver marker;
+    ``ranked=False`` leaves out the Rank column (and the global numbering).
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     d = lit_date(as_of)
@@ -50,12 +54,14 @@ def consultant_availability(consultants: DataFrame, history: DataFrame, team: Da
         F.coalesce("_active", F.lit(0)).cast("bigint").alias("ActiveCount"),
         F.coalesce("_last", "TitleStart").alias("LastProjectDate"),
     )
-    ranked = number_rows(
+    if not ranked:
+        return joined
+    numbered = number_rows(
         joined,
         [F.col("ActiveCount").asc(), F.col("LastProjectDate").asc_nulls_first(), F.col("ConsultantID").asc()],
         "Rank",
     )
-    return ranked.withColumn("Rank", F.col("Rank").cast("int"))
+    return numbered.withColumn("Rank", F.col("Rank").cast("int"))
 
 
 def rank_managers(availability: DataFrame, k: int, min_title: int = 4) -> DataFrame:

@@ -39,7 +39,7 @@ def _clean_schema() -> T.StructType:
     return T.StructType(TABLE_SCHEMAS["timesheets"].fields + [T.StructField("WorkMonth", T.DateType())])
 
 
-def timesheet_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def timesheet_ingest(spark: SparkSession, source: str, target: str | None = None, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write the clean and quarantine tables under ``target`` in one pass; return the clean table.
 
     All entries are classified once and written together, partitioned by
@@ -54,9 +54,13 @@ def timesheet_ingest(spark: SparkSession, source: str, target: str | None = None
     classified = classify_entries(t.timesheets, t.consultants, t.deliverables).withColumn(
         "Outcome", F.when(F.col("Reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
+    # Range partitioning on (outcome, month, ID) splits a busy month over as
+    # many tasks as its size needs, and each task writes one or two month
+    # folders; files are capped in size.
     (
-        classified.repartition("Outcome", "WorkMonth")
+        classified.repartitionByRange("Outcome", "WorkMonth", "ID")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("Outcome", "WorkMonth")
         .parquet(target)
     )
