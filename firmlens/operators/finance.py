@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions.columns import lit_date, sum_unless_null
-from firmlens.operators.common import title_on, title_periods, unique_entries
+from firmlens.operators.common import latest_row, title_on, title_periods, unique_entries
 from firmlens.operators.documents import parse_plans
 from firmlens.rules import EXPENSE_CATEGORIES, FIXED_PRICE_DISCOUNT, RATE_RANGE, WORK_HOURS_PER_YEAR
 
@@ -85,8 +85,6 @@ def experience_by_title_and_year(consultants: DataFrame, history: DataFrame, def
     Each title period is expanded to the 1 Januaries inside it (bounded by
     the period), so no person-by-year cross product is formed.
     """
-    from firmlens.operators.common import title_periods
-
     periods = title_periods(history)
     first_year = F.year("ValidFrom") + F.when((F.month("ValidFrom") == 1) & (F.dayofmonth("ValidFrom") == 1), 0).otherwise(1)
     last_year = F.year(F.date_sub(F.coalesce("ValidUntil", F.make_date(F.year("ValidFrom") + 60, F.lit(1), F.lit(2))), 1))
@@ -115,8 +113,6 @@ BASE_RATE = {1: 100, 2: 150, 3: 200, 4: 250, 5: 300, 6: 400}
 
 def rate_card_base(team: DataFrame, history: DataFrame, uplift: float = 1.0) -> DataFrame:
     """Legacy rates: base rate of each staffed title (latest history row overall) x uplift, to the nearest 5."""
-    from firmlens.operators.common import latest_row
-
     latest = latest_row(history.where(F.col("StartDate").isNotNull()), ["ConsultantID"], ["StartDate", "ID"], ["TitleID"])
     staffed = team.select("ProjectID", "ConsultantID").join(latest, "ConsultantID").select("ProjectID", "TitleID").distinct()
     base = F.element_at(F.create_map(*[x for t, r in sorted(BASE_RATE.items()) for x in (F.lit(t).cast("bigint"), F.lit(Decimal(r)))]), F.col("TitleID"))

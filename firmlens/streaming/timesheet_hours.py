@@ -11,11 +11,14 @@ checkpoint makes a restart resume where it stopped.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions.columns import month_start
 from firmlens.schemas import TABLE_SCHEMAS
+from firmlens.session import work_path
 
 _H = "decimal(12,1)"
 STATE_VERSION = 1
@@ -72,10 +75,6 @@ def timesheet_stream_monthly_hours(spark: SparkSession, source: str, output: str
     Output and checkpoint default to folders under the shared work folder,
     keyed by the source, so a rerun resumes from the checkpoint.
     """
-    import hashlib
-
-    from firmlens.session import work_path
-
     # The state layout version is part of the key: a changed query never resumes an old checkpoint.
     key = hashlib.sha1(f"monthly_hours/{STATE_VERSION}:{source}".encode()).hexdigest()[:12]
     output = output or work_path(spark, "timesheet_stream", key, "monthly_hours")
