@@ -48,9 +48,19 @@ def month_ends_between(first: Column, last: Column) -> Column:
     )
 
 
+def exact_sum(col: Column) -> Column:
+    """Sum of a double column that does not depend on the order rows are added in.
+
+    Each value is taken as a decimal (10 places) so the sum is exact, then
+    returned as a double; a plain double sum differs in its last bits with
+    partitioning.
+    """
+    return F.sum(col.cast("decimal(38,10)")).cast("double")
+
+
 def sum_unless_null(col: Column) -> Column:
-    """Sum of a column, NULL as soon as any value is NULL."""
-    return F.when(F.count_if(col.isNull()) > 0, F.lit(None)).otherwise(F.sum(col))
+    """Order-independent sum of a column, NULL as soon as any value is NULL."""
+    return F.when(F.count_if(col.isNull()) > 0, F.lit(None)).otherwise(exact_sum(col))
 
 
 def trimmed_key(col: Column) -> Column:

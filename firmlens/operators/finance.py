@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.columns import lit_date, sum_unless_null
+from firmlens.functions.columns import exact_sum, lit_date, sum_unless_null
 from firmlens.operators.common import latest_row, title_on, title_periods, unique_entries
 from firmlens.operators.documents import parse_plans
 from firmlens.rules import EXPENSE_CATEGORIES, FIXED_PRICE_DISCOUNT, RATE_RANGE, WORK_HOURS_PER_YEAR
@@ -40,7 +40,7 @@ def hourly_cost_from_payroll(payroll: DataFrame) -> DataFrame:
     return (
         payroll.where(F.col("Amount").isNotNull() & F.col("EffectiveDate").isNotNull())
         .groupBy("ConsultantID", F.year("EffectiveDate").alias("Year"))
-        .agg(F.avg(F.col("Amount").cast("double")).alias("_m"))
+        .agg((F.sum("Amount").cast("double") / F.count("Amount").cast("double")).alias("_m"))
         .select("ConsultantID", "Year", (F.col("_m") * F.lit(12.0) / F.lit(float(WORK_HOURS_PER_YEAR)) * F.lit(_OVERHEAD)).alias("HourlyCost"))
     )
 
@@ -161,8 +161,8 @@ def project_financials(projects: DataFrame, team: DataFrame, plans: DataFrame, c
     )
     lines = parse_plans(plans).where("Valid").select("ProjectID", F.explode("doc.predefined_expenses").alias("e"))
     plan_expenses = lines.groupBy("ProjectID").agg(
-        F.sum("e.Amount").alias("_exp"),
-        F.sum(F.when(F.col("e.IsBillable"), F.col("e.Amount"))).alias("_bill"),
+        exact_sum(F.col("e.Amount")).alias("_exp"),
+        exact_sum(F.when(F.col("e.IsBillable"), F.col("e.Amount"))).alias("_bill"),
     )
     out = labour.join(plan_expenses, "ProjectID", "left")
     revenue = F.col("LabourRevenue") + F.coalesce("_bill", F.lit(0.0))
@@ -189,7 +189,7 @@ def cost_plus_price(projects: DataFrame, team: DataFrame, consultants: DataFrame
             (F.when(F.col("_known"), F.coalesce("HourlyCost", F.lit(0.0))) * F.coalesce(F.col("PlannedHours"), F.lit(0)).cast("double")).alias("_c"),
         )
     )
-    labour = per_member.groupBy("ProjectID", "Type").agg(F.sum("_c").alias("LabourCost"))
+    labour = per_member.groupBy("ProjectID", "Type").agg(exact_sum(F.col("_c")).alias("LabourCost"))
     spent = expenses.groupBy("ProjectID").agg(
         F.sum(F.when(F.col("IsBillable") == F.lit(False), F.col("Amount"))).cast("double").alias("_nb"),
         F.sum(F.when(F.col("IsBillable"), F.col("Amount"))).cast("double").alias("_b"),
@@ -356,8 +356,8 @@ def project_margin_actuals(projects: DataFrame, deliverables: DataFrame, timeshe
     per_project = priced.groupBy("ProjectID").agg(
         F.sum("_hours").alias("_hours"),
         F.sum(F.when(F.col("HourlyCost").isNull(), F.col("_hours"))).alias("_uncosted"),
-        F.sum(F.col("_hours").cast("double") * F.coalesce("HourlyCost", F.lit(0.0))).alias("_labour"),
-        F.sum(F.col("_hours").cast("double") * F.coalesce(F.col("Rate").cast("double"), F.lit(0.0))).alias("_rated"),
+        exact_sum(F.col("_hours").cast("double") * F.coalesce("HourlyCost", F.lit(0.0))).alias("_labour"),
+        exact_sum(F.col("_hours").cast("double") * F.coalesce(F.col("Rate").cast("double"), F.lit(0.0))).alias("_rated"),
     )
     spent = expenses.groupBy("ProjectID").agg(
         F.sum("Amount").cast("double").alias("_exp"),

@@ -2,9 +2,9 @@
 WITH m AS (SELECT DISTINCT ProjectID, ConsultantID FROM project_team WHERE ConsultantID IS NOT NULL),
 hc AS (SELECT c.ConsultantID, y.y, COALESCE(p.m * 12 / 2080 * 1.3, 0.0) AS cost
        FROM consultants c CROSS JOIN (SELECT DISTINCT year(PlannedStartDate) AS y FROM projects) y
-       LEFT JOIN (SELECT ConsultantID, year(EffectiveDate) AS y, AVG(CAST(Amount AS DOUBLE)) AS m FROM payroll
+       LEFT JOIN (SELECT ConsultantID, year(EffectiveDate) AS y, CAST(SUM(Amount) AS DOUBLE) / COUNT(Amount) AS m FROM payroll
                   WHERE Amount IS NOT NULL AND EffectiveDate IS NOT NULL GROUP BY ALL) p ON p.ConsultantID = c.ConsultantID AND p.y IS NOT DISTINCT FROM y.y),
-lab AS (SELECT p.ProjectID, p.Type, SUM(hc.cost * CAST(COALESCE(p.PlannedHours, 0) AS DOUBLE)) AS LabourCost
+lab AS (SELECT p.ProjectID, p.Type, CAST(SUM(CAST(hc.cost * CAST(COALESCE(p.PlannedHours, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) AS LabourCost
         FROM m JOIN projects p ON p.ProjectID = m.ProjectID
         LEFT JOIN hc ON hc.ConsultantID = m.ConsultantID AND hc.y IS NOT DISTINCT FROM year(p.PlannedStartDate)
         GROUP BY p.ProjectID, p.Type),

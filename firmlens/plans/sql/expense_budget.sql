@@ -25,14 +25,15 @@ pm AS (SELECT p.ProjectID, p.Type, CAST(p.PlannedHours AS DOUBLE) / n.n AS h, hc
        LEFT JOIN hc ON hc.ConsultantID = m.ConsultantID AND hc.y = year(p.PlannedStartDate)
        LEFT JOIN member_rate mr ON mr.ProjectID = m.ProjectID AND mr.ConsultantID = m.ConsultantID),
 lab AS (SELECT ProjectID, Type,
-               CASE WHEN COUNT(*) FILTER (WHERE h * cost IS NULL) > 0 THEN NULL ELSE SUM(h * cost) END AS LabourCost,
-               CASE WHEN COUNT(*) FILTER (WHERE h * rate IS NULL) > 0 THEN NULL ELSE SUM(h * rate) END AS LabourRevenue
+               CASE WHEN COUNT(*) FILTER (WHERE h * cost IS NULL) > 0 THEN NULL ELSE CAST(SUM(CAST(h * cost AS DECIMAL(38,10))) AS DOUBLE) END AS LabourCost,
+               CASE WHEN COUNT(*) FILTER (WHERE h * rate IS NULL) > 0 THEN NULL ELSE CAST(SUM(CAST(h * rate AS DECIMAL(38,10))) AS DOUBLE) END AS LabourRevenue
         FROM pm GROUP BY ALL),
 lines AS (SELECT d.ProjectID,
                  CASE WHEN json_type(e->'$.Amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(e->>'$.Amount' AS DOUBLE) END AS amount,
                  CASE WHEN json_type(e->'$.IsBillable') = 'BOOLEAN' THEN CAST(e->>'$.IsBillable' AS BOOLEAN) END AS billable
           FROM docs d, unnest(json_extract(d.j, '$.predefined_expenses[*]')) u(e)),
-ex AS (SELECT ProjectID, SUM(amount) AS exp, SUM(amount) FILTER (WHERE billable) AS bill FROM lines GROUP BY ALL),
+ex AS (SELECT ProjectID, CAST(SUM(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS exp,
+              CAST(SUM(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE billable) AS DOUBLE) AS bill FROM lines GROUP BY ALL),
 fin AS (SELECT lab.ProjectID, lab.Type, lab.LabourCost, lab.LabourCost + COALESCE(ex.exp, 0) AS Cost,
                lab.LabourRevenue + COALESCE(ex.bill, 0) AS Revenue,
                CAST(round(lab.LabourRevenue + COALESCE(ex.bill, 0), 0) AS DECIMAL(18,2)) AS QuotedAmount

@@ -19,12 +19,13 @@ e AS (SELECT DISTINCT ON (ID) t.ID, t.ConsultantID, t.Date, COALESCE(t.Hours, 0)
       FROM timesheets t JOIN deliverables d ON d.DeliverableID = t.DeliverableID),
 hc AS (SELECT ConsultantID, year(StartDate) AS y, AVG(CAST(Salary AS DOUBLE)) / 2080 * 1.3 AS cost FROM title_history
        WHERE Salary IS NOT NULL AND StartDate IS NOT NULL AND ConsultantID IN (SELECT ConsultantID FROM consultants) GROUP BY ALL),
-b AS (SELECT e.ProjectID, SUM(e.h) AS hrs, SUM(e.h) FILTER (WHERE hc.cost IS NULL) AS unc,
-             SUM(CAST(e.h AS DOUBLE) * COALESCE(hc.cost, 0.0)) AS lab,
-             SUM(CAST(e.h AS DOUBLE) * COALESCE(CAST(mr.Rate AS DOUBLE), 0.0)) AS rated
-      FROM e LEFT JOIN hc ON hc.ConsultantID = e.ConsultantID AND hc.y = year(e.Date)
-      LEFT JOIN member_rate mr ON mr.ProjectID = e.ProjectID AND mr.ConsultantID = e.ConsultantID
-      GROUP BY e.ProjectID),
+g AS (SELECT ProjectID, ConsultantID, year(Date) AS y, SUM(h) AS h FROM e GROUP BY ALL),
+b AS (SELECT g.ProjectID, SUM(g.h) AS hrs, SUM(g.h) FILTER (WHERE hc.cost IS NULL) AS unc,
+             CAST(SUM(CAST(CAST(g.h AS DOUBLE) * COALESCE(hc.cost, 0.0) AS DECIMAL(38,10))) AS DOUBLE) AS lab,
+             CAST(SUM(CAST(CAST(g.h AS DOUBLE) * COALESCE(CAST(mr.Rate AS DOUBLE), 0.0) AS DECIMAL(38,10))) AS DOUBLE) AS rated
+      FROM g LEFT JOIN hc ON hc.ConsultantID = g.ConsultantID AND hc.y = g.y
+      LEFT JOIN member_rate mr ON mr.ProjectID = g.ProjectID AND mr.ConsultantID = g.ConsultantID
+      GROUP BY g.ProjectID),
 x AS (SELECT ProjectID, CAST(SUM(Amount) AS DOUBLE) AS ex, CAST(SUM(Amount) FILTER (WHERE IsBillable) AS DOUBLE) AS bill
       FROM project_expenses GROUP BY ProjectID),
 r AS (SELECT p.ProjectID, p.Type, COALESCE(b.hrs, 0) AS hrs, COALESCE(b.unc, 0) AS unc, COALESCE(b.lab, 0.0) AS lab,

@@ -1,9 +1,9 @@
 -- Expense estimate per worked deliverable and category, to the nearest hundred, on the first worked day.
 WITH m AS (SELECT DISTINCT ProjectID, ConsultantID FROM project_team WHERE ConsultantID IS NOT NULL),
-pay AS (SELECT ConsultantID, year(EffectiveDate) AS y, AVG(CAST(Amount AS DOUBLE)) * 12 / 2080 * 1.3 AS cost FROM payroll
+pay AS (SELECT ConsultantID, year(EffectiveDate) AS y, CAST(SUM(Amount) AS DOUBLE) / COUNT(Amount) * 12 / 2080 * 1.3 AS cost FROM payroll
         WHERE Amount IS NOT NULL AND EffectiveDate IS NOT NULL GROUP BY ALL),
 lab AS (SELECT p.ProjectID,
-               SUM(CASE WHEN c.ConsultantID IS NOT NULL THEN COALESCE(pay.cost, 0.0) END * CAST(COALESCE(p.PlannedHours, 0) AS DOUBLE)) AS C
+               CAST(SUM(CAST(CASE WHEN c.ConsultantID IS NOT NULL THEN COALESCE(pay.cost, 0.0) END * CAST(COALESCE(p.PlannedHours, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) AS C
         FROM m JOIN projects p ON p.ProjectID = m.ProjectID
         LEFT JOIN consultants c ON c.ConsultantID = m.ConsultantID
         LEFT JOIN pay ON pay.ConsultantID = m.ConsultantID AND pay.y = year(p.PlannedStartDate)
