@@ -79,3 +79,8 @@ def post_expenses(spark: SparkSession, source: str, ledger: str, start: str = "2
     ).checkpoint(eager=True)
     posted.write.mode("append").parquet(ledger)
     return posted
+
+
+def plan_expense_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Planned expense lines of every readable plan document, one row per line."""
+    return docs.plan_expense_rows(Tables(spark, source).project_plans)

@@ -79,3 +79,9 @@ def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
     """The rejected entries written by ``timesheet_ingest``, with their Reason."""
     schema = T.StructType(_clean_schema().fields + [T.StructField("Reason", T.StringType())])
     return spark.read.schema(schema).option("basePath", f"{target}/Outcome=quarantine").parquet(f"{target}/Outcome=quarantine")
+
+
+def timesheet_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Timesheet entries that fail validation, once per ID, with the first failing rule."""
+    t = Tables(spark, source)
+    return classify_entries(t.timesheets, t.consultants, t.deliverables).where(F.col("Reason").isNotNull())

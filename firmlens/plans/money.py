@@ -115,3 +115,9 @@ def payroll_reconciliation(spark: SparkSession, source: str, end_year: int = 201
     """Paid against expected pay per person and month."""
     t = Tables(spark, source)
     return pay.payroll_reconciliation(t.payroll, pay.payroll_schedule(t.title_history, end_year, False))
+
+
+def rate_card_all_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Rates of all six titles for every project, from the average experience of each title's holders."""
+    t = Tables(spark, source)
+    return fin.rate_card_all_titles(t.projects, t.consultants, t.title_history)

@@ -190,3 +190,14 @@ def plan_new_projects(spark: SparkSession, source: str, as_of: str = "2016-12-31
             "LabourCost", "ExpenseBudget", "Revenue", "QuotedAmount",
         )
     )
+
+
+def project_progress_weighted(spark: SparkSession, source: str) -> DataFrame:
+    """Project progress as the planned-hour weighted mean of deliverable progress, half-up."""
+    return dl.project_progress(Tables(spark, source).deliverables, method="weighted")
+
+
+def team_close_out(spark: SparkSession, source: str) -> DataFrame:
+    """The team table with open assignments of completed projects ended on the completion date."""
+    t = Tables(spark, source)
+    return dl.close_out_team(t.projects, t.project_team)

@@ -53,3 +53,9 @@ def consultant_identity(spark: SparkSession, source: str, domain: str = "staff.e
 def weighted_unit_assignment(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """A repeatable weighted random unit for every consultant."""
     return q.weighted_unit_assignment(Tables(spark, source).consultants, UNIT_WEIGHTS, seed)
+
+
+def unit_headcount_after_repair(spark: SparkSession, source: str, default_unit: int = 1) -> DataFrame:
+    """Consultants per business unit once unknown units are sent to the default unit."""
+    t = Tables(spark, source)
+    return q.headcount_per_unit(q.unit_key_repair(t.consultants, t.business_units, default_unit), t.business_units)
