@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.operators import documents as docs
-from firmlens.operators import finance as fin
+from firmlens.plans.money import project_financials
 from firmlens.operators.common import number_rows
 from firmlens.schemas import TABLE_SCHEMAS
 from firmlens.session import work_path
@@ -31,8 +31,7 @@ def plan_documents_unpack(spark: SparkSession, source: str, target: str | None =
 def pack_project_plans(spark: SparkSession, source: str) -> DataFrame:
     """One plan document per project from its current tables."""
     t = Tables(spark, source)
-    financials = fin.project_financials(t.projects, t.project_team, t.project_plans, t.consultants, t.title_history)
-    return docs.pack_project_plans(t.projects, t.project_team, t.deliverables, t.project_expenses, financials)
+    return docs.pack_project_plans(t.projects, t.project_team, t.deliverables, t.project_expenses, project_financials(spark, source))
 
 
 def feedback_text_generation(spark: SparkSession, source: str, seed: int = 7) -> DataFrame:
