@@ -9,7 +9,7 @@ from firmlens.operators import documents as docs
 from firmlens.plans.money import project_financials
 from firmlens.operators.common import number_rows
 from firmlens.schemas import TABLE_SCHEMAS
-from firmlens.session import work_path
+from firmlens.session import source_work_path
 from firmlens.sources.sinks import write_documents
 from firmlens.sources.tables import Tables, path_exists
 
@@ -21,7 +21,7 @@ def plan_documents_unpack(spark: SparkSession, source: str, target: str | None =
     three Parquet tables (overwrite) and returns the header table.
     """
     plans = Tables(spark, source).project_plans
-    target = (target or work_path(spark, "plan_documents_unpack")).rstrip("/")
+    target = (target or source_work_path(spark, "plan_documents_unpack", source)).rstrip("/")
     docs.plan_team_rows(plans).write.mode("overwrite").parquet(f"{target}/plan_team.parquet")
     docs.plan_deliverable_rows(plans).write.mode("overwrite").parquet(f"{target}/plan_deliverables.parquet")
     docs.plan_expense_rows(plans).write.mode("overwrite").parquet(f"{target}/plan_expenses.parquet")
@@ -42,7 +42,7 @@ def feedback_text_generation(spark: SparkSession, source: str, seed: int = 7) ->
 def client_feedback_export(spark: SparkSession, source: str, target: str | None = None, seed: int = 7) -> DataFrame:
     """Nested survey documents for completed projects, exported as JSON Lines to ``target``."""
     documents = docs.feedback_documents(docs.feedback_answers(Tables(spark, source).projects, seed))
-    target = target or work_path(spark, "client_feedback_export", "surveys")
+    target = target or source_work_path(spark, "client_feedback_export", source, "surveys")
     write_documents(documents, target)
     return spark.read.schema(documents.schema).json(target)
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from firmlens.functions.columns import month_start
 from firmlens.schemas import TABLE_SCHEMAS
-from firmlens.session import work_path
+from firmlens.session import source_work_path
 from firmlens.sources.tables import Tables
 
 ENTRY_COLUMNS = ["ID", "ConsultantID", "DeliverableID", "Date", "Hours", "RecordedAt"]
@@ -50,7 +50,7 @@ def timesheet_ingest(spark: SparkSession, source: str, target: str | None = None
     holds the rejected entries with their Reason.
     """
     t = Tables(spark, source)
-    target = (target or work_path(spark, "timesheet_ingest")).rstrip("/")
+    target = (target or source_work_path(spark, "timesheet_ingest", source)).rstrip("/")
     classified = classify_entries(t.timesheets, t.consultants, t.deliverables).withColumn(
         "Outcome", F.when(F.col("Reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )

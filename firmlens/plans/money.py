@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlens.operators import finance as fin
 from firmlens.operators import payroll as pay
-from firmlens.session import work_path
+from firmlens.session import source_work_path
 from firmlens.sources.tables import Tables
 
 
@@ -106,7 +106,7 @@ def payroll_run(spark: SparkSession, source: str, target: str | None = None, end
     ``target`` defaults to a folder under the cluster's shared work folder.
     Returns the written table.
     """
-    target = target or work_path(spark, "payroll_run", "payroll")
+    target = target or source_work_path(spark, "payroll_run", source, "payroll")
     payroll_schedule(spark, source, end_year, pay_markers).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

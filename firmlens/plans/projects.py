@@ -13,7 +13,7 @@ from firmlens.operators import finance as fin
 from firmlens.operators import staffing as st
 from firmlens.rules import TEAM_SHARE
 from firmlens.schemas import TABLE_SCHEMAS
-from firmlens.session import ensure_checkpoint_dir, work_path
+from firmlens.session import ensure_checkpoint_dir, source_work_path
 from firmlens.sources.tables import Tables
 
 
@@ -155,7 +155,7 @@ def project_status_refresh(spark: SparkSession, source: str, target: str | None
     folder under the shared work folder; rerunning rewrites the same tables.
     Returns the merged projects table as written.
     """
-    target = (target or work_path(spark, "project_status_refresh")).rstrip("/")
+    target = (target or source_work_path(spark, "project_status_refresh", source)).rstrip("/")
     for name, df in refreshed_tables(spark, source, as_of).items():
         df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
     return spark.read.schema(TABLE_SCHEMAS["projects"]).parquet(f"{target}/projects.parquet")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlens.operators import quality as q
 from firmlens.rules import STATE_REGION, UNIT_WEIGHTS
-from firmlens.session import work_path
+from firmlens.session import source_work_path
 from firmlens.sources.tables import Tables, read_tables
 
 
@@ -23,7 +23,7 @@ def unit_key_repair(spark: SparkSession, source: str, default_unit: int = 1, tar
     """
     t = Tables(spark, source)
     repaired = q.unit_key_repair(t.consultants, t.business_units, default_unit)
-    target = (target or work_path(spark, "unit_key_repair")).rstrip("/")
+    target = (target or source_work_path(spark, "unit_key_repair", source)).rstrip("/")
     q.unmatched_units(repaired).write.mode("overwrite").parquet(f"{target}/unmatched_units.parquet")
     q.headcount_per_unit(repaired, t.business_units).write.mode("overwrite").parquet(f"{target}/headcount_per_unit.parquet")
     return repaired

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlens.operators import reports as rp
-from firmlens.session import work_path
+from firmlens.session import source_work_path
 from firmlens.sources.sinks import read_report, write_report
 from firmlens.sources.tables import Tables
 
@@ -17,7 +17,7 @@ def non_billable_time_report(spark: SparkSession, source: str, target: str | Non
     """
     t = Tables(spark, source)
     report = rp.non_billable_time(t.payroll, t.timesheets, t.consultants, hours_per_month)
-    target = target or work_path(spark, "reports", "non_billable_time")
+    target = target or source_work_path(spark, "non_billable_time_report", source)
     write_report(report, target, "csv")
     return read_report(spark, target, report.schema)
 
@@ -52,6 +52,6 @@ def indirect_costs(spark: SparkSession, source: str) -> DataFrame:
 def indirect_cost_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The indirect-cost series written as a flat CSV report to ``target``; returns it as written."""
     report = indirect_costs(spark, source).drop("MonthEnd")
-    target = target or work_path(spark, "reports", "indirect_costs")
+    target = target or source_work_path(spark, "indirect_cost_report", source)
     write_report(report, target, "csv")
     return read_report(spark, target, report.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "firmlens", *parts])
 
 
+def source_work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
+    """A job's default output folder for one source (keyed by a short hash of the source)."""
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, job, key, *parts)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, keeping any folder already set."""
     sc = spark.sparkContext
