@@ -16,7 +16,7 @@ D = dt.date
 
 
 def table(spark, name, rows):
-    """Rows of a declared table; missing columns are NULL."""
+    """Rows of a declared table, made up for the tests; missing columns are NULL."""
     schema = TABLE_SCHEMAS[name]
     full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(full, schema)
@@ -68,7 +68,7 @@ def test_team_quota_examples(spark):
         {"ProjectID": 2, "CustomData": '{"target_team_size": 10}'},
         {"ProjectID": 3, "CustomData": '{"target_team_size": 15}'},
         {"ProjectID": 4, "CustomData": '{"target_team_size": "15"}'},  # text size: left out
-        {"ProjectID": 5, "CustomData": '{"target_team_size": 1'},      # truncated document: left out
+        {"ProjectID": 5, "CustomData": '{"target_team_size": 1'},      # truncated on purpose (made up for the test): left out
     ])
     got = {}
     for r in staffing.team_quotas(plans, TEAM_SHARE).collect():
@@ -101,6 +101,7 @@ def test_hourly_cost_examples(spark):
 
 
 def test_non_billable_examples(spark):
+    # Made-up person and payments for the test.
     consultants = table(spark, "consultants", [{"ConsultantID": "A", "FirstName": " Ann ", "LastName": "Lee"}])
     pay = table(spark, "payroll", [
         {"PayRollID": 1, "ConsultantID": "A", "EffectiveDate": D(2016, 1, 15)},
