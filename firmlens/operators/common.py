@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 from firmlens.session import ensure_checkpoint_dir
 
 
-def unique_entries(timesheets: DataFrame, *columns: str) -> DataFrame:
+def unique_entries(timesheets: DataFrame, *columns: Column | str, within: tuple[str, ...] = ()) -> DataFrame:
     """Timesheet entries once per ID, keeping only the named columns.
 
     Copies of an ID are exact repeats, so any copy may be kept. Columns are
-    pruned before the shuffle on ID.
+    pruned before the shuffle. With ``within`` (columns every copy shares, such
+    as person and day) the rows are shuffled once on those columns and copies
+    are dropped inside each partition, so an aggregation grouped by the same
+    columns needs no second shuffle; without it the shuffle is on ID.
     """
-    cols = ["ID", *[c for c in columns if c != "ID"]]
-    return timesheets.select(*cols).dropDuplicates(["ID"])
+    cols = [F.col("ID"), *[F.col(c) if isinstance(c, str) else c for c in columns if not (isinstance(c, str) and c == "ID")]]
+    rows = timesheets.select(*cols)
+    if within:
+        return rows.repartition(*within).dropDuplicates(["ID", *within])
+    return rows.dropDuplicates(["ID"])
 
 
 def latest_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:

@@ -139,7 +139,9 @@ def deliverable_status(deliverables: DataFrame, timesheets: DataFrame, projects:
     planned hours were reached.
     """
     d = lit_date(as_of)
-    entries = unique_entries(timesheets.where((F.col("Date") <= d) & F.col("Hours").isNotNull()), "DeliverableID", "Date", "Hours")
+    entries = unique_entries(
+        timesheets.where((F.col("Date") <= d) & F.col("Hours").isNotNull()), "DeliverableID", "Date", "Hours", within=("DeliverableID", "Date")
+    )
     daily = entries.groupBy("DeliverableID", "Date").agg(F.sum("Hours").alias("_h"))
     targets = deliverables.select("DeliverableID", F.col("PlannedHours").alias("_P"), "ProjectID")
     running = Window.partitionBy("DeliverableID").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
