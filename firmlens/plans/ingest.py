@@ -21,9 +21,13 @@ def classify_entries(timesheets: DataFrame, consultants: DataFrame, deliverables
     unknown_deliverable, missing_date, missing_hours, hours_out_of_range.
     Reference checks are left joins to the distinct keys of the dimensions.
     """
-    entries = timesheets.select(*ENTRY_COLUMNS).dropDuplicates(["ID"])
-    people = consultants.select("ConsultantID", F.lit(True).alias("_c")).where(F.col("ConsultantID").isNotNull()).dropDuplicates(["ConsultantID"])
-    work = deliverables.select("DeliverableID", F.lit(True).alias("_d")).where(F.col("DeliverableID").isNotNull()).dropDuplicates(["DeliverableID"])
+    return _classify(timesheets.select(*ENTRY_COLUMNS).dropDuplicates(["ID"]), consultants, deliverables)
+
+
+def _classify(entries: DataFrame, consultants: DataFrame, deliverables: DataFrame) -> DataFrame:
+    # Both keys are unique in their tables, so these lookups never repeat an entry.
+    people = consultants.select("ConsultantID", F.lit(True).alias("_c")).where(F.col("ConsultantID").isNotNull())
+    work = deliverables.select("DeliverableID", F.lit(True).alias("_d"))
     rows = entries.join(people, "ConsultantID", "left").join(work, "DeliverableID", "left")
     reason = (
         F.when(F.col("_c").isNull(), F.lit("unknown_consultant"))
@@ -51,14 +55,17 @@ def timesheet_ingest(spark: SparkSession, source: str, target: str | None = None
     """
     t = Tables(spark, source)
     target = (target or source_work_path(spark, "timesheet_ingest", source)).rstrip("/")
-    classified = classify_entries(t.timesheets, t.consultants, t.deliverables).withColumn(
+    # Copies of an ID are identical, so they get the same outcome and month.
+    # Range partitioning on (outcome, month, ID) puts copies together (they are
+    # dropped inside the partition, with no separate shuffle on ID), splits a
+    # busy month over as many tasks as its size needs, and each task writes
+    # one or two month folders; files are capped in size.
+    classified = _classify(t.timesheets.select(*ENTRY_COLUMNS), t.consultants, t.deliverables).withColumn(
         "Outcome", F.when(F.col("Reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    # Range partitioning on (outcome, month, ID) splits a busy month over as
-    # many tasks as its size needs, and each task writes one or two month
-    # folders; files are capped in size.
     (
         classified.repartitionByRange("Outcome", "WorkMonth", "ID")
+        .dropDuplicates(["ID", "Outcome", "WorkMonth"])
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("Outcome", "WorkMonth")
