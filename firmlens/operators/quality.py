@@ -66,7 +66,8 @@ def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         refs = values_of(child, column).where(F.col("_v").isNotNull())
-        keys = tables[parent].select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        # An anti join never repeats rows, so the parent keys need no dedupe.
+        keys = tables[parent].select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull())
         orphans = refs.join(keys, "_v", "left_anti")
         parts.append(orphans.select(F.lit("orphan").alias("Kind"), F.lit(child).alias("TableName"), F.lit(column).alias("ColumnName"), F.col("_v").cast("string").alias("Value"), "Rows"))
     result = parts[0]
@@ -77,7 +78,8 @@ def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unit_key_repair(consultants: DataFrame, units: DataFrame, default_unit: int = 1) -> DataFrame:
     """Consultants with unknown or null units sent to the default unit."""
-    known = units.select(F.col("BusinessUnitID").alias("_u"), F.lit(True).alias("_known")).distinct()
+    # Unit IDs are unique in their table, so this lookup never repeats a consultant.
+    known = units.select(F.col("BusinessUnitID").alias("_u"), F.lit(True).alias("_known"))
     rows = consultants.select("ConsultantID", F.col("BusinessUnitID").alias("OriginalUnitID")).join(
         known, F.col("OriginalUnitID") == F.col("_u"), "left"
     )
