@@ -1,8 +1,10 @@
-"""Reading the firm's tables from a source folder of Parquet tables.
+"""Reading the firm's tables from a source.
 
-A source is a folder holding one Parquet table per name (``<name>.parquet``,
-a file or a folder of part files). Tables are always read with their
-declared schema so the scan can push filters and prune columns.
+A source is either a folder holding one Parquet table per name
+(``<name>.parquet``, a file or a folder of part files) or a database of the
+session catalog, written ``catalog:<database>``. Tables are always read with
+their declared schema (catalog tables are checked and cast to it), so the
+scan can push filters and prune columns.
 """
 
 from __future__ import annotations
@@ -21,9 +23,24 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def _catalog_database(source: str) -> str | None:
+    return source[len(CATALOG_PREFIX):] if source.startswith(CATALOG_PREFIX) else None
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One declared table of the source."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
+    database = _catalog_database(source)
+    schema = TABLE_SCHEMAS[name]
+    if database is None:
+        return spark.read.schema(schema).parquet(table_path(source, name))
+    table = spark.table(f"`{database}`.`{name}`")
+    missing = [f.name for f in schema.fields if f.name not in table.columns]
+    if missing:
+        raise ValueError(f"{database}.{name} lacks columns {missing}")
+    return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Tables:
@@ -57,14 +74,20 @@ def discover_tables(spark: SparkSession, source: str, exclude: tuple[str, ...] =
     Raises FileNotFoundError when the source itself is missing. Files that are
     not tables of the firm's schema are not part of this source's data set.
     """
-    fs, jpath = _hadoop_fs(spark, source)
-    if not fs.exists(jpath):
-        raise FileNotFoundError(f"source not found: {source}")
-    stored = set()
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.endswith(".parquet"):
-            stored.add(name[: -len(".parquet")])
+    database = _catalog_database(source)
+    if database is not None:
+        if not spark.catalog.databaseExists(database):
+            raise FileNotFoundError(f"source not found: {source}")
+        stored = {t.name for t in spark.catalog.listTables(database)}
+    else:
+        fs, jpath = _hadoop_fs(spark, source)
+        if not fs.exists(jpath):
+            raise FileNotFoundError(f"source not found: {source}")
+        stored = set()
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.endswith(".parquet"):
+                stored.add(name[: -len(".parquet")])
     found = [name for name in TABLE_SCHEMAS if name in stored and name not in exclude]
     if not found:
         raise FileNotFoundError(f"source holds none of the firm's tables: {source}")

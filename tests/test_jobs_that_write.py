@@ -146,3 +146,19 @@ def test_scheduled_refresh_runs_all_stages(spark, odd, tmp_path):
 def test_scheduled_refresh_stops_at_first_failure(spark, tmp_path):
     with pytest.raises(RuntimeError):
         warehouse.scheduled_refresh(spark, str(tmp_path / "missing"), database="wh_test_fail", report_dir=str(tmp_path / "r"), root=str(tmp_path / "wh"))
+
+
+def test_catalog_source_gives_the_same_results(spark, odd, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS firm_source_test")
+    for name in ["consultants", "title_history", "timesheets", "payroll", "project_team", "business_units"]:
+        read_table(spark, odd, name).write.mode("overwrite").option("path", str(tmp_path / name)).saveAsTable(f"firm_source_test.{name}")
+    from firmlens.plans import people, reports, staffing, time_tracking
+
+    for job in (time_tracking.booked_hours_daily, people.active_roster, reports.non_billable_time, staffing.consultant_workload):
+        a = sorted(map(str, job(spark, odd).collect()))
+        b = sorted(map(str, job(spark, "catalog:firm_source_test").collect()))
+        assert a == b, job.__name__
+    names = {r.TableName for r in warehouse.source_table_scan(spark, "catalog:firm_source_test").collect()}
+    assert names == {"consultants", "title_history", "timesheets", "payroll", "project_team", "business_units"}
+    with pytest.raises(FileNotFoundError):
+        warehouse.source_table_scan(spark, "catalog:no_such_database")
