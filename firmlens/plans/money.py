@@ -92,7 +92,9 @@ def project_margin_actuals(spark: SparkSession, source: str) -> DataFrame:
     """Margin to date per project."""
     t = Tables(spark, source)
     result = fin.project_margin_actuals(t.projects, t.deliverables, t.timesheets, t.project_team, t.consultants, t.title_history, t.project_expenses)
-    return _stable(result, "LabourCost", "Expenses", "Revenue", "Margin")
+    stable = _stable(result, "LabourCost", "Expenses", "Revenue")
+    margin = F.round(F.col("Revenue") - F.col("LabourCost") - F.col("Expenses"), 6)
+    return stable.withColumn("Margin", margin)
 
 
 def payroll_schedule(spark: SparkSession, source: str, end_year: int = 2016, pay_markers: bool = False) -> DataFrame:

@@ -34,5 +34,5 @@ r AS (SELECT p.ProjectID, p.Type, COALESCE(b.hrs, 0) AS hrs, COALESCE(b.unc, 0)
                   WHEN p.Type = 'T&M' THEN COALESCE(b.rated, 0.0) + COALESCE(x.bill, 0.0) END AS rev
       FROM projects p LEFT JOIN b ON b.ProjectID = p.ProjectID LEFT JOIN x ON x.ProjectID = p.ProjectID)
 SELECT ProjectID, Type, CAST(hrs AS DECIMAL(12,1)) AS Hours, CAST(unc AS DECIMAL(12,1)) AS UncostedHours,
-       round(lab, 6) AS LabourCost, round(ex, 6) AS Expenses, round(rev, 6) AS Revenue, round(rev - lab - ex, 6) AS Margin
+       round(lab, 6) AS LabourCost, round(ex, 6) AS Expenses, round(rev, 6) AS Revenue, round(round(rev, 6) - round(lab, 6) - round(ex, 6), 6) AS Margin
 FROM r
