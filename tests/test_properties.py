@@ -79,7 +79,9 @@ def test_instalments_sum_to_budget(spark, amounts):
 
 _MODULES = ["time_tracking", "people", "staffing", "money", "projects", "quality", "reports"]
 _INVARIANT = ["booked_hours_daily", "plan_vs_actual_hours", "title_as_of", "headcount_by_unit_month", "assign_roles",
-              "billing_rate_quotes", "deliverable_status", "non_billable_time", "history_overlap_check"]
+              "billing_rate_quotes", "deliverable_status", "non_billable_time", "history_overlap_check", "cap_hours",
+              "project_financials", "project_margin_actuals", "key_integrity_check", "consultant_availability",
+              "timesheet_assignment_check"]
 
 
 def _job(name):
