@@ -20,58 +20,70 @@ def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once: one aggregate over grouping sets counts rows
     per primary-key value and per value of each of its reference columns
-    (partial aggregation before the shuffle). Only the rows that matter are
-    kept (null or repeated keys, distinct reference values) and checkpointed,
-    so the scan is not repeated for each check. Orphans are a left-anti join
-    of the reference values against the parent's distinct key values.
+    (partial aggregation before the shuffle). The rows that matter (null or
+    repeated keys, distinct reference values) of all tables are gathered in
+    one frame of (table, column, value as text, rows) and checkpointed once.
+    Orphans are a left-anti join of reference values against the parent's
+    key values.
     """
-    if tables:
-        ensure_checkpoint_dir(next(iter(tables.values())).sparkSession)
+    if not tables:
+        raise ValueError("no tables to check")
+    ensure_checkpoint_dir(next(iter(tables.values())).sparkSession)
     outgoing: dict[str, list[str]] = {}
     for child, column, parent, _ in FOREIGN_KEYS:
         if child in tables and parent in tables and column not in outgoing.setdefault(child, []):
             outgoing[child].append(column)
-    found = {}
+    parts = []
     for name, df in tables.items():
         pk = PRIMARY_KEYS[name]
         columns = [pk] + [c for c in outgoing.get(name, []) if c != pk]
         counts = df.groupingSets([[c] for c in columns], *columns).agg(
             F.count(F.lit(1)).alias("Rows"), *[F.grouping(c).alias(f"_g_{c}") for c in columns]
         )
-        on_key = F.col(f"_g_{pk}") == 0
-        for other in columns[1:]:
-            on_key = on_key & (F.col(f"_g_{other}") == 1)
-        # Key values are kept only when null or repeated, unless the key is itself a reference.
-        keep = ~on_key | F.col(pk).isNull() | (F.col("Rows") > 1)
-        if pk in outgoing.get(name, []):
-            keep = F.lit(True)
-        found[name] = (counts.where(keep).checkpoint(eager=True), columns)
+        for column in columns:
+            by_column = F.col(f"_g_{column}") == 0
+            for other in columns:
+                if other != column:
+                    by_column = by_column & (F.col(f"_g_{other}") == 1)
+            keep = by_column
+            if column == pk and pk not in outgoing.get(name, []):
+                # Key values matter only when null or repeated, unless the key is also a reference.
+                keep = keep & (F.col(pk).isNull() | (F.col("Rows") > 1))
+            parts.append(
+                counts.where(keep).select(
+                    F.lit(name).alias("TableName"), F.lit(column).alias("ColumnName"),
+                    F.col(column).cast("string").alias("Value"), "Rows",
+                )
+            )
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    # The union has one partition per part and per shuffle partition; the rows
+    # are few, so they are merged to the cluster's parallelism before writing.
+    spark = found.sparkSession
+    found = found.coalesce(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
 
     def values_of(name: str, column: str) -> DataFrame:
-        counts, columns = found[name]
-        by_column = F.col(f"_g_{column}") == 0
-        for other in columns:
-            if other != column:
-                by_column = by_column & (F.col(f"_g_{other}") == 1)
-        return counts.where(by_column).select(F.col(column).alias("_v"), "Rows")
+        return found.where((F.col("TableName") == name) & (F.col("ColumnName") == column))
 
-    parts = []
+    violations = []
     for name in tables:
         pk = PRIMARY_KEYS[name]
         keys = values_of(name, pk)
-        label = [F.lit(name).alias("TableName"), F.lit(pk).alias("ColumnName")]
-        parts.append(keys.where(F.col("_v").isNull()).select(F.lit("null_key").alias("Kind"), *label, F.lit(None).cast("string").alias("Value"), "Rows"))
-        parts.append(keys.where(F.col("_v").isNotNull() & (F.col("Rows") > 1)).select(F.lit("duplicate_key").alias("Kind"), *label, F.col("_v").cast("string").alias("Value"), "Rows"))
+        violations.append(keys.where(F.col("Value").isNull()).select(F.lit("null_key").alias("Kind"), "TableName", "ColumnName", "Value", "Rows"))
+        violations.append(
+            keys.where(F.col("Value").isNotNull() & (F.col("Rows") > 1)).select(F.lit("duplicate_key").alias("Kind"), "TableName", "ColumnName", "Value", "Rows")
+        )
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        refs = values_of(child, column).where(F.col("_v").isNotNull())
+        refs = values_of(child, column).where(F.col("Value").isNotNull())
         # An anti join never repeats rows, so the parent keys need no dedupe.
-        keys = tables[parent].select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull())
-        orphans = refs.join(keys, "_v", "left_anti")
-        parts.append(orphans.select(F.lit("orphan").alias("Kind"), F.lit(child).alias("TableName"), F.lit(column).alias("ColumnName"), F.col("_v").cast("string").alias("Value"), "Rows"))
-    result = parts[0]
-    for part in parts[1:]:
+        keys = tables[parent].select(F.col(parent_column).cast("string").alias("_v")).where(F.col("_v").isNotNull())
+        orphans = refs.join(keys, F.col("Value") == F.col("_v"), "left_anti")
+        violations.append(orphans.select(F.lit("orphan").alias("Kind"), "TableName", "ColumnName", "Value", "Rows"))
+    result = violations[0]
+    for part in violations[1:]:
         result = result.unionByName(part)
     return result
 
