@@ -77,7 +77,7 @@ def test_instalments_sum_to_budget(spark, amounts):
             assert totals[100 + i] == rounded
 
 
-_MODULES = ["time_tracking", "people", "staffing", "money", "projects", "quality", "reports"]
+_MODULES = ["time_tracking", "people", "staffing", "money", "projects", "quality", "reports", "ingest"]
 _INVARIANT = ["booked_hours_daily", "plan_vs_actual_hours", "title_as_of", "headcount_by_unit_month", "assign_roles",
               "billing_rate_quotes", "deliverable_status", "non_billable_time", "history_overlap_check", "cap_hours",
               "project_financials", "project_margin_actuals", "key_integrity_check", "consultant_availability",
@@ -123,6 +123,8 @@ _PLAN_JOBS = [
     "project_margin_actuals", "deliverable_status", "project_status", "non_billable_time", "utilisation_by_unit_month",
     "history_overlap_check", "duplicate_expense_postings", "consultant_identity", "unit_month_calendar",
     "rank_managers", "unit_balance", "workforce_movement", "expansion_milestones",
+    "cap_hours", "key_integrity_check", "timesheet_quarantine", "rate_card_all_titles", "project_progress_weighted",
+    "team_close_out", "payroll_reconciliation", "team_quotas", "schedule_deliverables", "expense_budget",
 ]
 
 
