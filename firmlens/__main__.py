@@ -11,6 +11,8 @@ import argparse
 import importlib
 import inspect
 
+from pyspark.sql import DataFrame
+
 from firmlens.session import build_session
 
 JOB_MODULES = [
@@ -29,15 +31,16 @@ JOB_MODULES = [
 
 
 def jobs() -> dict:
-    """Public functions of the job modules whose first parameters are (spark, source)."""
+    """Public functions of the job modules taking (spark, source, ...) and returning a DataFrame."""
     found = {}
     for name in JOB_MODULES:
         module = importlib.import_module(name)
         for attr, fn in vars(module).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != name:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "source"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "source"] and returns in ("DataFrame", DataFrame):
                 found[attr] = fn
     return found
 
