@@ -70,10 +70,15 @@ def project_actuals(spark: SparkSession, source: str, cutoff: str = "2016-12-31"
 
 
 def project_close_out(spark: SparkSession, source: str, invoice_lag_days: int = 7, target: str | None = None) -> DataFrame:
-    """Finished deliverables of completed projects; the closed team table is written to ``target``."""
+    """Finished deliverables of completed projects.
+
+    The team table with open assignments of completed projects ended on the
+    completion date is written (overwrite) to ``target``, by default a folder
+    under the shared work folder for this source.
+    """
     t = Tables(spark, source)
-    if target is not None:
-        dl.close_out_team(t.projects, t.project_team).write.mode("overwrite").parquet(target)
+    target = target or source_work_path(spark, "project_close_out", source, "project_team")
+    dl.close_out_team(t.projects, t.project_team).write.mode("overwrite").parquet(target)
     return dl.close_out_deliverables(t.projects, t.deliverables, invoice_lag_days)
 
 

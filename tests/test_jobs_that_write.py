@@ -162,3 +162,15 @@ def test_catalog_source_gives_the_same_results(spark, odd, tmp_path):
     assert names == {"consultants", "title_history", "timesheets", "payroll", "project_team", "business_units"}
     with pytest.raises(FileNotFoundError):
         warehouse.source_table_scan(spark, "catalog:no_such_database")
+
+
+def test_close_out_writes_the_closed_team(spark, odd, tmp_path):
+    target = str(tmp_path / "team")
+    deliverables = projects.project_close_out(spark, odd, target=target).count()
+    team = spark.read.parquet(target)
+    assert team.count() == Tables(spark, odd).project_team.count()
+    completed = {r.ProjectID for r in Tables(spark, odd).projects.where(F.col("Status") == "Completed").select("ProjectID").collect()}
+    still_open = team.where(F.col("EndDate").isNull() & F.col("ProjectID").isin(list(completed))).count()
+    ends = {r.ProjectID: r.ActualEndDate for r in Tables(spark, odd).projects.where(F.col("Status") == "Completed").collect()}
+    assert still_open == sum(1 for r in team.where(F.col("EndDate").isNull()).collect() if r.ProjectID in completed and ends[r.ProjectID] is None)
+    assert deliverables >= 0
