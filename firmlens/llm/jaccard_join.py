@@ -1,11 +1,11 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
 Sets of nearly the same size are compared only within *tiles*. Sizes are cut
-into bands; at the level of a band every set is split by hash into so many
-parts that two sets above the threshold must agree in at least one whole part.
-A tile holds the sets that agree in one part, so no similar pair is missed and
-texts that merely share a passage seldom meet. In a tile, hashed bitmap
-signatures bound the overlap of two sets from above by bit counts; only pairs
+into bands, and each set enters the tiles of its rarest elements in its band: so
+many that two sets above the threshold have at least one of them in common. How
+common an element is comes from counts over the whole corpus in a table of fixed
+size, so passages that many documents share seldom open a tile. In a tile, hashed
+bitmap signatures bound the overlap of two sets from above by bit counts; only pairs
 that pass are intersected exactly, as sorted arrays.
 
 A large tile is never compared pair by pair: every set is first compared with
@@ -33,6 +33,7 @@ from firmlens.llm.tables import connected_components, corpus_table, written
 from firmlens.llm.text_arrays import LOWER, blocks, mix, span_hashes, texts_of, words_of
 
 _BITMAP_LONGS = 16
+_COUNT_BITS = 17
 _SPREAD = np.array([0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -44,28 +45,33 @@ class Threshold:
     part: int
     whole: int
 
-    def level(self, size: int) -> tuple[int, int, int]:
-        """Band number of a set size, the band's largest size, and the parts its sets are split into."""
+    def band(self, size: int) -> tuple[int, int]:
+        """Band number of a set size and the band's largest size; linked sets lie in one band or in neighbouring ones."""
         number, top = 0, 1
         while top < size:
             number, top = number + 1, max(top + 1, top * self.whole // self.part, top * 3 // 2)
-        differing = 2 * top * (self.whole - self.part) // (self.whole + self.part)
-        return number, top, differing + 1 + (2 if differing else 0)
+        return number, top
 
     def linked(self, common: Column, a: Column, b: Column) -> Column:
         """Whether sets of sizes ``a`` and ``b`` with (at most) ``common`` shared elements link."""
         return (self.whole + self.part) * common >= self.part * (a + b)
 
 
-def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's ``n``-grams of lower-cased words."""
+def _grams(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of all runs of ``n`` words of a block, and each text's first word."""
     texts = texts_of(column)
     starts, ends, first = words_of(texts)
     words = span_hashes(texts.hash_sums(LOWER), starts, ends)
+    grams = np.zeros(max(0, len(words) - n + 1), np.uint64)
+    for i in range(n):
+        grams = mix(grams * _SPREAD[0] + words[i : i + len(grams)] + _SPREAD[1])
+    return words, grams, first
+
+
+def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's ``n``-grams of lower-cased words."""
     with np.errstate(over="ignore"):
-        grams = np.zeros(max(0, len(words) - n + 1), np.uint64)
-        for i in range(n):
-            grams = mix(grams * _SPREAD[0] + words[i : i + len(grams)] + _SPREAD[1])
+        words, grams, first = _grams(column, n)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
             if b - a >= n:
                 yield np.unique(grams[a : b - n + 1])
@@ -78,28 +84,38 @@ def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _tiles(grams: np.ndarray, rule: Threshold) -> np.ndarray:
-    """The tiles of a set: its parts at its own level, and at the next where a partner may be larger."""
-    size, found = len(grams), []
-    number, top, parts = rule.level(size)
-    levels = [(number, parts)]
+def commonness(documents: DataFrame, rule: Threshold) -> np.ndarray:
+    """Order of magnitude of the n-gram counts of the column text, by the hash's first bits."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _COUNT_BITS, np.int64)
+        with np.errstate(over="ignore"):
+            for batch in blocks(batches, "text"):
+                grams = _grams(batch.column("text"), rule.n)[1]
+                total += np.bincount((grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    cells = documents.mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = cells.toArrow()  # one row for each cell of the fixed table at most
+    magnitude = np.zeros(1 << _COUNT_BITS, np.uint64)
+    magnitude[found.column("cell").to_numpy()] = np.log2(found.column("n").to_numpy()) * 2
+    return magnitude
+
+
+def _tiles(grams: np.ndarray, rule: Threshold, common: np.ndarray) -> np.ndarray:
+    """The tiles of a set: its rarest elements in its own band, and in the next where a partner may be larger."""
+    size = len(grams)
+    least = -(-size * rule.part // rule.whole)
+    if least == size and size * rule.whole // rule.part == size:
+        return np.zeros(0, np.uint64)  # so small that only equal sets link
+    rarity = common[(grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)] << np.uint64(57) | grams >> np.uint64(7)
+    rarest = grams[np.argpartition(rarity, size - least)[: size - least + 1]]
+    number, top = rule.band(size)
+    tiles = [mix(rarest + np.uint64(number + 1) * _SPREAD[2])]
     if size * rule.whole // rule.part > top:
-        number, _, parts = rule.level(top + 1)
-        levels.append((number, parts))
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(mix(grams + _SPREAD[1]), out=sums[1:])
-    high = grams >> np.uint64(32)
-    for number, parts in levels:
-        if parts == 1:
-            continue  # sets that small link only when equal
-        limits = np.searchsorted((high * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
-        filled = np.diff(limits) > 0
-        content = sums[limits[1:]] - sums[limits[:-1]]
-        # two more parts than can differ: an empty part counts only where all parts that agree could be empty
-        keep = filled if (~filled).sum() < 3 else np.ones(parts, bool)
-        where = np.arange(parts, dtype=np.uint64) * _SPREAD[0] + np.uint64(number + 1) * _SPREAD[2]
-        found.append(mix(mix(content) + where)[keep])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        tiles.append(mix(rarest + np.uint64(number + 2) * _SPREAD[2]))
+    return np.concatenate(tiles)
 
 
 def _bitmap(grams: np.ndarray) -> np.ndarray:
@@ -118,6 +134,9 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def signatures(documents: DataFrame, rule: Threshold, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, size of its set, class (the set's hash), bitmap and tiles."""
 
+    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    common = commonness(rows.select("text"), rule)
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in blocks(batches, "text"):
@@ -126,13 +145,12 @@ def signatures(documents: DataFrame, rule: Threshold, key: str = "doc_id", text:
                     sizes.append(len(grams))
                     classes.append(int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams)))[0]) - (1 << 63) if len(grams) else 0)
                     maps.append(_bitmap(grams))
-                    tiles.append(_tiles(grams, rule) if len(grams) else grams)
+                    tiles.append(_tiles(grams, rule, common) if len(grams) else grams)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), _lists(maps), _lists(tiles)],
                     ["id", "size", "class", "bitmap", "tiles"],
                 )
 
-    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(signed, "id long, size long, class long, bitmap array<long>, tiles array<long>")
 
 
