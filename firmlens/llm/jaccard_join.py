@@ -9,7 +9,7 @@ bitmap signatures bound the overlap of two sets from above by bit counts; only p
 that pass are intersected exactly, as sorted arrays.
 
 A large tile is never compared pair by pair: every set is first compared with
-the tile's smallest member, and only sets which that leaves in different
+one smallest member of its tiles, and only sets which that leaves in different
 components are compared with each other. The components are those of all links.
 
 Defined results for odd rows: a text without words, an empty text and a null
@@ -155,15 +155,18 @@ def signatures(documents: DataFrame, rule: Threshold, key: str = "doc_id", text:
 
 
 def _sets(documents: DataFrame, rule: Threshold) -> DataFrame:
+    """The sets of texts (class, head, text) as sorted arrays."""
+
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("class"), _lists(list(ngram_sets(batch.column("text"), rule.n)))], ["class", "grams"])
+            grams = _lists(list(ngram_sets(batch.column("text"), rule.n)))
+            yield pa.RecordBatch.from_arrays([batch.column("class"), batch.column("head"), grams], ["class", "head", "grams"])
 
-    return documents.mapInArrow(gathered, "class long, grams array<long>")
+    return documents.select("class", "head", "text").mapInArrow(gathered, "class long, head long, grams array<long>")
 
 
 def _intersected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with the exact size of the intersection of their sorted arrays."""
+    """Pairs (a, b, grams_a, grams_b) with their sizes and the exact size of the intersection of their sorted arrays."""
     for batch in batches:
         sides = []
         for name in ("grams_a", "grams_b"):
@@ -175,7 +178,13 @@ def _intersected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = all_a[at_a[i] : at_a[i + 1]], all_b[at_b[i] : at_b[i + 1]]
             place = np.searchsorted(a, b)
             common[i] = np.count_nonzero(a[np.minimum(place, len(a) - 1)] == b)
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common)], ["a", "b", "common"])
+        columns = [batch.column("a"), batch.column("b"), *(pa.array(x.astype(np.int64)) for x in (np.diff(at_a), np.diff(at_b), common))]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "b", "size_a", "size_b", "common"])
+
+
+def _exact(pairs: DataFrame, rule: Threshold) -> DataFrame:
+    common = pairs.select("a", "b", "grams_a", "grams_b").mapInArrow(_intersected, "a long, b long, size_a long, size_b long, common long")
+    return common.where(rule.linked(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def _may_link(rule: Threshold) -> Column:
@@ -208,21 +217,19 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
     def bounded(pairs: DataFrame) -> DataFrame:
         return pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(rule)).select("a", "b", "size_a", "size_b")
 
-    met = shared.select("class").distinct().join(classes, "class")
+    # Every set is first compared with the head it meets most often; its array travels once, to that head.
+    often = shared.groupBy("class", "head").count().groupBy("class").agg(F.max_by("head", F.struct("count", "head")).alias("b"))
+    likely = bounded(often.where("class != b").select(F.col("class").alias("a"), "b")).select(F.col("a").alias("class"), F.col("b").alias("head"))
+    met = written(often.select("class").join(likely, "class", "left").join(classes, "class"), "met")
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = written(_sets(texts.join(met, "id").select("class", "text"), rule), "sets")
-
-    def exact(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("grams_a")), "a").join(
-            sets.select(F.col("class").alias("b"), F.col("grams").alias("grams_b")), "b"
-        )
-        common = both.select("a", "b", "grams_a", "grams_b").mapInArrow(_intersected, "a long, b long, common long")
-        sizes = classes.select("class", "size")
-        common = common.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-        return common.where(rule.linked(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
-
-    to_heads = shared.where("class != head").select(F.col("class").alias("a"), F.col("head").alias("b")).distinct()
-    links = written(exact(bounded(to_heads)), "head-links")
+    sets = written(_sets(texts.join(met.hint("shuffle_hash"), "id"), rule), "sets")
+
+    def side_set(letter: str) -> DataFrame:
+        return sets.select(F.col("class").alias(letter), F.col("grams").alias(f"grams_{letter}"))
+
+    heads = side_set("b").join(likely.select(F.col("head").alias("b")).distinct(), "b", "left_semi")
+    to_heads = sets.where("head is not null").select(F.col("class").alias("a"), F.col("head").alias("b"), F.col("grams").alias("grams_a"))
+    links = written(_exact(to_heads.join(heads, "b"), rule), "head-links")
     part = connected_components(links)
 
     # What is still apart within a tile is compared across components.
@@ -231,10 +238,10 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
     )
     mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     open_tiles = written(placed.join(mixed.select("tile"), "tile"), "open-tiles")
-    one = open_tiles.where("class != head").join(side("a"), F.col("class") == F.col("a")).select("tile", F.col("root").alias("root_a"), "a", "size_a", "bitmap_a")
-    two = open_tiles.where("class != head").join(side("b"), F.col("class") == F.col("b")).select("tile", F.col("root").alias("root_b"), "b", "size_b", "bitmap_b")
+    one = open_tiles.join(side("a"), F.col("class") == F.col("a")).select("tile", F.col("root").alias("root_a"), "a", "size_a", "bitmap_a")
+    two = open_tiles.join(side("b"), F.col("class") == F.col("b")).select("tile", F.col("root").alias("root_b"), "b", "size_b", "bitmap_b")
     across = one.join(two, "tile").where((F.col("root_a") < F.col("root_b")) & _may_link(rule)).select("a", "b").distinct()
-    more = written(links.union(exact(across)), "links")
+    more = written(links.union(_exact(across.join(side_set("a"), "a").join(side_set("b"), "b"), rule)), "links")
 
     part = connected_components(more).withColumnRenamed("node", "class")
     named = classes.join(part, "class", "left").withColumn("root", F.coalesce("root", "class"))

@@ -80,8 +80,8 @@ class Vocabulary:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple[int, int]], tokens: int, classes: int) -> Vocabulary:
-        codes, counts = (np.array(x, np.int64) for x in (zip(*rows) if rows else ((), ())))
+    def of(cls, codes: np.ndarray, counts: np.ndarray, tokens: int, classes: int) -> Vocabulary:
+        """From the most frequent words and their counts, in descending order."""
         own = min(classes, len(codes))
         sizes = np.append(counts[:own], max(1, tokens - counts[:own].sum())).astype(float)
         order = np.argsort(codes)
@@ -224,8 +224,8 @@ def scored(documents: DataFrame, training: DataFrame, shape: Shape = Shape()) ->
     """
     counts = written(count_tokens(training), "token-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "code").limit(shape.carried).collect()  # at most ``carried`` rows
-    words = Vocabulary.of([(row.code, row.n) for row in top], tokens, shape.classes)
+    top = counts.orderBy(F.desc("n"), "code").limit(shape.carried).toArrow()  # at most ``carried`` rows
+    words = Vocabulary.of(top.column("code").to_numpy(), top.column("n").to_numpy(), tokens, shape.classes)
     model = train(training, words, shape)
     end = int(words.find(np.array([_END]))[0][0])
     other = len(words.sizes) - 1
