@@ -2,7 +2,7 @@
 
 Sets of nearly the same size are compared only within *tiles*. Sizes are cut
 into bands, and each set enters the tiles of its rarest elements in its band: so
-many that two sets above the threshold have at least one of them in common. How
+many that two sets above the threshold have a fiftieth of their size in common. How
 common an element is comes from counts over the whole corpus in a table of fixed
 size, so passages that many documents share seldom open a tile. In a tile, hashed
 bitmap signatures bound the overlap of two sets from above by bit counts; only pairs
@@ -103,6 +103,11 @@ def commonness(documents: DataFrame, rule: Threshold) -> np.ndarray:
     return magnitude
 
 
+def _in_common(size):
+    """Tiles that linked sets of at least this size share; more than one, so that large texts with one passage in common stay apart."""
+    return 1 + size // 50
+
+
 def _tiles(grams: np.ndarray, rule: Threshold, common: np.ndarray) -> np.ndarray:
     """The tiles of a set: its rarest elements in its own band, and in the next where a partner may be larger."""
     size = len(grams)
@@ -110,7 +115,8 @@ def _tiles(grams: np.ndarray, rule: Threshold, common: np.ndarray) -> np.ndarray
     if least == size and size * rule.whole // rule.part == size:
         return np.zeros(0, np.uint64)  # so small that only equal sets link
     rarity = common[(grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)] << np.uint64(57) | grams >> np.uint64(7)
-    rarest = grams[np.argpartition(rarity, size - least)[: size - least + 1]]
+    count = min(size, size - least + _in_common(size))
+    rarest = grams[np.argpartition(rarity, count - 1)[:count]]
     number, top = rule.band(size)
     tiles = [mix(rarest + np.uint64(number + 1) * _SPREAD[2])]
     if size * rule.whole // rule.part > top:
@@ -240,7 +246,9 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
     open_tiles = written(placed.join(mixed.select("tile"), "tile"), "open-tiles")
     one = open_tiles.join(side("a"), F.col("class") == F.col("a")).select("tile", F.col("root").alias("root_a"), "a", "size_a", "bitmap_a")
     two = open_tiles.join(side("b"), F.col("class") == F.col("b")).select("tile", F.col("root").alias("root_b"), "b", "size_b", "bitmap_b")
-    across = one.join(two, "tile").where((F.col("root_a") < F.col("root_b")) & _may_link(rule)).select("a", "b").distinct()
+    across = one.join(two, "tile").where((F.col("root_a") < F.col("root_b")) & _may_link(rule))
+    across = across.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first(F.least("size_a", "size_b")).alias("size"))
+    across = written(across.where(F.col("met") >= 1 + F.floor(F.col("size") / 50)).select("a", "b"), "pairs")
     more = written(links.union(_exact(across.join(side_set("a"), "a").join(side_set("b"), "b"), rule)), "links")
 
     part = connected_components(more).withColumnRenamed("node", "class")
