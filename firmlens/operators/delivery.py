@@ -107,7 +107,7 @@ def schedule_deliverables(projects: DataFrame, plans: DataFrame) -> DataFrame:
     )
     span = F.datediff("PlannedEndDate", "PlannedStartDate")
     rows = docs.join(p, "ProjectID").select("ProjectID", "T", "PlannedStartDate", "PlannedEndDate", "_ph", span.alias("_D"), entries.alias("_e"))
-    durations = F.transform("_e", lambda x: F.greatest(F.lit(1), F.floor(x["d"] / F.col("T") * F.col("_D"))).cast("int"))
+    durations = F.transform("_e", lambda x: F.greatest(F.lit(1), F.floor(F.round(x["d"] * F.col("_D") / F.col("T"), 9))).cast("int"))
     rows = rows.withColumn("_dur", durations)
     cum = F.transform(F.col("_dur"), lambda _, i: F.aggregate(F.slice(F.col("_dur"), 1, i + 1), F.lit(0), lambda a, b: a + b))
     due = F.transform(
@@ -216,7 +216,7 @@ def project_status(projects: DataFrame, weights: DataFrame, deliverable_states:
     kept = F.col("Status").isin("Completed", "Cancelled")
     unstarted = F.col("ActualStartDate").isNull() | (F.col("ActualStartDate") > d)
     hours = F.coalesce(F.col("_hours"), F.lit(0)).cast(_H)
-    progress = F.least(F.lit(99), F.floor(F.coalesce(F.col("_wp"), F.lit(0.0)))).cast("int")
+    progress = F.least(F.lit(99), F.floor(F.round(F.coalesce(F.col("_wp"), F.lit(0.0)), 9))).cast("int")
     cancelled = (hours == 0) & (F.datediff(d, F.col("ActualStartDate")) > cancel_after_days)
     done = F.coalesce(F.col("_all_done"), F.lit(False)) | (progress >= 99)
     status = (
@@ -246,7 +246,7 @@ def project_progress(deliverables: DataFrame, method: str = "hours", projects: D
     deliverables' recorded hours, 0 with nothing planned. ``weighted``: the
     planned-hour mean of deliverable progress, half-up. ``target``: min(100,
     floor(100 x the project's recorded hours / the plan's target hours)),
-    which needs ``projects`` and ``plans``.
+    which needs ``projects`` and ``plans``; 0 without a plan.
     """
     if method == "weighted":
         per = deliverables.groupBy("ProjectID").agg(
@@ -259,7 +259,8 @@ def project_progress(deliverables: DataFrame, method: str = "hours", projects: D
         rows = projects.select("ProjectID", "ActualHours").join(targets, "ProjectID", "left")
         return rows.select(
             "ProjectID",
-            F.least(F.lit(100), F.floor(F.lit(100.0) * F.coalesce(F.col("ActualHours").cast("double"), F.lit(0.0)) / F.col("_t"))).cast("int").alias("Progress"),
+            F.when(F.col("_t") > 0, F.least(F.lit(100), F.floor(F.lit(100.0) * F.coalesce(F.col("ActualHours").cast("double"), F.lit(0.0)) / F.col("_t"))))
+            .otherwise(0).cast("int").alias("Progress"),
         )
     if method != "hours":
         raise ValueError(f"unknown progress method: {method}")

@@ -21,9 +21,18 @@ def _raw(doc: Column | str, path: str) -> Column:
     return F.get_json_object(doc, path)
 
 
+def text_elements(document: str, field: str) -> Column:
+    """The text elements of an array in a JSON document; numbers and other values are left out."""
+    elements = F.try_variant_get(F.try_parse_json(F.col(document)), f"$.{field}", "array<variant>")
+    texts = F.filter(elements, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.transform(texts, lambda x: F.try_variant_get(x, "$", "string"))
+
+
 def parse_plans(plans: DataFrame) -> DataFrame:
     """ProjectID, Valid and the typed document ``doc`` (NULL when invalid), plus the raw text."""
-    valid = F.json_object_keys("CustomData").isNotNull()
+    # In brackets, anything behind the object breaks the text or becomes a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), "CustomData", F.lit("]")))
+    valid = F.json_object_keys("CustomData").isNotNull() & whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
     return plans.select(
         "ProjectID",
         "CustomData",

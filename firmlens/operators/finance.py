@@ -53,7 +53,8 @@ def _rate_bound(title: Column, which: int) -> Column:
 def billing_rate(title: Column, years: Column, project_type: Column) -> Column:
     """lo + (hi - lo) x min(years / 10, 1), x 0.9 for Fixed, to cents half-even."""
     lo, hi = _rate_bound(title, 0), _rate_bound(title, 1)
-    share = F.least(years.cast("decimal(14,4)") / F.lit(Decimal(10)), F.lit(Decimal(1)))
+    # least and greatest skip nulls, so missing experience is kept apart.
+    share = F.when(years.isNotNull(), F.least(years.cast("decimal(14,4)") / F.lit(Decimal(10)), F.lit(Decimal(1))))
     factor = F.when(project_type == "Fixed", F.lit(FIXED_PRICE_DISCOUNT)).when(project_type == "T&M", F.lit(Decimal("1.0")))
     return F.bround((lo + (hi - lo) * share) * factor, 2).cast("decimal(18,2)")
 
@@ -64,7 +65,8 @@ def billing_rate_quotes(team: DataFrame, projects: DataFrame, consultants: DataF
     rows = team.select("ID", "ProjectID", "ConsultantID").join(p, F.col("ProjectID") == F.col("_pid"), "left")
     rows = title_on(rows, title_periods(history), "ConsultantID", "PlannedStartDate")
     rows = rows.join(consultants.select("ConsultantID", "HireYear"), "ConsultantID", "left")
-    years = F.greatest(F.lit(0), F.year("PlannedStartDate") - F.col("HireYear")).cast("int")
+    since = F.year("PlannedStartDate") - F.col("HireYear")
+    years = F.when(since.isNotNull(), F.greatest(F.lit(0), since)).cast("int")
     return rows.select(
         "ID", "ProjectID", "ConsultantID", "TitleID",
         years.alias("Years"),
@@ -79,15 +81,15 @@ def rate_card(quotes: DataFrame) -> DataFrame:
     ).select("ProjectID", "TitleID", F.col("_q.Rate").alias("Rate"), F.col("_q.ConsultantID").alias("FirstConsultantID"))
 
 
-def experience_by_title_and_year(consultants: DataFrame, history: DataFrame, default_years: float = 5.0) -> DataFrame:
-    """Mean years since hire of each title's holders on 1 January of every year a period covers.
+def experience_by_title_and_year(consultants: DataFrame, history: DataFrame, until: int) -> DataFrame:
+    """Mean years since hire of each title's holders on 1 January of every year up to ``until`` that a period covers.
 
     Each title period is expanded to the 1 Januaries inside it (bounded by
     the period), so no person-by-year cross product is formed.
     """
     periods = title_periods(history)
     first_year = F.year("ValidFrom") + F.when((F.month("ValidFrom") == 1) & (F.dayofmonth("ValidFrom") == 1), 0).otherwise(1)
-    last_year = F.year(F.date_sub(F.coalesce("ValidUntil", F.make_date(F.year("ValidFrom") + 60, F.lit(1), F.lit(2))), 1))
+    last_year = F.least(F.year(F.date_sub("ValidUntil", 1)), F.lit(until))
     held = periods.where(first_year <= last_year).select(
         "ConsultantID", "TitleID", F.explode(F.sequence(first_year, last_year)).alias("Year")
     )
@@ -101,7 +103,8 @@ def rate_card_all_titles(projects: DataFrame, consultants: DataFrame, history: D
     at the start of the project's planned start year (5 years for a title nobody holds)."""
     titles = F.array(*[F.lit(t).cast("bigint") for t in sorted(RATE_RANGE)])
     rows = projects.select("ProjectID", "Type", F.year("PlannedStartDate").alias("Year"), F.explode(titles).alias("TitleID"))
-    experience = experience_by_title_and_year(consultants, history)
+    latest = projects.agg(F.max(F.year("PlannedStartDate"))).first()[0] or 0
+    experience = experience_by_title_and_year(consultants, history, latest)
     joined = rows.join(experience, ["Year", "TitleID"], "left")
     years = F.coalesce(F.col("AvgYears"), F.lit(default_years))
     return joined.select("ProjectID", "TitleID", billing_rate(F.col("TitleID"), years, F.col("Type")).alias("Rate"))

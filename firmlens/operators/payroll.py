@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -61,7 +63,7 @@ def payroll_reconciliation(payroll: DataFrame, schedule: DataFrame, tolerance: f
     status = (
         F.when(F.col("PaidAmount").isNull(), F.lit("missing"))
         .when(F.col("ExpectedAmount").isNull(), F.lit("unexpected"))
-        .when(gap <= F.col("ExpectedAmount") * F.lit(tolerance) + F.lit(0.01), F.lit("ok"))
+        .when(gap <= F.col("ExpectedAmount") * F.lit(Decimal(str(tolerance))) + F.lit(Decimal("0.01")), F.lit("ok"))
         .otherwise(F.lit("mismatch"))
     )
     return both.select(

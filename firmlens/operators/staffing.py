@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.columns import lit_date, month_ends_between
 from firmlens.operators.common import number_rows, title_on, title_periods
-from firmlens.operators.documents import parse_plans
+from firmlens.operators.documents import parse_plans, text_elements
 from firmlens.operators.workforce import title_as_of
 
 
@@ -115,7 +115,7 @@ def team_quotas(plans: DataFrame, shares: dict[int, str]) -> DataFrame:
         at = F.array_position(q, top)
         return F.when((total(q) > seats) & (top > 1), F.transform(q, lambda x, i: F.when(i + 1 == at, x - 1).otherwise(x))).otherwise(q)
 
-    quotas = F.aggregate(F.sequence(F.lit(1), F.lit(4 * len(titles))), initial, cut)
+    quotas = F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), total(initial) - seats).cast("int")), initial, cut)
     return docs.select(
         "ProjectID",
         F.col("n").cast("int").alias("TeamSize"),
@@ -226,8 +226,8 @@ def team_overlap_conflicts(team: DataFrame, history: DataFrame, first_month_end:
 def missing_team_rows(plans: DataFrame, team: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Team rows to add for planned members with no assignment on the project yet."""
     planned = parse_plans(plans).where(F.col("Valid")).select(
-        "ProjectID", F.explode("doc.team").alias("ConsultantID")
-    ).where(F.col("ConsultantID").isNotNull()).distinct()
+        "ProjectID", F.explode(text_elements("CustomData", "team")).alias("ConsultantID")
+    ).distinct()
     have = team.select("ProjectID", "ConsultantID")
     return planned.join(have, ["ProjectID", "ConsultantID"], "left_anti").select(
         "ProjectID", "ConsultantID", F.lit("Team Member").alias("Role"),

@@ -74,18 +74,20 @@ def timesheet_ingest(spark: SparkSession, source: str, target: str | None = None
     return clean_table(spark, target)
 
 
+def _outcome(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    """One of the two tables; empty when no entry had that outcome."""
+    fields = [*_clean_schema().fields, T.StructField("Reason", T.StringType()), T.StructField("Outcome", T.StringType())]
+    return spark.read.schema(T.StructType(fields)).parquet(target).where(F.col("Outcome") == outcome).drop("Outcome")
+
+
 def clean_table(spark: SparkSession, target: str) -> DataFrame:
     """The clean entries written by ``timesheet_ingest``."""
-    schema = T.StructType(_clean_schema().fields + [T.StructField("Reason", T.StringType())])
-    return spark.read.schema(schema).option("basePath", f"{target}/Outcome=clean").parquet(f"{target}/Outcome=clean").select(
-        *ENTRY_COLUMNS, "WorkMonth"
-    )
+    return _outcome(spark, target, "clean").select(*ENTRY_COLUMNS, "WorkMonth")
 
 
 def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
     """The rejected entries written by ``timesheet_ingest``, with their Reason."""
-    schema = T.StructType(_clean_schema().fields + [T.StructField("Reason", T.StringType())])
-    return spark.read.schema(schema).option("basePath", f"{target}/Outcome=quarantine").parquet(f"{target}/Outcome=quarantine")
+    return _outcome(spark, target, "quarantine")
 
 
 def timesheet_quarantine(spark: SparkSession, source: str) -> DataFrame:

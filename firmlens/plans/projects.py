@@ -179,7 +179,7 @@ def plan_new_projects(spark: SparkSession, source: str, as_of: str = "2016-12-31
     month = F.trunc(F.lit(d), "month")
     new = t.projects.where((F.col("Status") == "Not Started") & (F.trunc("PlannedStartDate", "month") == month))
     dates = dl.project_plan_dates(new, t.project_plans)
-    availability = st.consultant_availability(t.consultants, t.title_history, t.project_team, as_of)
+    availability = st.consultant_availability(t.consultants, t.title_history, t.project_team, as_of, exclude_leavers=True)
     seats = al.staff_projects(new, t.project_plans, t.project_team, t.title_history, availability, TEAM_SHARE, as_of)
     staffed = seats.groupBy("ProjectID").agg(F.count(F.lit(1)).alias("SeatsPlanned"), F.count("ConsultantID").alias("SeatsFilled"))
     financials = fin.project_financials(new, t.project_team, t.project_plans, t.consultants, t.title_history)

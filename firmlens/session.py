@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,14 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder.
 
-    It is the folder named by ``spark.checkpoint.dir``; where that is unset the
-    session's warehouse folder is used, which is shared storage as well.
+    It is the folder named by ``spark.checkpoint.dir``. A local session without
+    one, whose executors are the driver itself, works in its warehouse folder;
+    on a cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 

@@ -68,6 +68,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def discover_tables(spark: SparkSession, source: str, exclude: tuple[str, ...] = (PLAN_TABLE,)) -> list[str]:
     """Names of the declared tables stored in the source, in declared order.
 

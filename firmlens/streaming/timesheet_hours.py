@@ -1,12 +1,10 @@
 """Booked hours per consultant and month, kept current from the timesheet feed as a stream.
 
-The feed is read with Structured Streaming in arrival order. Copies of an
-entry ID are dropped across micro-batches by a stateful dedupe whose state
-lives for ``dedupe_window`` of arrival time; hours are then aggregated per
-(consultant, month) in state that is never evicted by event time, so an
-entry arriving months after its work date still counts. Each micro-batch
-writes the full current result (complete mode) to the output table, and the
-checkpoint makes a restart resume where it stopped.
+Each micro-batch adds the entries whose ID is new to a stored entry table,
+partitioned by work month, and then recomputes the months it touched. Copies of
+an entry share its date, so only those months are searched for them. No entry is
+too late to count, files may arrive in any order, and a repeated batch changes
+nothing. The checkpoint makes a restart resume where it stopped.
 """
 
 from __future__ import annotations
@@ -19,9 +17,11 @@ from pyspark.sql import functions as F
 from firmlens.functions.columns import month_start
 from firmlens.schemas import TABLE_SCHEMAS
 from firmlens.session import work_path
+from firmlens.sources.tables import is_folder, path_exists, table_path
 
 _H = "decimal(12,1)"
-STATE_VERSION = 1
+_ENTRIES = f"ID bigint, ConsultantID string, Date date, Hours {_H}, Month date"
+STATE_VERSION = 2
 
 
 def monthly_hours(entries: DataFrame) -> DataFrame:
@@ -38,7 +38,6 @@ def start_monthly_hours_stream(
     feed_dir: str,
     output_path: str,
     checkpoint_path: str,
-    dedupe_window: str = "120 days",
     files_per_trigger: int = 1,
     available_now: bool = True,
     file_pattern: str = "*.parquet",
@@ -53,20 +52,33 @@ def start_monthly_hours_stream(
         .option("pathGlobFilter", file_pattern)
         .parquet(feed_dir)
     )
-    unique = feed.withWatermark("RecordedAt", dedupe_window).dropDuplicatesWithinWatermark(["ID"])
-    totals = monthly_hours(unique)
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    entries, months = f"{output_path}/entries", f"{output_path}/months"
+
+    def stored() -> DataFrame:
+        return spark.read.schema(_ENTRIES).parquet(entries)
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        new = batch.where(F.col("ConsultantID").isNotNull() & F.col("Date").isNotNull()).dropDuplicates(["ID"])
+        new = new.select("ID", "ConsultantID", "Date", "Hours", month_start("Date").alias("Month"))
+        touched = [row.Month for row in new.select("Month").distinct().collect()]  # one value per calendar month
+        if not touched:
+            return
+        if path_exists(spark, entries):
+            new = new.join(stored().where(F.col("Month").isin(touched)).select("Month", "ID"), ["Month", "ID"], "left_anti")
+        new.write.mode("append").partitionBy("Month").parquet(entries)
+        totals = monthly_hours(stored().where(F.col("Month").isin(touched)))
+        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Month").parquet(months)
+
+    writer = feed.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def monthly_hours_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current result written by the streaming job."""
-    return spark.read.schema("ConsultantID string, Month date, Hours decimal(12,1), Entries bigint").parquet(output_path)
+    """The current result written by the streaming job; empty before the first entry."""
+    schema, months = "ConsultantID string, Month date, Hours decimal(12,1), Entries bigint", f"{output_path}/months"
+    found = spark.read.schema(schema).parquet(months) if path_exists(spark, months) else spark.createDataFrame([], schema)
+    return found.select("ConsultantID", "Month", "Hours", "Entries")
 
 
 def timesheet_stream_monthly_hours(spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -79,6 +91,9 @@ def timesheet_stream_monthly_hours(spark: SparkSession, source: str, output: str
     key = hashlib.sha1(f"monthly_hours/{STATE_VERSION}:{source}".encode()).hexdigest()[:12]
     output = output or work_path(spark, "timesheet_stream", key, "monthly_hours")
     checkpoint = checkpoint or work_path(spark, "timesheet_stream", key, "checkpoint")
-    query = start_monthly_hours_stream(spark, source, output, checkpoint, file_pattern="timesheets.parquet")
+    table = table_path(source, "timesheets")
+    # The feed is one file of the source folder, or a folder of part files.
+    folder, pattern = (table, "*.parquet") if is_folder(spark, table) else (source, "timesheets.parquet")
+    query = start_monthly_hours_stream(spark, folder, output, checkpoint, file_pattern=pattern)
     query.awaitTermination()
     return monthly_hours_table(spark, output)
