@@ -327,7 +327,7 @@ def worked_expenses(projects: DataFrame, deliverables: DataFrame, timesheets: Da
         F.least(F.coalesce("SubmissionDate", "DueDate"), lit_date(cutoff), F.col("_pe")).alias("_to"),
     ).where(F.col("_from") < F.col("_to"))
     # Distinct (deliverable, day) pairs do not depend on repeated copies, so no dedupe by ID is needed.
-    days = timesheets.select("DeliverableID", "Date").distinct()
+    days = timesheets.where(F.col("Date") <= lit_date(cutoff)).select("DeliverableID", "Date").distinct()
     first_day = (
         windows.join(days.withColumnRenamed("DeliverableID", "_dd"), (F.col("DeliverableID") == F.col("_dd")) & F.col("Date").between(F.col("_from"), F.col("_to")))
         .groupBy("DeliverableID", "ProjectID", "PlannedHours", "_ph", "_labour")

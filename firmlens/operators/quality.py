@@ -18,9 +18,9 @@ from firmlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Null and repeated primary keys and dangling references, one row per violation.
 
-    Each table is scanned once: one aggregate over grouping sets counts rows
-    per primary-key value and per value of each of its reference columns
-    (partial aggregation before the shuffle). The rows that matter (null or
+    The primary key and each reference column are counted by value on their
+    own, so every stored column is read once, alone, and reduced before its
+    shuffle. The rows that matter (null or
     repeated keys, distinct reference values) of all tables are gathered in
     one frame of (table, column, value as text, rows) and checkpointed once.
     Orphans are a left-anti join of reference values against the parent's
@@ -37,20 +37,13 @@ def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         pk = PRIMARY_KEYS[name]
         columns = [pk] + [c for c in outgoing.get(name, []) if c != pk]
-        counts = df.groupingSets([[c] for c in columns], *columns).agg(
-            F.count(F.lit(1)).alias("Rows"), *[F.grouping(c).alias(f"_g_{c}") for c in columns]
-        )
         for column in columns:
-            by_column = F.col(f"_g_{column}") == 0
-            for other in columns:
-                if other != column:
-                    by_column = by_column & (F.col(f"_g_{other}") == 1)
-            keep = by_column
+            counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("Rows"))
             if column == pk and pk not in outgoing.get(name, []):
                 # Key values matter only when null or repeated, unless the key is also a reference.
-                keep = keep & (F.col(pk).isNull() | (F.col("Rows") > 1))
+                counts = counts.where(F.col(pk).isNull() | (F.col("Rows") > 1))
             parts.append(
-                counts.where(keep).select(
+                counts.select(
                     F.lit(name).alias("TableName"), F.lit(column).alias("ColumnName"),
                     F.col(column).cast("string").alias("Value"), "Rows",
                 )

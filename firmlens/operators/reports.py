@@ -55,7 +55,8 @@ def utilisation_by_unit_month(payroll: DataFrame, timesheets: DataFrame, consult
         .select("ConsultantID", month_start("EffectiveDate").alias("Month"))
         .distinct()
     )
-    booked = booked_hours_monthly(timesheets).select("ConsultantID", "Month", F.col("Hours").alias("_b"))
+    in_range = timesheets.where((F.col("Date") >= lo) & (F.col("Date") < hi))
+    booked = booked_hours_monthly(in_range).select("ConsultantID", "Month", F.col("Hours").alias("_b"))
     units = consultants.select("ConsultantID", "BusinessUnitID")
     rows = paid.join(booked, ["ConsultantID", "Month"], "left").join(units, "ConsultantID", "left")
     out = rows.groupBy("BusinessUnitID", "Month").agg(

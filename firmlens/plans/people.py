@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmlens.operators import workforce as wf
 from firmlens.rules import (
@@ -95,11 +94,6 @@ def select_promotions(spark: SparkSession, source: str, year: int = 2016, growth
     return wf.select_promotions(promotion_scores(spark, source, year), headcount_gap(spark, source, growth, year))
 
 
-def roster_size(spark: SparkSession, source: str, year: int = 2016) -> DataFrame:
-    """Number of active consultants in a year (one row)."""
-    return active_roster(spark, source, year).agg(F.count(F.lit(1)).alias("Headcount"))
-
-
 def active_units(spark: SparkSession, source: str, year: int = 2015) -> DataFrame:
     """Business units that had someone hired by a year."""
     t = Tables(spark, source)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-# Text is written exactly as held: no trimming of padded names.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Text comes back exactly as held: padding, quotes, line breaks and empty text are kept, and null has a mark of its own.
+CSV_OPTIONS = {
+    "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "quoteAll": "true", "escape": '"', "multiLine": "true", "lineSep": "\n", "nullValue": "\\N", "emptyValue": "",
+}
 
 
 def read_report(spark, path: str, schema):

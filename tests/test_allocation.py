@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from firmlens.operators import staffing, workforce
+from firmlens.operators import allocation, staffing, workforce
 from firmlens.plans import staffing as jobs
 from firmlens.sources.tables import Tables
 
@@ -23,11 +23,14 @@ def test_staff_projects_invariants(spark, root, dataset):
     for s in filled:
         person = availability[s.ConsultantID]
         assert person.TitleID == s.TitleID and person.ActiveCount < person.TitleID
-    managers = {r.ProjectID: r.ConsultantID for r in t.project_team.where(F.col("Role") == "Project Manager").groupBy("ProjectID").agg(F.min_by("ConsultantID", "ID").alias("ConsultantID")).collect()}
+    recorded = {r.ProjectID: r.ConsultantID for r in t.project_team.where(F.col("Role") == "Project Manager").groupBy("ProjectID").agg(F.min_by("ConsultantID", "ID").alias("ConsultantID")).collect()}
+    members = {(r.ProjectID, r.ConsultantID) for r in t.project_team.where(F.col("EndDate").isNull() | (F.col("EndDate") >= F.lit("2016-12-31"))).collect()}
     titles = {r.ConsultantID: r.TitleID for r in workforce.title_as_of(t.title_history, "2016-12-31").collect()}
     for s in seats:
-        assert s.TitleID <= titles[managers[s.ProjectID]]
-        assert s.ConsultantID != managers[s.ProjectID]
+        assert s.ManagerID == recorded.get(s.ProjectID) or s.ProjectID not in recorded
+        assert s.TitleID <= titles[s.ManagerID]
+        assert s.ConsultantID != s.ManagerID
+        assert (s.ProjectID, s.ConsultantID) not in members
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -42,3 +45,21 @@ def test_backfill_invariants(spark, root, dataset):
     assert not any((a.ProjectID, a.ConsultantID) in on_team for a in added)
     per_person = Counter(a.ConsultantID for a in added)
     assert all(n == 1 for n in per_person.values())
+
+
+def test_no_seat_stays_open_while_someone_suitable_is_free(spark):
+    # Invented people of one title, least loaded first: a, b, c, d. Both a and b are on project 1, and c is on project 2.
+    people = spark.createDataFrame([(x, 3, i, None) for i, x in enumerate("abcd")], "ConsultantID string, TitleID bigint, ActiveCount bigint, LastProjectDate date")
+    members = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "a"), (3, "b"), (3, "c"), (3, "d")], "ProjectID bigint, ConsultantID string")
+    seats = spark.createDataFrame([(1, 3, 1, 1), (1, 3, 2, 1), (2, 3, 1, 3), (2, 3, 2, 3), (2, 3, 3, 3), (3, 3, 1, 1)], "ProjectID bigint, TitleID bigint, Seat int, Open int")
+    filled = {(r.ProjectID, r.ConsultantID) for r in allocation.fill_seats(seats, people, members).collect()}
+    assert filled == {(1, "c"), (2, "a"), (2, "b"), (2, "d")}
+    assert allocation.fill_seats(seats.limit(0), people, members).count() == 0
+
+
+def test_projects_without_a_manager_get_one(spark):
+    # Invented senior people: x has two free slots, y one.
+    people = spark.createDataFrame([("x", 4, 2, None), ("y", 4, 3, None), ("z", 2, 0, None)], "ConsultantID string, TitleID bigint, ActiveCount bigint, LastProjectDate date")
+    waiting = spark.createDataFrame([(1,), (2,), (3,), (4,)], "ProjectID bigint")
+    found = {r.ProjectID: r.ManagerID for r in allocation._new_managers(waiting, people).collect()}
+    assert found == {1: "x", 2: "x", 3: "y"}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlens.plans import documents, ingest, money, projects, warehouse
 from firmlens.schemas import WAREHOUSE_TABLES
+from firmlens.sources.sinks import read_report, write_report
 from firmlens.sources.tables import Tables, read_table
 from firmlens.streaming import timesheet_hours
 from tests.sqlcheck import assert_same, duck, sql_rows
@@ -128,7 +129,11 @@ def test_status_refresh_is_idempotent_and_keeps_rows(spark, odd, tmp_path):
 
 def test_expense_posting_posts_nothing_on_rerun(spark, odd, tmp_path):
     ledger = str(tmp_path / "ledger")
-    expected = documents.expense_ledger_posting(spark, odd).count()
+    first = sorted(map(str, documents.expense_ledger_posting(spark, odd, ledger=str(tmp_path / "own")).collect()))
+    again = sorted(map(str, documents.expense_ledger_posting(spark, odd, ledger=str(tmp_path / "own")).collect()))
+    assert first == again
+    assert spark.read.parquet(str(tmp_path / "own")).count() == Tables(spark, odd).project_expenses.count() + len(first)
+    expected = len(first)
     posted = documents.post_expenses(spark, odd, ledger)
     assert posted.count() == expected
     assert documents.post_expenses(spark, odd, ledger).count() == 0
@@ -174,3 +179,11 @@ def test_close_out_writes_the_closed_team(spark, odd, tmp_path):
     ends = {r.ProjectID: r.ActualEndDate for r in Tables(spark, odd).projects.where(F.col("Status") == "Completed").collect()}
     assert still_open == sum(1 for r in team.where(F.col("EndDate").isNull()).collect() if r.ProjectID in completed and ends[r.ProjectID] is None)
     assert deliverables >= 0
+
+
+def test_report_text_comes_back_unchanged(spark, tmp_path):
+    # Names made up to hold everything a flat file may trip over.
+    names = ["two\nlines", "a\r\nb", "c\rd", 'say "hi"', "back\\slash", "", None, " padded ", "comma, name", '"', "\\"]
+    report = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "n int, name string")
+    write_report(report, str(tmp_path / "report"))
+    assert [r.name for r in read_report(spark, str(tmp_path / "report"), report.schema).orderBy("n").collect()] == names
