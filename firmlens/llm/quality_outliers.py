@@ -50,6 +50,8 @@ _RATES = {
     "repeats": (lambda: F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.15),
 }
 _P = len(_RATES)
+#: Parts into which a group's vectors are dealt.
+_SALTS = 64
 
 
 def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -125,6 +127,11 @@ def _distance() -> Column:
     return sum((t * t for t in turned[1:]), turned[0] * turned[0])
 
 
+def _spread(groups: DataFrame) -> DataFrame:
+    """One row per group and salt: joined on both, a group's vectors stay dealt over many tasks."""
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+
+
 def _estimates(vectors: DataFrame, cut: Cut) -> DataFrame:
     """Per group: centre, inverse scatter root and determinant of the closest ``core`` of its vectors."""
     floors = [floor for _, floor in _RATES.values()]
@@ -134,10 +141,10 @@ def _estimates(vectors: DataFrame, cut: Cut) -> DataFrame:
         F.struct(F.lit(0).alias("start"), sum(scaled[1:], scaled[0]).alias("d")),
         F.struct(F.lit(1).alias("start"), F.greatest(*scaled).alias("d")),
     )
-    placed = vectors.join(middle, "group").select("group", *[f"x_{i}" for i in range(_P)], F.explode(starts).alias("s")).select("*", "s.*").drop("s")
+    placed = vectors.join(_spread(middle), ["group", "salt"]).select("group", "salt", *[f"x_{i}" for i in range(_P)], F.explode(starts).alias("s")).select("*", "s.*").drop("s")
     for _ in range(cut.steps):
         limit = placed.groupBy("group", "start").agg(F.percentile_approx("d", cut.core).alias("limit"))
-        core = placed.join(limit, ["group", "start"]).where("d <= limit")
+        core = placed.join(_spread(limit), ["group", "start", "salt"]).where("d <= limit")
         pairs = [(i, j) for i in range(_P) for j in range(i + 1)]
         sums = core.groupBy("group", "start").agg(
             *[F.avg(f"x_{i}").alias(f"m_{i}") for i in range(_P)],
@@ -147,8 +154,8 @@ def _estimates(vectors: DataFrame, cut: Cut) -> DataFrame:
         scatter = [[F.col(f"c_{i}_{j}") * 1.9 + (floors[i] ** 2 if i == j else 0.0) for j in range(i + 1)] for i in range(_P)]
         found = written(_inverse_root(scatter, sums, ["group", "start"]), "scatter")
         starts = F.explode(F.array(F.lit(0), F.lit(1))).alias("start")
-        placed = vectors.select("group", *[f"x_{i}" for i in range(_P)], starts).join(found, ["group", "start"]).withColumn("d", _distance())
-        placed = placed.select("group", "start", "d", *[f"x_{i}" for i in range(_P)])
+        placed = vectors.select("group", "salt", *[f"x_{i}" for i in range(_P)], starts).join(_spread(found), ["group", "start", "salt"]).withColumn("d", _distance())
+        placed = placed.select("group", "salt", "start", "d", *[f"x_{i}" for i in range(_P)])
     best = found.groupBy("group").agg(F.min_by(F.struct(*[c for c in found.columns if c != "group"]), F.struct("log_det", "start")).alias("b"))
     return best.select("group", "b.*").drop("start", "log_det")
 
@@ -166,9 +173,10 @@ def judged(documents: DataFrame, cut: Cut = Cut(), key: str = "doc_id", text: st
     vectors = good.select("id", F.struct("lang", "source").alias("full"), *[rate().alias(f"x_{i}") for i, (rate, _) in enumerate(_RATES.values())])
     vectors = vectors.join(sizes, F.to_json(vectors.full) == F.to_json(sizes.full)).drop(sizes.full)
     group = F.to_json(F.struct(F.col("full.lang").alias("lang"), F.when(F.col("own"), F.col("full.source")).alias("source"), F.col("own").alias("own")))
-    vectors = written(vectors.select("id", group.alias("group"), *[f"x_{i}" for i in range(_P)]), "vectors")
+    salt = F.pmod(F.xxhash64("id", "x_0"), F.lit(_SALTS)).cast("int").alias("salt")
+    vectors = written(vectors.select("id", group.alias("group"), salt, *[f"x_{i}" for i in range(_P)]), "vectors")
 
-    far = vectors.join(_estimates(vectors, cut), "group").select(F.col("id"), _distance().alias("distance"))
+    far = vectors.join(_spread(_estimates(vectors, cut)), ["group", "salt"]).select(F.col("id"), _distance().alias("distance"))
     return stats.join(far, "id", "left").withColumn("kept", F.coalesce(~F.col("base_failed") & (F.col("distance") <= cut.distance), F.lit(False)))
 
 
