@@ -1,18 +1,21 @@
 """Text probabilities under a log-bilinear language model.
 
-The model predicts each token from the two before it: their vectors, weighted by
-position, are added, and the dot product with a token's own vector plus its bias is
-that token's score. It is trained by noise-contrastive estimation over all training
-texts: every task refines the current weights on its own rows, and the weights are
-averaged over tasks, in a few rounds over separate slices of the corpus. For
-scoring, batched matrix products sum the scores of all classes for each pair of
-preceding tokens, so the probabilities are normalised.
-
-The most frequent ``Shape.classes`` words are classes of their own. The others share
-one class and are told apart within it by their smoothed counts, so that every
-word, seen or not, has a probability. Counts cover the whole training corpus;
-those of the ``Shape.carried`` most frequent words go to every task, the rest are
-joined by word.
+The model predicts each token from the two before it. Every training word has a
+vector as context and one as predicted word. The vectors of the two preceding tokens,
+weighted by position, are added; their dot product with a candidate's vector plus its
+bias is the candidate's score.
+
+Words are predicted in two steps, first their class and then the word within it.
+Classes hold words of similar frequency, and their number grows with the root of the
+vocabulary, so both sums over candidates stay short and the probabilities are
+normalised over all words. One more entry stands for all unseen words. Biases start
+from smoothed counts: what is learned is how the context changes them.
+
+Both steps are trained by noise-contrastive estimation over all training texts: slices
+of the corpus refine the current weights on their own, and each word's weights are
+averaged over the slices by how often it occurs there, in a few rounds over separate
+parts of the corpus. Counts and weights of all words go to every task, about 60 bytes
+for each distinct word.
 
 Defined results for odd rows: a null or empty text is its end token alone;
 repeated rows are learned from as often as they occur; without training rows all
@@ -23,10 +26,11 @@ Words are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +38,21 @@ from firmlens.llm.tables import corpus_table, written
 from firmlens.llm.text_arrays import LOWER, blocks, span_hashes, texts_of, words_of
 
 _END = np.int64(0x454E44)
-_CHUNK = 64
+#: Tokens that are learned from together before weights are averaged.
+_SLICE = 4_000_000
 
 
 @dataclass(frozen=True)
 class Shape:
     """Sizes of the model and of its training steps."""
 
-    classes: int = 1500
-    carried: int = 200_000
+    #: Word classes for each unit of the vocabulary's root.
+    classes: float = 0.7
     width: int = 8
     batch: int = 1024
+    #: Noise classes shared by a step, and noise words for each token.
     noise: int = 48
+    inner: int = 2
     rate: float = 0.1
     #: Shares of the training documents in each round.
     rounds: tuple[float, ...] = (0.1, 0.3, 0.6)
@@ -72,34 +79,47 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Codes of the carried words in ascending order, their counts and classes; the last class holds all other words."""
+    """Training words numbered by falling count, the last number for unseen words; classes are stretches of numbers."""
 
     codes: np.ndarray
+    numbers: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    sizes: np.ndarray
+    firsts: np.ndarray
 
     @classmethod
-    def of(cls, codes: np.ndarray, counts: np.ndarray, tokens: int, classes: int) -> Vocabulary:
-        """From the most frequent words and their counts, in descending order."""
-        own = min(classes, len(codes))
-        sizes = np.append(counts[:own], max(1, tokens - counts[:own].sum())).astype(float)
-        order = np.argsort(codes)
-        return cls(codes[order], counts[order], np.minimum(np.arange(len(codes)), own)[order], sizes)
-
-    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class and count of each token, and whether it is carried."""
-        if not len(self.codes):
-            return np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        there = self.codes[at] == codes
-        return np.where(there, self.classes[at], len(self.sizes) - 1), np.where(there, self.counts[at], 0), there
-
-
-def _before(classes: np.ndarray, limits: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two tokens back; end tokens stand before a text."""
-    one, two = np.full(len(classes), end), np.full(len(classes), end)
-    one[1:], two[2:] = classes[:-1], classes[:-2]
+    def of(cls, codes: np.ndarray, counts: np.ndarray, classes: float) -> Vocabulary:
+        order = np.lexsort((codes, -counts))
+        codes, counts = codes[order], np.append(counts[order], 0)
+        # Equal sums of roots make the expected size of a token's class smallest.
+        sums = np.cumsum(np.sqrt(counts + 0.5))
+        kind = np.ceil(sums / sums[-1] * np.ceil(classes * np.sqrt(len(counts))))
+        firsts = np.append(np.flatnonzero(np.diff(kind, prepend=0)), len(counts))
+        by_code = np.argsort(codes)
+        return cls(codes[by_code], by_code.astype(np.int32), counts, firsts)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each token's word."""
+        unseen = len(self.codes)
+        if not unseen:
+            return np.zeros(len(codes), np.int64)
+        some, back = np.unique(codes, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.codes, some), unseen - 1)
+        return np.where(self.codes[at] == some, self.numbers[at], unseen)[back]
+
+    def class_of(self, numbers: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.firsts, numbers, "right") - 1
+
+    def chances(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log shares by smoothed counts: of each class, and of each word in its class."""
+        mass = self.counts + 0.5
+        classes = np.add.reduceat(mass, self.firsts[:-1])
+        return np.log(classes / classes.sum()).astype(np.float32), np.log(mass / np.repeat(classes, np.diff(self.firsts))).astype(np.float32)
+
+
+def _before(tokens: np.ndarray, limits: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens one and two places back; end tokens stand before a text."""
+    one, two = np.full(len(tokens), end), np.full(len(tokens), end)
+    one[1:], two[2:] = tokens[:-1], tokens[:-2]
     starts = limits[:-1]
     one[starts] = two[starts] = end
     second = starts[np.diff(limits) > 1] + 1
@@ -109,111 +129,201 @@ def _before(classes: np.ndarray, limits: np.ndarray, end: int) -> tuple[np.ndarr
 
 def _descend(weights: np.ndarray, memory: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
     """Step the given rows against their summed slopes, more carefully the more a row has moved before."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
+    # Row and place in one number: sorting these is faster than an argsort.
+    low = len(rows).bit_length()
+    keyed = np.sort(rows << low | np.arange(len(rows)))
+    rows = keyed >> low
     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    rows, slopes = rows[first], np.add.reduceat(slopes[order], first)
-    memory[rows] += np.square(slopes).mean(axis=1)
-    weights[rows] -= np.float32(rate) * slopes / np.sqrt(memory[rows] + 1e-6)[:, None]
+    rows, slopes = rows[first], np.add.reduceat(slopes.take(keyed & ((1 << low) - 1), axis=0), first)
+    moved = memory.take(rows) + np.einsum("ij,ij->i", slopes, slopes) / np.float32(slopes.shape[1])
+    memory[rows] = moved
+    slopes *= (np.float32(rate) / np.sqrt(moved))[:, None]
+    weights[rows] = weights.take(rows, axis=0) - slopes
 
 
-@dataclass
-class LogBilinear:
-    """Vectors of tokens as predicted (``out``) and as context (``context``), biases, and weights by position."""
-
-    out: np.ndarray
-    context: np.ndarray
-    bias: np.ndarray
-    place: np.ndarray
-    _sums: dict = field(default_factory=dict, repr=False)
-    _memory: list = field(default_factory=list, repr=False)
-
-    @classmethod
-    def fresh(cls, sizes: np.ndarray, width: int) -> LogBilinear:
-        rng = np.random.default_rng(3)
-        out, context = (rng.normal(0, 0.1, (len(sizes), width)).astype(np.float32) for _ in range(2))
-        return cls(out, context, np.log(sizes / sizes.sum()).astype(np.float32), np.ones((2, width), np.float32))
+def _chance(x: np.ndarray) -> np.ndarray:
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([a.ravel() for a in (self.out, self.context, self.bias, self.place)])
 
-    @classmethod
-    def unflat(cls, values: np.ndarray, classes: int, width: int) -> LogBilinear:
-        out, context, bias, place = np.split(values.astype(np.float32), np.cumsum([classes * width, classes * width, classes]))
-        return cls(out.reshape(-1, width), context.reshape(-1, width), bias, place.reshape(2, width))
-
-    def learn(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, noise: np.ndarray, noise_log: np.ndarray, rate: float) -> None:
-        """A step of noise-contrastive estimation; all tokens of the step share the noise words."""
-        near, far = self.context[one], self.context[two]
-        given = near * self.place[0] + far * self.place[1]
-        real = np.einsum("ij,ij->i", given, self.out[target]) + self.bias[target] - noise_log[target]
-        false = given @ self.out[noise].T + (self.bias[noise] - noise_log[noise])
-        real = (0.5 * np.tanh(0.5 * real) - 0.5)[:, None]
-        false = 0.5 * np.tanh(0.5 * false) + 0.5
-        for_given = real * self.out[target] + false @ self.out[noise]
-        if not self._memory:
-            self._memory = [np.zeros(len(w), np.float32) for w in (self.out, self.context, self.bias, self.place)]
-        out, context, bias, place = self._memory
-        drawn = np.concatenate([target, noise])
-        _descend(self.out, out, drawn, np.concatenate([real * given, false.T @ given]), rate)
-        _descend(self.bias[:, None], bias, drawn, np.concatenate([real, false.sum(axis=0)[:, None]]), rate)
-        _descend(self.context, context, np.concatenate([one, two]), np.concatenate([for_given * self.place[0], for_given * self.place[1]]), rate)
-        _descend(self.place, place, np.arange(2), np.stack([(for_given * near).sum(axis=0), (for_given * far).sum(axis=0)]), rate * 0.1)
+def _fresh(words: Vocabulary, width: int) -> np.ndarray:
+    """First weights, a row for each word, then for each class, then for each of the two positions.
 
-    def log_chances(self, one: np.ndarray, two: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log probabilities; the sum over all classes is computed once for each pair of preceding ones."""
-        n = len(self.bias)
-        if not self._sums:
-            self._sums["log"] = np.full(n * n, np.nan, np.float32)
-        sums, pair = self._sums["log"], one * n + two
-        new = np.unique(pair[np.isnan(sums[pair])])
-        for first in range(0, len(new), 1024):
-            some = new[first : first + 1024]
-            given = self.context[some // n] * self.place[0] + self.context[some % n] * self.place[1]
-            sums[some] = np.log(np.exp(given @ self.out.T + self.bias).sum(axis=1))
-        given = self.context[one] * self.place[0] + self.context[two] * self.place[1]
-        return np.einsum("ij,ij->i", given, self.out[target]) + self.bias[target] - sums[pair]
-
-
-def train(documents: DataFrame, words: Vocabulary, shape: Shape) -> LogBilinear:
-    """Weights learned from all of ``documents`` (id, text), averaged over tasks after each round."""
-    model = LogBilinear.fresh(words.sizes, shape.width)
-    chance = words.sizes / words.sizes.sum()
-    noise_log = np.log(np.maximum(chance, 1e-12) * shape.noise).astype(np.float32)
-    end = int(words.find(np.array([_END]))[0][0])
+    A row holds a context vector, a vector as predicted, and what is added to the bias from counts.
+    """
+    n, classes = len(words.counts), len(words.firsts) - 1
+    weights = np.zeros((n + classes + 2, 2 * width + 1), np.float16)
+    weights[n : n + classes, width:-1] = np.random.default_rng(3).normal(0, 0.3, (classes, width))
+    weights[-2:, :width] = 1
+    return weights
+
+
+def _refined(words: Vocabulary, weights: np.ndarray, numbers: np.ndarray, limits: np.ndarray, end: int, shape: Shape, rate: float) -> tuple[np.ndarray, ...]:
+    """Learn from a slice of texts: the rows of ``weights`` that it has tokens for, their weight in averages, and their new values."""
+    width, n = shape.width, len(words.counts)
+    used, target = np.unique(numbers, return_inverse=True)
+    one, two = _before(target, limits, int(np.searchsorted(used, end)))
+    context, out = weights[used, :width].astype(np.float32), weights[used, width:].astype(np.float32)
+    top, place = weights[n:-2, width:].astype(np.float32), weights[-2:, :width].astype(np.float32)
+    memory = [np.ones(len(w), np.float32) for w in (context, out, top, place)]
+    kind = words.class_of(used)
+    kinds = kind[target]
+    # Noise is drawn from the slice's own tokens, so the biases from counts cancel out against it.
+    pool = np.sort(target)
+    sizes = np.bincount(kinds, minlength=len(top))
+    starts = np.cumsum(sizes) - sizes
+    several = (np.bincount(kind, minlength=len(top)) > 1)[kinds]
+    rng = np.random.default_rng(len(target))
+    order = rng.permutation(len(target))
+    for first in range(0, len(order), shape.batch):
+        some = order[first : first + shape.batch]
+        near, far = context.take(one[some], axis=0), context.take(two[some], axis=0)
+        given = np.ones((len(some), width + 1), np.float32)
+        given[:, :-1] = near * place[0] + far * place[1]
+        # The class, against noise that all tokens of the step share.
+        aim, noise = kinds[some], kinds[rng.integers(0, len(kinds), shape.noise)]
+        right, others = top.take(aim, axis=0), top[noise]
+        real = (_chance(np.einsum("ij,ij->i", given, right) - np.float32(np.log(shape.noise))) - 1)[:, None]
+        false = _chance(given @ others.T - np.float32(np.log(shape.noise)))
+        slope = real * right + false @ others
+        _descend(top, memory[2], np.concatenate([aim, noise]), np.concatenate([real * given, false.T @ given]), rate)
+        # The word, against words of its class.
+        inner = np.flatnonzero(several[some])
+        if len(inner):
+            aim, held = target[some[inner]], given[inner]
+            group = kinds[some[inner]]
+            drawn = pool[starts[group][:, None] + (rng.random((len(inner), shape.inner)) * sizes[group][:, None]).astype(np.int64)]
+            right, others = out.take(aim, axis=0), out.take(drawn, axis=0)
+            real = (_chance(np.einsum("ij,ij->i", held, right) - np.float32(np.log(shape.inner))) - 1)[:, None]
+            false = _chance(np.einsum("ij,ikj->ik", held, others) - np.float32(np.log(shape.inner)))
+            slope[inner] += real * right + np.einsum("ik,ikj->ij", false, others)
+            slopes = np.concatenate([real * held, (false[:, :, None] * held[:, None]).reshape(-1, width + 1)])
+            _descend(out, memory[1], np.concatenate([aim, drawn.ravel()]), slopes, rate)
+        slope = slope[:, :-1]
+        _descend(context, memory[0], np.concatenate([one[some], two[some]]), np.concatenate([slope * place[0], slope * place[1]]), rate)
+        _descend(place, memory[3], np.arange(2), np.stack([(slope * near).sum(axis=0), (slope * far).sum(axis=0)]), rate * 0.1)
+    rows = np.concatenate([used, np.arange(n, len(weights))])
+    values = np.zeros((len(rows), 2 * width + 1), np.float32)
+    values[: len(used), :width], values[-2:, :width] = context, place
+    values[:-2, width:] = np.concatenate([out, top])
+    return rows, np.concatenate([np.bincount(target), np.full(len(top) + 2, len(target))]), values
+
+
+def _slices(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers and text limits of some million tokens at a time."""
+    numbers, sizes, held = [], [], 0
+    for batch in blocks(batches, "text"):
+        codes, limits = token_codes(batch.column("text"))
+        numbers.append(words.find(codes))
+        sizes.append(np.diff(limits))
+        held += len(codes)
+        if held >= _SLICE:
+            yield np.concatenate(numbers), np.append(0, np.cumsum(np.concatenate(sizes)))
+            numbers, sizes, held = [], [], 0
+    if held:
+        yield np.concatenate(numbers), np.append(0, np.cumsum(np.concatenate(sizes)))
+
+
+def _column(weights: np.ndarray) -> pa.Array:
+    """Each row of ``weights`` as bytes of 16-bit floats, which shuffle in a third of the space of columns."""
+    size = 2 * weights.shape[1]
+    limits = np.arange(len(weights) + 1, dtype=np.int32) * size
+    return pa.Array.from_buffers(pa.binary(), len(weights), [None, pa.py_buffer(limits), pa.py_buffer(weights.astype(np.float16).tobytes())])
+
+
+def _averaged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The mean of each row's weights, from rows in order."""
+
+    def packed(end: int | None) -> pa.RecordBatch:
+        means = (sums[:end] / n[:end, None]).astype(np.float16)
+        return pa.RecordBatch.from_arrays([pa.array([rows[:end].tobytes()]), pa.array([means.tobytes()])], ["rows", "weights"])
+
+    rows, n, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, size))
+    for batch in batches:
+        if batch.num_rows:
+            times = batch.column("n").to_numpy().astype(float)
+            values = texts_of(batch.column("weights")).data.view(np.float16).reshape(-1, size)
+            rows, n = np.append(rows, batch.column("row").to_numpy()), np.append(n, times)
+            sums = np.concatenate([sums, values * times[:, None]])
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            rows, n, sums = rows[first], np.add.reduceat(n, first), np.add.reduceat(sums, first)
+            yield packed(-1)
+            rows, n, sums = rows[-1:], n[-1:], sums[-1:]
+    if len(rows):
+        yield packed(None)
+
+
+def train(documents: DataFrame, vocabulary: Broadcast[Vocabulary], shape: Shape) -> np.ndarray:
+    """Weights (see ``_fresh``) learned from all of ``documents`` (id, text)."""
+    context, words = documents.sparkSession.sparkContext, vocabulary.value
+    weights = _fresh(words, shape.width)
+    size = weights.shape[1]
+    end = int(words.find(np.array([_END]))[0])
     done = 0.0
     for number, part in enumerate(shape.rounds):
-        values, rate = model.flat(), shape.rate * 0.5**number
+        current, rate = context.broadcast(weights if number else None), shape.rate * 0.5**number
 
         def refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, rng, tokens = LogBilinear.unflat(values, len(words.sizes), shape.width), np.random.default_rng(number), 0
-            for batch in blocks(batches, "text"):
-                codes, limits = token_codes(batch.column("text"))
-                target = words.find(codes)[0]
-                one, two = _before(target, limits, end)
-                order = rng.permutation(len(target))
-                drawn = rng.choice(len(chance), (len(target) // shape.batch + 1, shape.noise), p=chance)
-                for i, noise in enumerate(drawn):
-                    some = order[i * shape.batch : (i + 1) * shape.batch]
-                    if len(some):
-                        own.learn(one[some], two[some], target[some], noise, noise_log, rate)
-                tokens += len(target)
-            if tokens:
-                flat = own.flat().astype(float)
-                flat = np.concatenate([flat, np.zeros(-len(flat) % _CHUNK)]).reshape(-1, _CHUNK) * tokens
-                limits = np.arange(len(flat) + 1, dtype=np.int32) * _CHUNK
-                columns = [pa.array(np.arange(len(flat))), pa.ListArray.from_arrays(pa.array(limits), pa.array(flat.ravel())), pa.array(np.full(len(flat), tokens))]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "weights", "tokens"])
+            words = vocabulary.value
+            weights = _fresh(words, shape.width) if current.value is None else current.value
+            for numbers, limits in _slices(batches, words):
+                rows, n, values = _refined(words, weights, numbers, limits, end, shape, rate)
+                for i in range(0, len(rows), 50_000):
+                    some = slice(i, i + 50_000)
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[some]), pa.array(n[some]), _column(values[some])], ["row", "n", "weights"])
 
         drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
         some = documents.where((drawn >= done) & (drawn < done + part)).select("text")
-        parts = some.mapInArrow(refined, "chunk long, weights array<double>, tokens long")
-        # As many rows as the model has chunks of weights.
-        rows = parts.groupBy("chunk").agg(F.array(*[F.sum(F.col("weights")[i]) / F.sum("tokens") for i in range(_CHUNK)])).orderBy("chunk").collect()
-        if rows:
-            model = LogBilinear.unflat(np.concatenate([row[1] for row in rows])[: len(values)], len(words.sizes), shape.width)
+        parts = some.mapInArrow(refined, "row long, n long, weights binary").repartition("row").sortWithinPartitions("row")
+        # The model itself: one row of weights for each word that the round has seen.
+        found = parts.mapInArrow(lambda batches: _averaged(batches, size), "rows binary, weights binary").toArrow()
+        for rows, values in zip(found.column("rows"), found.column("weights")):
+            weights[np.frombuffer(rows.as_buffer(), np.int64)] = np.frombuffer(values.as_buffer(), np.float16).reshape(-1, size)
+        current.destroy()
         done += part
-    return model
+    return weights
+
+
+def _log_sums(scores: np.ndarray) -> np.ndarray:
+    """Log of the summed exponentials of each row."""
+    return np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
+
+
+class LogBilinear:
+    """Normalised probabilities by learned weights."""
+
+    def __init__(self, words: Vocabulary, weights: np.ndarray, width: int) -> None:
+        self._words, self._weights, self._width = words, weights, width
+        classes, self._shares = words.chances()
+        self._top = weights[len(words.counts) : -2, width:].astype(np.float32)
+        self._top[:, -1] += classes
+        self._place = weights[-2:, :width].astype(np.float32)
+
+    def log_chances(self, one: np.ndarray, two: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural log probability of each token's word after the words one and two places back."""
+        n, width = len(self._words.counts), self._width
+        pairs, back = np.unique(one.astype(np.int64) * n + two, return_inverse=True)
+        given = np.ones((len(pairs), width + 1), np.float32)
+        given[:, :-1] = self._weights[pairs // n, :width] * self._place[0] + self._weights[pairs % n, :width] * self._place[1]
+        sums = np.empty(len(pairs), np.float32)
+        for i in range(0, len(pairs), 256):
+            sums[i : i + 256] = _log_sums(given[i : i + 256] @ self._top.T)
+        kind = self._words.class_of(target)
+        given = given[back]
+        found = np.einsum("ij,ij->i", given, self._top[kind]) - sums[back]
+        order = np.argsort(kind, kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(len(self._top) + 1))
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            first, last = self._words.firsts[k : k + 2].tolist()
+            if last - first == 1:
+                continue
+            out = self._weights[first:last, width:].astype(np.float32)
+            out[:, -1] += self._shares[first:last]
+            step = max(1, 300_000 // (last - first))
+            for i in range(cuts[k], cuts[k + 1], step):
+                some = order[i : min(i + step, cuts[k + 1])]
+                scores = given[some] @ out.T
+                found[some] += scores[np.arange(len(some)), target[some] - first] - _log_sums(scores)
+        return found
 
 
 def scored(documents: DataFrame, training: DataFrame, shape: Shape = Shape()) -> DataFrame:
@@ -222,39 +332,29 @@ def scored(documents: DataFrame, training: DataFrame, shape: Shape = Shape()) ->
     Returns id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (smoothed single-token frequencies) and score, as log10 of the text's probability.
     """
-    counts = written(count_tokens(training), "token-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "code").limit(shape.carried).toArrow()  # at most ``carried`` rows
-    words = Vocabulary.of(top.column("code").to_numpy(), top.column("n").to_numpy(), tokens, shape.classes)
-    model = train(training, words, shape)
-    end = int(words.find(np.array([_END]))[0][0])
-    other = len(words.sizes) - 1
-    own_tokens = int(words.counts[words.classes < other].sum())
-    all_mass = np.log10(tokens + 0.5 * (distinct + 1))
-    other_mass = np.log10(tokens - own_tokens + 0.5 * (distinct - other + 1))
-    shared = documents.sparkSession.sparkContext.broadcast((words, model))
-
-    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, model = shared.value
+    counts = written(count_tokens(training), "token-counts").toArrow()  # a code and a count for each distinct word
+    words = Vocabulary.of(counts.column("code").to_numpy(), counts.column("n").to_numpy(), shape.classes)
+    del counts
+    tokens = int(words.counts.sum())
+    mass = np.log10(tokens + 0.5 * len(words.counts))
+    end = int(words.find(np.array([_END]))[0])
+    context = documents.sparkSession.sparkContext
+    vocabulary = context.broadcast(words)
+    learned = context.broadcast(train(training, vocabulary, shape))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value
+        model = LogBilinear(words, learned.value, shape.width)
         for batch in blocks(batches, "text"):
             codes, limits = token_codes(batch.column("text"))
-            target, n, there = words.find(codes)
-            one, two = _before(target, limits, end)
-            base = np.where(there, np.log10(n + 0.5), 0.0)
-            score = model.log_chances(one, two, target) / np.log(10) + np.where(target == other, base - other_mass, 0.0)
-            rare, at = codes[~there], np.append(0, np.cumsum(~there))[limits]
-            columns = [batch.column("id"), pa.array(np.diff(limits))]
-            columns += [pa.array(np.add.reduceat(x, limits[:-1])) for x in (there.astype(np.int64), base - all_mass, score)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(rare))], ["id", "n_tokens", "n_known", "base", "score", "rare"])
-
-    part = written(documents.select("id", "text").mapInArrow(first_pass, "id long, n_tokens long, n_known long, base double, score double, rare array<long>"), "scores")
-    rare = part.select("id", F.explode("rare").alias("code")).join(counts, "code", "left")
-    rest = rare.groupBy("id").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"))
-    more = F.coalesce("more", F.lit(0.0))
-    return part.join(rest, "id", "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"),
-    )
+            target = words.find(codes)
+            n = words.counts[target]
+            score = model.log_chances(*_before(target, limits, end), target) / np.log(10)
+            columns = [np.add.reduceat(x, limits[:-1]) for x in ((n > 0).astype(np.int64), np.log10(n + 0.5) - mass, score.astype(float))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(limits)), *(pa.array(c) for c in columns)], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    found = documents.select("id", "text").mapInArrow(scores, "id long, n_tokens long, n_known long, base_score double, score double")
+    return found.select("id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -149,6 +149,20 @@ def test_scores_beat_single_tokens(spark, empty):
     assert neural_scores.scored(documents, documents.limit(0)).where("isnan(score)").count() == 0
 
 
+def test_rare_words_are_scored_by_context(spark):
+    draw = random.Random(5)
+    common = [f"common{i}" for i in range(1500)] * 190
+    pairs = [f"{side} {side}{i}" for side in ("left", "right") for i in range(200)] * 180
+    draw.shuffle(common)
+    draw.shuffle(pairs)
+    training = [" ".join(some[i::60]) for some in (common, pairs) for i in range(60)]
+    asked = [" ".join(f"{before} {word}{i}" for i in range(200)) for before, word in (("left", "left"), ("right", "left"), ("right", "right"), ("left", "right"))]
+    rows = spark.createDataFrame(list(enumerate(training + asked)), "id long, text string").coalesce(1)
+    found = {r.id: r for r in neural_scores.scored(rows.where("id >= 120"), rows.where("id < 120")).collect()}
+    right, wrong = found[120].score + found[122].score, found[121].score + found[123].score
+    assert all(r.n_known == r.n_tokens for r in found.values()) and right > wrong + 20
+
+
 def test_main_text_without_surroundings():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div id="cookie-notice">We use cookies.</div>
     <article><h1>Salt &amp; sea</h1><p>First <b>part</b>.<p>Second&nbsp;part.<aside>Advert</aside></article>
