@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.columns import lit_date, try_cast, unit_interval
+from firmlens.functions.columns import lit_date, try_cast
 from firmlens.schemas import PLAN_DOCUMENT
 
 
@@ -222,52 +222,34 @@ SURVEY_QUESTIONS = [
     ("Q4", "What should the team improve on future engagements?", "text"),
 ]
 
-# Answer phrasing by score band 1..5, for the praise and the improvement question.
-PRAISE = [
-    "Little stood out; the engagement fell short of what was agreed.",
-    "Some individual contributors were helpful when we asked.",
-    "The team delivered the core scope and kept us informed.",
-    "Clear communication and dependable delivery throughout.",
-    "Outstanding expertise, proactive ideas and flawless delivery.",
-]
-IMPROVE = [
-    "Planning, staffing continuity and meeting deadlines all need work.",
-    "Estimates and status reporting should be far more reliable.",
-    "Earlier warning of risks and tighter scope control.",
-    "A little more documentation at hand-over would help.",
-    "Nothing significant; keep the same team on the next phase.",
-]
-
 
-def feedback_answers(projects: DataFrame, seed: int = 7) -> DataFrame:
-    """Survey answers for completed projects: two 1-5 scores and two texts.
+def _clean_text(c: Column) -> Column:
+    """Text answers lose backslashes, surrounding quotes and outer white space."""
+    return F.regexp_replace(F.regexp_replace(c, r"\\", ""), r"^[\s\"']+|[\s\"']+$", "")
 
-    Scores are repeatable draws from a hash of the seed and the project, and
-    texts are chosen by score band, so the same projects always give the same
-    answers, whatever the partitioning.
-    """
-    done = projects.where(F.col("Status") == "Completed")
-    s1 = (F.floor(unit_interval(seed, F.concat(F.col("ProjectID").cast("string"), F.lit(":Q1"))) * 5) + 1).cast("int")
-    s2 = (F.floor(unit_interval(seed, F.concat(F.col("ProjectID").cast("string"), F.lit(":Q2"))) * 5) + 1).cast("int")
-    praise = F.array(*[F.lit(t) for t in PRAISE])
-    improve = F.array(*[F.lit(t) for t in IMPROVE])
-    return done.select(
-        "ProjectID", "ClientID", F.col("ActualEndDate").alias("SurveyDate"),
-        s1.alias("Q1"), s2.alias("Q2"),
-    ).select(
-        "*",
-        F.element_at(praise, F.col("Q1")).alias("Q3"),
-        F.element_at(improve, F.col("Q2")).alias("Q4"),
-    )
 
+def feedback_answers(projects: DataFrame, replies: DataFrame) -> DataFrame:
+    """What clients answered in the surveys of completed projects: two 1-5 scores and two texts.
 
-def _clean_text(c: Column) -> Column:
-    """Text answers lose backslashes and surrounding quotes."""
-    return F.regexp_replace(F.regexp_replace(c, r"\\", ""), r"^[\"']+|[\"']+$", "")
+    Of several replies to a question the latest usable one counts, at equal times
+    the one with the largest ReplyID. Scores that are no whole number from 1 to 5
+    and blank texts are not usable. An unanswered question is NULL; projects
+    without any usable reply have no row.
+    """
+    text = _clean_text(F.col("ReplyText"))
+    score = F.regexp_replace("ReplyText", r"^\s+|\s+$", "")
+    scales = [qid for qid, _, kind in SURVEY_QUESTIONS if kind == "scale"]
+    value = F.when(F.col("QuestionID").isin(scales), F.when(score.rlike(r"\A[1-5]\z"), score)).otherwise(F.when(text != "", text))
+    usable = replies.select("ProjectID", "QuestionID", "RepliedAt", "ReplyID", value.alias("Value"))
+    usable = usable.where(F.col("Value").isNotNull() & F.col("QuestionID").isin([qid for qid, _, _ in SURVEY_QUESTIONS]))
+    latest = [F.max_by("Value", F.when(F.col("QuestionID") == qid, F.struct("RepliedAt", "ReplyID"))).alias(qid) for qid, _, _ in SURVEY_QUESTIONS]
+    answers = usable.groupBy("ProjectID").agg(*latest)
+    done = projects.where(F.col("Status") == "Completed").select("ProjectID", "ClientID", F.col("ActualEndDate").alias("SurveyDate"))
+    return done.join(answers, "ProjectID").withColumns({qid: F.col(qid).cast("int") for qid in scales})
 
 
 def feedback_documents(answers: DataFrame) -> DataFrame:
-    """One nested survey document per answered project, with an overall score."""
+    """One nested survey document per answered project, with its answers and the mean of its scores."""
     responses = F.array(
         *[
             F.struct(
@@ -280,12 +262,13 @@ def feedback_documents(answers: DataFrame) -> DataFrame:
         ]
     )
     scales = [qid for qid, _, kind in SURVEY_QUESTIONS if kind == "scale"]
-    mean = sum((F.col(q) for q in scales[1:]), F.col(scales[0])) / F.lit(len(scales))
+    given = sum(F.col(q).isNotNull().cast("int") for q in scales)
+    mean = F.try_divide(sum(F.coalesce(F.col(q), F.lit(0)) for q in scales), given)
     return answers.select(
         F.concat(F.lit("FB-"), F.col("ProjectID").cast("string")).alias("responseID"),
         F.col("ProjectID").alias("projectID"),
         F.col("ClientID").alias("clientID"),
         F.date_format("SurveyDate", "yyyy-MM-dd").alias("surveyDate"),
-        responses.alias("responses"),
-        F.format_string("%.1f", mean.cast("double")).alias("overallSatisfaction"),
+        F.filter(responses, lambda x: x["responseValue"].isNotNull()).alias("responses"),
+        F.when(given > 0, F.format_string("%.1f", mean.cast("double"))).alias("overallSatisfaction"),
     )

@@ -9,10 +9,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from firmlens.operators import documents as docs
 from firmlens.plans.money import project_financials
 from firmlens.operators.common import number_rows
-from firmlens.schemas import TABLE_SCHEMAS
+from firmlens.schemas import SURVEY_REPLIES, TABLE_SCHEMAS
 from firmlens.session import source_work_path
 from firmlens.sources.sinks import write_documents
-from firmlens.sources.tables import Tables, path_exists
+from firmlens.sources.tables import Tables, path_exists, read_table
 
 
 def plan_documents_unpack(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -35,14 +35,14 @@ def pack_project_plans(spark: SparkSession, source: str) -> DataFrame:
     return docs.pack_project_plans(t.projects, t.project_team, t.deliverables, t.project_expenses, project_financials(spark, source))
 
 
-def feedback_text_generation(spark: SparkSession, source: str, seed: int = 7) -> DataFrame:
-    """Scores and free-text answers for the surveys of completed projects."""
-    return docs.feedback_answers(Tables(spark, source).projects, seed)
+def feedback_text_generation(spark: SparkSession, source: str) -> DataFrame:
+    """Scores and free-text answers from the clients' replies for completed projects."""
+    return docs.feedback_answers(Tables(spark, source).projects, read_table(spark, source, "survey_replies", SURVEY_REPLIES))
 
 
-def client_feedback_export(spark: SparkSession, source: str, target: str | None = None, seed: int = 7) -> DataFrame:
+def client_feedback_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Nested survey documents for completed projects, exported as JSON Lines to ``target``."""
-    documents = docs.feedback_documents(docs.feedback_answers(Tables(spark, source).projects, seed))
+    documents = docs.feedback_documents(feedback_text_generation(spark, source))
     target = target or source_work_path(spark, "client_feedback_export", source, "surveys")
     write_documents(documents, target)
     return spark.read.schema(documents.schema).json(target)

@@ -122,6 +122,15 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Clients' replies to the satisfaction survey, kept beside the firm's own tables.
+SURVEY_REPLIES = _schema(
+    ("ReplyID", T.LongType()),
+    ("ProjectID", T.LongType()),
+    ("QuestionID", T.StringType()),
+    ("ReplyText", T.StringType()),
+    ("RepliedAt", T.TimestampNTZType()),
+)
+
 # The plan documents are a helper table: they feed planning jobs but are not
 # part of the warehouse copy.
 PLAN_TABLE = "project_plans"

@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlens.schemas import PLAN_TABLE, TABLE_SCHEMAS
 
@@ -30,10 +31,10 @@ def _catalog_database(source: str) -> str | None:
     return source[len(CATALOG_PREFIX):] if source.startswith(CATALOG_PREFIX) else None
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One declared table of the source."""
+def read_table(spark: SparkSession, source: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """One table of the source, by its declared schema unless another is given."""
     database = _catalog_database(source)
-    schema = TABLE_SCHEMAS[name]
+    schema = schema or TABLE_SCHEMAS[name]
     if database is None:
         return spark.read.schema(schema).parquet(table_path(source, name))
     table = spark.table(f"`{database}`.`{name}`")

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from firmlens.operators import delivery, documents, finance, timesheets
-from firmlens.schemas import TABLE_SCHEMAS
+from firmlens.schemas import SURVEY_REPLIES, TABLE_SCHEMAS
 from firmlens.streaming.timesheet_hours import timesheet_stream_monthly_hours
 
 DAY = dt.date(2016, 3, 7)
@@ -52,3 +52,18 @@ def test_target_progress_without_plan_is_zero(spark):
     projects = spark.createDataFrame([(1, Decimal(5))], "ProjectID long, ActualHours decimal(12,1)")
     plans = spark.createDataFrame([], "ProjectID long, CustomData string")
     assert delivery.project_progress(None, "target", projects, plans).first().Progress == 0
+
+
+def test_surveys_hold_the_latest_usable_replies(spark):
+    early, late = dt.datetime(2016, 1, 1), dt.datetime(2016, 2, 1)
+    # Replies made up for this test.
+    replies = [
+        (1, 1, "Q1", "2", late), (2, 1, "Q1", " 4 ", late), (3, 1, "Q1", "5", early), (4, 1, "Q1", "6", late), (5, 1, "Q1", "1", None),
+        (6, 1, "Q3", '"Très \\bien\nmerci"', early), (7, 1, "Q3", None, late), (8, 1, "Q9", "x", late), (9, 1, None, "x", late),
+        (10, 2, "Q2", "3", late), (11, 9, "Q1", "3", late), (12, 4, "Q4", "More time", None), (13, 5, "Q1", "n/a", late),
+    ]
+    projects = spark.createDataFrame([(i, 7, "In Progress" if i == 2 else "Completed", DAY) for i in range(1, 6)], "ProjectID long, ClientID long, Status string, ActualEndDate date")
+    answers = documents.feedback_answers(projects, spark.createDataFrame(replies, SURVEY_REPLIES))
+    assert sorted(tuple(r) for r in answers.collect()) == [(1, 7, DAY, 4, None, "Très bien\nmerci", None), (4, 7, DAY, None, None, None, "More time")]
+    surveys = {r.projectID: ([(a.questionID, a.responseValue) for a in r.responses], r.overallSatisfaction) for r in documents.feedback_documents(answers).collect()}
+    assert surveys == {1: ([("Q1", "4"), ("Q3", "Très bien\nmerci")], "4.0"), 4: ([("Q4", "More time")], None)}
