@@ -102,6 +102,18 @@ def test_token_store_round_trip(spark, docs, texts, tmp_path):
     assert {r.key: r.ids for r in token_store.fetch(spark, path, asked).collect()} == {12: ids[12], 19: ids[19]}
 
 
+def test_token_store_with_repeated_and_missing_keys(spark, tmp_path):
+    rows = [(1, "one"), (1, "one"), (1, "two words"), (None, "three"), (None, None), (2, "four"), (3, "five")]
+    token_store.write_store(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "store"), tokenizer_path(), end=1)
+    stored = token_store.read_store(spark, str(tmp_path / "store")).orderBy("start").collect()
+    assert [r.key for r in stored] == [None, None, 1, 1, 1, 2, 3]
+    assert all(a.start + a.n_ids == b.start for a, b in zip(stored, stored[1:]))
+    asked = spark.createDataFrame([(1,), (3,), (4,), (None,)], "doc_id long")
+    found = token_store.fetch(spark, str(tmp_path / "store"), asked).collect()
+    sums = sorted((r.key, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in found)
+    assert sums == sorted((r.key, r.crc32) for r in stored if r.key in (1, 3))
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(0).integers(-(2**62), 2**62, 5000)
     assert sorted(perfect_hash.PerfectHash.build(keys).numbers(keys)) == list(range(5000))
