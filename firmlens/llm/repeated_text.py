@@ -19,8 +19,8 @@ instead, which step 2 settles in any number.
 
 Defined results for odd rows: a null or empty text has no bytes and nothing removed;
 a text shorter than ``length`` stays whole; a repeated text is removed whole from the
-second on. Other columns are ignored; an empty table gives an empty result. Ids must
-be distinct. Stretches are told apart by 64-bit hashes.
+second on, also under the same id or without one. Other columns are ignored; an empty
+table gives an empty result. Stretches are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -256,8 +256,11 @@ def repeated_spans(documents: DataFrame, rule: Repeats = Repeats()) -> DataFrame
 
 def without_repeats(documents: DataFrame, rule: Repeats = Repeats(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept, the bytes that stay."""
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    spans = repeated_spans(rows.where("text is not null"), rule)
+    rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    # Ids may repeat, so rows are told apart by a number in the order of the ids, written once.
+    rows = rows.repartitionByRange("doc").sortWithinPartitions("doc", "text").withColumn("id", F.monotonically_increasing_id())
+    rows = written(rows, "numbered-texts")
+    spans = repeated_spans(rows.where("text is not null").select("id", "text"), rule)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +278,7 @@ def without_repeats(documents: DataFrame, rule: Repeats = Repeats(), key: str =
                 left = b"".join(kept)
                 found.append((len(data), len(data) - len(left), runs, left))
             types = [pa.int64()] * 3 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, t) for c, t in zip(zip(*found), types))], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(c, t) for c, t in zip(zip(*found), types))], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return rows.join(spans.hint("shuffle_hash"), "id", "left").mapInArrow(cleaned, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

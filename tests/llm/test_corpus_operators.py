@@ -208,6 +208,13 @@ def test_repeated_text_equals_brute_force(spark, docs, texts, empty, largest):
     assert repeated_text.without_repeats(empty).count() == 0
 
 
+def test_first_of_repeated_rows_keeps_its_text(spark):
+    text = prose(6, 60)
+    rows = spark.createDataFrame([(1, text), (1, text), (None, text), (None, prose(7, 60))], "doc_id long, text string")
+    found = sorted((r.id or 0, bytes(r.kept).decode()) for r in repeated_text.without_repeats(rows).collect())
+    assert found == sorted([(0, text), (0, prose(7, 60)), (1, ""), (1, "")])
+
+
 def test_pipeline_on_smallest_data(spark):
     pieces = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert pieces.count() > 0
