@@ -130,7 +130,12 @@ def expense_ledger_lines(plans: DataFrame, projects: DataFrame, expenses: DataFr
         )
         .distinct()
     )
-    ledger = expenses.select(
+    return lines_not_held(lines, expenses)
+
+
+def lines_not_held(lines: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The expense lines without an equal row, by project, deliverable, date, amount and category, in ``expenses``."""
+    held = expenses.select(
         F.col("ProjectID").alias("_p"), F.col("DeliverableID").alias("_d"), F.col("Date").alias("_t"),
         F.col("Amount").alias("_a"), F.col("Category").alias("_c"),
     )
@@ -141,7 +146,7 @@ def expense_ledger_lines(plans: DataFrame, projects: DataFrame, expenses: DataFr
         & (F.col("Amount") == F.col("_a"))
         & F.col("Category").eqNullSafe(F.col("_c"))
     )
-    return lines.join(ledger, same, "left_anti")
+    return lines.join(held, same, "left_anti")
 
 
 def pack_project_plans(projects: DataFrame, team: DataFrame, deliverables: DataFrame, expenses: DataFrame, financials: DataFrame) -> DataFrame:
@@ -233,8 +238,8 @@ def feedback_answers(projects: DataFrame, replies: DataFrame) -> DataFrame:
 
     Of several replies to a question the latest usable one counts, at equal times
     the one with the largest ReplyID. Scores that are no whole number from 1 to 5
-    and blank texts are not usable. An unanswered question is NULL; projects
-    without any usable reply have no row.
+    and blank texts are not usable. An unanswered question is NULL, as is every
+    question of a project whose client never replied.
     """
     text = _clean_text(F.col("ReplyText"))
     score = F.regexp_replace("ReplyText", r"^\s+|\s+$", "")
@@ -245,11 +250,11 @@ def feedback_answers(projects: DataFrame, replies: DataFrame) -> DataFrame:
     latest = [F.max_by("Value", F.when(F.col("QuestionID") == qid, F.struct("RepliedAt", "ReplyID"))).alias(qid) for qid, _, _ in SURVEY_QUESTIONS]
     answers = usable.groupBy("ProjectID").agg(*latest)
     done = projects.where(F.col("Status") == "Completed").select("ProjectID", "ClientID", F.col("ActualEndDate").alias("SurveyDate"))
-    return done.join(answers, "ProjectID").withColumns({qid: F.col(qid).cast("int") for qid in scales})
+    return done.join(answers, "ProjectID", "left").withColumns({qid: F.col(qid).cast("int") for qid in scales})
 
 
 def feedback_documents(answers: DataFrame) -> DataFrame:
-    """One nested survey document per answered project, with its answers and the mean of its scores."""
+    """One nested survey document per completed project, with its answers (none without replies) and the mean of its scores."""
     responses = F.array(
         *[
             F.struct(

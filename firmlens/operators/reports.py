@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.columns import lit_date, month_start, trimmed_key
@@ -115,8 +115,17 @@ def unit_month_calendar(projects: DataFrame, buffer_days: int = 30) -> DataFrame
     )
 
 
+def _monthly_unit_costs(unit_costs: DataFrame) -> DataFrame:
+    """One row per unit and month; of a value entered twice the later entry counts, a missing one never."""
+    values = {"LaborCost": "_labour", "OtherCost": "_other", "InflationChange": "_change", "CostFactor": "_factor"}
+    return unit_costs.where(F.col("BusinessUnitID").isNotNull() & F.col("Date").isNotNull()).groupBy(
+        "BusinessUnitID", F.last_day("Date").alias("MonthEnd")
+    ).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("UnitCostID"))).alias(name) for c, name in values.items()])
+
+
 def indirect_costs(
     calendar: DataFrame,
+    unit_costs: DataFrame,
     labour_base: float = 125000.0,
     other_base: float = 30000.0,
     inflation: float = 0.005,
@@ -126,28 +135,39 @@ def indirect_costs(
 ) -> DataFrame:
     """Monthly indirect cost series per unit: labour and other costs with carry-over.
 
-    x = max(0, base x (1 + inflation) x unit multiplier) x (1 + s sin(pi i / 12));
-    y = 2x in the unit's first month, else x + carry x previous y. The
-    recurrence is a fold per unit over its months (one short array each).
+    The month's inflation rate is ``inflation`` plus the unit's changes so far. With
+    x = max(0, base cost x (1 + rate) x unit multiplier) x (1 + s sin(pi i / 12)), the
+    series is y = 2x in the unit's first month, else x + carry x previous y; the month's
+    cost factor applies to what is reported and is not carried on. A month without a
+    base cost takes the unit's last known one, or else ``labour_base`` and
+    ``other_base``. The recurrence is a fold per unit over its months (one short array each).
     """
     mult = F.coalesce(
         F.element_at(F.create_map(*[x for u, m in sorted(multipliers.items()) for x in (F.lit(u).cast("bigint"), F.lit(float(m)))]), F.col("BusinessUnitID")),
         F.lit(1.0),
     )
     season = F.lit(1.0) + F.lit(seasonality) * F.sin(F.lit(math.pi) * F.col("MonthIndex") / F.lit(12.0))
-
-    def level(base: float):
-        return F.greatest(F.lit(0.0), F.lit(base) * F.lit(1.0 + inflation) * mult) * season
-
-    months = calendar.select("BusinessUnitID", "MonthEnd", "FirstMonth", level(labour_base).alias("xl"), level(other_base).alias("xo"))
-    per_unit = months.groupBy("BusinessUnitID").agg(F.array_sort(F.collect_list(F.struct("MonthEnd", "FirstMonth", "xl", "xo"))).alias("_m"))
+    upto = Window.partitionBy("BusinessUnitID").orderBy("MonthEnd").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rate = F.lit(inflation) + F.coalesce(F.sum("_change").over(upto), F.lit(0)).cast("double")
+
+    def level(cost: str, base: float):
+        known = F.coalesce(F.last(cost, ignorenulls=True).over(upto).cast("double"), F.lit(base))
+        return F.greatest(F.lit(0.0), known * (F.lit(1.0) + rate) * mult) * season
+
+    # Months before a unit's first reported one still move its inflation rate.
+    months = calendar.join(_monthly_unit_costs(unit_costs), ["BusinessUnitID", "MonthEnd"], "full").select(
+        "BusinessUnitID", "MonthEnd", "MonthIndex", "FirstMonth", level("_labour", labour_base).alias("xl"), level("_other", other_base).alias("xo"),
+        F.coalesce(F.col("_factor").cast("double"), F.lit(1.0)).alias("f"),
+    ).where(F.col("MonthIndex").isNotNull())
+    per_unit = months.groupBy("BusinessUnitID").agg(F.array_sort(F.collect_list(F.struct("MonthEnd", "FirstMonth", "xl", "xo", "f"))).alias("_m"))
     out_type = "array<struct<MonthEnd:date,yl:double,yo:double>>"
     init = F.struct(F.lit(0.0).alias("pl"), F.lit(0.0).alias("po"), F.array().cast(out_type).alias("out"))
 
     def step(acc, m):
         yl = F.when(m["FirstMonth"], F.lit(2.0) * m["xl"]).otherwise(m["xl"] + F.lit(carry) * acc["pl"])
         yo = F.when(m["FirstMonth"], F.lit(2.0) * m["xo"]).otherwise(m["xo"] + F.lit(carry) * acc["po"])
-        return F.struct(yl.alias("pl"), yo.alias("po"), F.concat(acc["out"], F.array(F.struct(m["MonthEnd"].alias("MonthEnd"), yl.alias("yl"), yo.alias("yo")))).alias("out"))
+        reported = F.struct(m["MonthEnd"].alias("MonthEnd"), (yl * m["f"]).alias("yl"), (yo * m["f"]).alias("yo"))
+        return F.struct(yl.alias("pl"), yo.alias("po"), F.concat(acc["out"], F.array(reported)).alias("out"))
 
     series = per_unit.select("BusinessUnitID", F.inline(F.aggregate("_m", init, step, lambda acc: acc["out"])))
     labour = F.round("yl", 2).cast("decimal(18,2)")

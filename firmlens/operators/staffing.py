@@ -254,3 +254,32 @@ def unit_balance(units: DataFrame, consultants: DataFrame, projects: DataFrame,
     ).withColumn("Gap", F.col("StaffShare") - F.col("ProjectShare"))
     pick = Window.orderBy(F.col("Gap").desc_nulls_last(), F.col("BusinessUnitID").asc())
     return shares.withColumn("Chosen", F.row_number().over(pick) == 1)
+
+
+def bench_periods(history: DataFrame, team: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Unbroken stretches of days in [first, last] on which a person is employed but on no project.
+
+    Every employment and assignment row becomes a step up on its first day and a step
+    down after its last. Steps are summed per person and day, so overlapping, nested
+    and repeated rows count once and a person has at most one row a day. TitleID is the
+    one in force when the stretch begins.
+    """
+    first, last = lit_date(first), lit_date(last)
+
+    def steps(rows: DataFrame, name: str) -> DataFrame:
+        start = F.greatest(F.col("StartDate"), first)
+        end = F.least(F.coalesce("EndDate", last), last)
+        kept = rows.where(F.col("ConsultantID").isNotNull() & F.col("StartDate").isNotNull() & (F.coalesce("EndDate", last) >= F.col("StartDate")) & (start <= end))
+        edges = F.array(F.struct(start.alias("Day"), F.lit(1).alias(name)), F.struct(F.date_add(end, 1).alias("Day"), F.lit(-1).alias(name)))
+        return kept.select("ConsultantID", F.inline(edges))
+
+    by_day = Window.partitionBy("ConsultantID").orderBy("Day")
+    days = steps(history, "_employed").unionByName(steps(team, "_assigned"), allowMissingColumns=True).groupBy("ConsultantID", "Day").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_employed", "_assigned")]
+    )
+    idle = (F.sum("_employed").over(by_day) > 0) & (F.sum("_assigned").over(by_day) == 0)
+    changes = days.select("ConsultantID", "Day", idle.alias("_idle")).withColumn("_before", F.lag("_idle", 1, False).over(by_day)).where(F.col("_idle") != F.col("_before"))
+    periods = changes.withColumn("_next", F.lead("Day").over(by_day)).where("_idle").select(
+        "ConsultantID", F.col("Day").alias("StartDate"), F.date_sub("_next", 1).alias("EndDate"), F.datediff("_next", "Day").alias("Days")
+    )
+    return title_on(periods, title_periods(history), "ConsultantID", "StartDate").drop("HistoryID")

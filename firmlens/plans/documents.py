@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from firmlens.operators import documents as docs
 from firmlens.plans.money import project_financials
@@ -51,34 +50,40 @@ def client_feedback_export(spark: SparkSession, source: str, target: str | None
 def expense_ledger_posting(spark: SparkSession, source: str, start: str = "2016-01-01", end: str = "2016-12-31", ledger: str | None = None) -> DataFrame:
     """Post the due planned expense lines of open projects; returns all lines of the period posted so far.
 
-    The lines go to the expense ledger of the source (see ``post_expenses``). A
-    rerun posts nothing new and so returns the same lines.
+    The lines go to the ledger kept for the source (see ``post_expenses``). A rerun
+    posts nothing new and so returns the same lines. A posted line that the source's
+    own expense table has taken over since counts there, not here.
     """
     ledger = ledger or source_work_path(spark, "expense_ledger_posting", source, "ledger")
     post_expenses(spark, source, ledger, start, end)
-    posted = _ledger(spark, ledger).where(F.col("Posted") & F.col("Date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    return posted.select("ProjectID", "DeliverableID", "Date", "Amount", "Description", "Category", "IsBillable")
+    posted = _posted(spark, ledger).where(F.col("Date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return docs.lines_not_held(posted, Tables(spark, source).project_expenses).select(
+        "ProjectID", "DeliverableID", "Date", "Amount", "Description", "Category", "IsBillable"
+    )
 
 
-def _ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    schema = StructType([*TABLE_SCHEMAS["project_expenses"].fields, StructField("Posted", BooleanType())])
-    return spark.read.schema(schema).parquet(ledger)
+def _posted(spark: SparkSession, ledger: str) -> DataFrame:
+    schema = TABLE_SCHEMAS["project_expenses"]
+    return spark.read.schema(schema).parquet(ledger) if path_exists(spark, ledger) else spark.createDataFrame([], schema)
+
+
+def expense_ledger(spark: SparkSession, source: str, ledger: str) -> DataFrame:
+    """The source's expenses as they are now, followed by the lines posted to ``ledger`` that it does not hold."""
+    expenses = Tables(spark, source).project_expenses
+    return expenses.unionByName(docs.lines_not_held(_posted(spark, ledger), expenses))
 
 
 def post_expenses(spark: SparkSession, source: str, ledger: str, start: str = "2016-01-01", end: str = "2016-12-31") -> DataFrame:
-    """Append due plan lines to the expense ledger at ``ledger`` with new unique IDs.
+    """Append due plan lines to the posted lines at ``ledger`` with new unique IDs.
 
-    The ledger starts as a copy of the source's expense table and is partitioned
-    by ``Posted``: false for that copy, true for lines added here. Lines already
-    in the ledger are not posted again, so a rerun posts nothing. New IDs
-    continue after the ledger's largest ID in (ProjectID, DeliverableID, Date,
-    Category, Description, Amount) order. Returns the rows posted by this run.
+    Both tables grow between runs, so a due line is compared with the source's
+    expenses as they are now and with all lines posted before: a line in either is
+    not posted again. New IDs continue after the largest ID of both, in (ProjectID,
+    DeliverableID, Date, Category, Description, Amount) order. Returns the rows
+    posted by this run.
     """
     t = Tables(spark, source)
-    ledger = ledger.rstrip("/")
-    if not path_exists(spark, f"{ledger}/Posted=false/_SUCCESS"):
-        t.project_expenses.write.mode("overwrite").parquet(f"{ledger}/Posted=false")
-    current = _ledger(spark, ledger)
+    current = t.project_expenses.unionByName(_posted(spark, ledger))
     lines = docs.expense_ledger_lines(t.project_plans, t.projects, current, start, end)
     order = [F.col(c).asc_nulls_first() for c in ("ProjectID", "DeliverableID", "Date", "Category", "Description", "Amount", "IsBillable")]
     numbered = number_rows(lines, order, "_n")
@@ -89,7 +94,7 @@ def post_expenses(spark: SparkSession, source: str, ledger: str, start: str = "2
         (top + F.col("_n")).alias("ProjectExpenseID"),
         "ProjectID", "DeliverableID", "Date", "Amount", "Description", "Category", "IsBillable",
     ).checkpoint(eager=True)
-    posted.write.mode("append").parquet(f"{ledger}/Posted=true")
+    posted.write.mode("append").parquet(ledger)
     return posted
 
 

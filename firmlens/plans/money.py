@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlens.operators import billing as bill
 from firmlens.operators import finance as fin
 from firmlens.operators import payroll as pay
 from firmlens.session import source_work_path
@@ -123,3 +124,30 @@ def rate_card_all_titles(spark: SparkSession, source: str) -> DataFrame:
     """Rates of all six titles for every project, from the average experience of each title's holders."""
     t = Tables(spark, source)
     return fin.rate_card_all_titles(t.projects, t.consultants, t.title_history)
+
+
+def invoices(spark: SparkSession, source: str) -> DataFrame:
+    """Client invoices per project and month (not written)."""
+    t = Tables(spark, source)
+    return bill.client_invoices(t.projects, t.deliverables, t.timesheets, t.project_team, t.consultants, t.title_history, t.project_expenses)
+
+
+def unit_contribution_statement(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue less pay and project expenses per business unit and month."""
+    t = Tables(spark, source)
+    return bill.unit_contribution(invoices(spark, source), t.projects, t.payroll, t.consultants, t.project_expenses)
+
+
+def budget_burn(spark: SparkSession, source: str, as_of: str = "2016-12-31") -> DataFrame:
+    """Billings of time-and-material projects against their budgets, with the day each budget ran out."""
+    t = Tables(spark, source)
+    daily = bill.time_and_material_billings(
+        t.projects, t.deliverables, t.timesheets, t.project_team, t.consultants, t.title_history, t.project_expenses, F.col("Date")
+    )
+    return bill.budget_burn(daily, t.projects, as_of)
+
+
+def unbilled_work(spark: SparkSession, source: str, first_month_end: str = "2015-01-31", last_month_end: str = "2016-12-31") -> DataFrame:
+    """Month-end statement of fixed-price work done but not invoiced, or invoiced ahead."""
+    t = Tables(spark, source)
+    return bill.unbilled_work(t.projects, t.deliverables, t.timesheets, first_month_end, last_month_end)

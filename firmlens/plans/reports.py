@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlens.operators import reports as rp
+from firmlens.schemas import UNIT_COSTS
 from firmlens.session import source_work_path
 from firmlens.sources.sinks import read_report, write_report
-from firmlens.sources.tables import Tables
+from firmlens.sources.tables import Tables, read_table
 
 
 def non_billable_time_report(spark: SparkSession, source: str, target: str | None = None, hours_per_month: int = 160) -> DataFrame:
@@ -46,7 +47,7 @@ def unit_month_calendar(spark: SparkSession, source: str, buffer_days: int = 30)
 
 def indirect_costs(spark: SparkSession, source: str) -> DataFrame:
     """Monthly indirect labour and other costs per unit."""
-    return rp.indirect_costs(rp.unit_month_calendar(Tables(spark, source).projects))
+    return rp.indirect_costs(rp.unit_month_calendar(Tables(spark, source).projects), read_table(spark, source, "unit_costs", UNIT_COSTS))
 
 
 def indirect_cost_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

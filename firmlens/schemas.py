@@ -131,6 +131,17 @@ SURVEY_REPLIES = _schema(
     ("RepliedAt", T.TimestampNTZType()),
 )
 
+# What the indirect cost series starts from, per unit and month.
+UNIT_COSTS = _schema(
+    ("UnitCostID", T.LongType()),
+    ("BusinessUnitID", T.LongType()),
+    ("Date", T.DateType()),
+    ("LaborCost", MONEY),
+    ("OtherCost", MONEY),
+    ("InflationChange", T.DecimalType(9, 5)),
+    ("CostFactor", T.DecimalType(9, 3)),
+)
+
 # The plan documents are a helper table: they feed planning jobs but are not
 # part of the warehouse copy.
 PLAN_TABLE = "project_plans"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,6 +42,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(work_path(spark, "checkpoints"))
 
 
+class WorkTables:
+    """Parquet tables a job writes for itself, to cut lineage and to read a result more than once.
+
+    They lie in a new folder of the shared work folder, so a lost executor costs no
+    finished step. ``remove`` frees one that is no longer read; the rest goes when the
+    application ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = work_path(spark, "work", f"{label}-{uuid.uuid4().hex}")
+        self._folder, self._fs = self._resolved(self.root)
+        self._fs.deleteOnExit(self._folder)
+
+    def _resolved(self, path: str):
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df``, written and read back."""
+        df.write.parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def remove(self, name: str) -> None:
+        """Delete a table written here."""
+        folder, fs = self._resolved(f"{self.root}/{name}")
+        fs.delete(folder, True)
+
+
 def build_session(app_name: str = "firmlens", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on, as the jobs are tuned for it."""
     builder = SparkSession.builder.appName(app_name)

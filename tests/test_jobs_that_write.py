@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlens.plans import documents, ingest, money, projects, warehouse
-from firmlens.schemas import WAREHOUSE_TABLES
+from firmlens.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 from firmlens.sources.sinks import read_report, write_report
 from firmlens.sources.tables import Tables, read_table
 from firmlens.streaming import timesheet_hours
@@ -132,15 +132,58 @@ def test_expense_posting_posts_nothing_on_rerun(spark, odd, tmp_path):
     first = sorted(map(str, documents.expense_ledger_posting(spark, odd, ledger=str(tmp_path / "own")).collect()))
     again = sorted(map(str, documents.expense_ledger_posting(spark, odd, ledger=str(tmp_path / "own")).collect()))
     assert first == again
-    assert spark.read.parquet(str(tmp_path / "own")).count() == Tables(spark, odd).project_expenses.count() + len(first)
+    assert documents.expense_ledger(spark, odd, str(tmp_path / "own")).count() == Tables(spark, odd).project_expenses.count() + len(first)
     expected = len(first)
     posted = documents.post_expenses(spark, odd, ledger)
     assert posted.count() == expected
     assert documents.post_expenses(spark, odd, ledger).count() == 0
-    ids = spark.read.parquet(ledger).select("ProjectExpenseID")
+    ids = documents.expense_ledger(spark, odd, ledger).select("ProjectExpenseID")
     assert ids.count() == ids.distinct().count()
 
 
+def copied_source(spark, source, folder, **replaced):
+    """A source folder with the tables of ``source``, some of them replaced."""
+    for name in TABLE_SCHEMAS:
+        replaced.get(name, read_table(spark, source, name)).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_line_that_the_source_takes_over_is_not_posted(spark, odd, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    first = documents.post_expenses(spark, odd, ledger, "2016-01-01", "2016-06-30").count()
+    due = documents.expense_ledger_posting(spark, odd, "2016-07-01", "2016-12-31", str(tmp_path / "other")).orderBy("Amount", "Description").limit(1)
+    taken = due.select(F.lit(10**9).alias("ProjectExpenseID"), "*").collect()
+    added = spark.createDataFrame(taken, TABLE_SCHEMAS["project_expenses"])
+    grown = copied_source(spark, odd, tmp_path / "grown", project_expenses=Tables(spark, odd).project_expenses.unionByName(added))
+    later = documents.post_expenses(spark, grown, ledger)
+    everything = documents.expense_ledger_posting(spark, odd, ledger=str(tmp_path / "all"))
+    key = ("ProjectID", "DeliverableID", "Date", "Amount", "Category")
+    equal = [r for r in everything.collect() if [r[c] for c in key] == [taken[0][c] for c in key]]
+    assert first > 0 and later.count() == everything.count() - first - len(equal)
+    assert later.agg(F.min("ProjectExpenseID")).first()[0] == 10**9 + 1
+
+
+def test_fact_table_rewrites_only_changed_months(spark, odd, tmp_path):
+    root = str(tmp_path / "wh")
+    first = warehouse.timesheet_fact_table(spark, odd, database="wh_test_facts", root=root)
+    rows, hours = first.count(), first.agg(F.sum("Hours")).first()[0]
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in Path(root).rglob("*.parquet")}
+    before = files()
+    assert warehouse.timesheet_fact_table(spark, odd, database="wh_test_facts", root=root).count() == rows and files() == before
+    entries = Tables(spark, odd).timesheets
+    march = entries.where("Date between '2016-03-01' and '2016-03-31' and Hours is not null").limit(1)
+    new = march.withColumn("ID", F.lit(10**9))
+    repeated = entries.where("Date >= '2016-05-01'").limit(20)
+    grown = copied_source(spark, odd, tmp_path / "grown", timesheets=entries.unionByName(new).unionByName(repeated))
+    again = warehouse.timesheet_fact_table(spark, grown, database="wh_test_facts", root=root)
+    assert (again.count(), again.agg(F.sum("Hours")).first()[0]) == (rows + 1, hours + march.first().Hours)
+    assert {f.split("WORKMONTH=")[1][:10] for f in files().keys() ^ before.keys()} == {"2016-03-01"}
+    assert spark.table("wh_test_facts.TIMESHEET_FACTS").count() == rows + 1
+    fewer = copied_source(spark, odd, tmp_path / "fewer", timesheets=entries.where("Date < '2016-01-01'"))
+    kept = warehouse.timesheet_fact_table(spark, fewer, database="wh_test_facts", root=root)
+    assert kept.count() == spark.table("wh_test_facts.TIMESHEET_FACTS").count() == entries.where("Date < '2016-01-01'").select("ID").distinct().count()
+
+
 def test_scheduled_refresh_runs_all_stages(spark, odd, tmp_path):
     rows = warehouse.scheduled_refresh(spark, odd, database="wh_test_refresh", report_dir=str(tmp_path / "reports"), root=str(tmp_path / "wh")).collect()
     assert [r.Status for r in rows] == ["succeeded"] * 4
