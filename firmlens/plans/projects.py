@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlens.functions.columns import exact_sum
 from firmlens.operators import allocation as al
 from firmlens.operators import delivery as dl
 from firmlens.operators import finance as fin
 from firmlens.operators import staffing as st
+from firmlens.operators.common import number_rows
 from firmlens.rules import TEAM_SHARE
 from firmlens.schemas import TABLE_SCHEMAS
-from firmlens.session import ensure_checkpoint_dir, source_work_path
+from firmlens.session import WorkTables, ensure_checkpoint_dir, source_work_path
 from firmlens.sources.tables import Tables
 
 
@@ -166,34 +168,71 @@ def project_status_refresh(spark: SparkSession, source: str, target: str | None
     return spark.read.schema(TABLE_SCHEMAS["projects"]).parquet(f"{target}/projects.parquet")
 
 
-def plan_new_projects(spark: SparkSession, source: str, as_of: str = "2016-12-31") -> DataFrame:
-    """Plan the month's new projects end to end.
+def seated_team(projects: DataFrame, seats: DataFrame, history: DataFrame) -> DataFrame:
+    """Team rows of newly staffed projects: the manager and everyone who got a seat, with their roles.
 
-    New projects are those not started whose planned start falls in the
-    month of ``as_of``. For each: planned dates and hours, seats offered and
-    filled from the available pool, the deliverables' expense budget, and the
-    estimated labour cost, revenue and quote from the current team.
+    ``seats`` comes from ``staff_projects``. Assignments start with the project and are open.
+    """
+    people = seats.select("ProjectID", F.col("ManagerID").alias("ConsultantID"), F.lit("Project Manager").alias("Role")).distinct().unionByName(
+        seats.where(F.col("ConsultantID").isNotNull()).select("ProjectID", "ConsultantID", "Role")
+    )
+    started = people.join(projects.select("ProjectID", F.col("PlannedStartDate").alias("StartDate")), "ProjectID")
+    team = number_rows(started, [F.col("ProjectID"), F.col("Role") != "Project Manager", F.col("ConsultantID")], "ID")
+    roles = st.assign_roles(team, history).select("ID", "TitleID", F.col("Role").alias("_role"))
+    return team.join(roles, "ID").select("ID", "ProjectID", "ConsultantID", "TitleID", F.col("_role").alias("Role"), "StartDate", F.lit(None).cast("date").alias("EndDate"))
+
+
+def plan_new_projects(spark: SparkSession, source: str, as_of: str = "2016-12-31") -> DataFrame:
+    """Plan the month's new projects end to end, one row per project.
+
+    New projects are those not started whose planned start falls in the month of
+    ``as_of``. Their dates and hours are planned, seats are filled from the people
+    available, and everything after that follows from the people seated: roles, labour
+    cost, an expense budget per deliverable, and the quote (labour at the rate card
+    plus billable expenses). Deliverables are laid end to end over the planned window
+    and share the quote of a fixed-price project by their hours. ``Team`` and
+    ``Deliverables`` are arrays, as both are small for any project.
     """
     t = Tables(spark, source)
-    d = dt.date.fromisoformat(as_of)
-    month = F.trunc(F.lit(d), "month")
+    work = WorkTables(spark, "plan_new_projects")
+    month = F.trunc(F.lit(dt.date.fromisoformat(as_of)), "month")
     new = t.projects.where((F.col("Status") == "Not Started") & (F.trunc("PlannedStartDate", "month") == month))
     dates = dl.project_plan_dates(new, t.project_plans)
+    planned = new.drop("PlannedEndDate", "PlannedHours").join(
+        dates.select("ProjectID", F.col("PlanEnd").alias("PlannedEndDate"), F.col("PlanHours").cast("int").alias("PlannedHours")), "ProjectID"
+    )
     availability = st.consultant_availability(t.consultants, t.title_history, t.project_team, as_of, exclude_leavers=True)
-    seats = al.staff_projects(new, t.project_plans, t.project_team, t.title_history, availability, TEAM_SHARE, as_of)
-    staffed = seats.groupBy("ProjectID").agg(F.count(F.lit(1)).alias("SeatsPlanned"), F.count("ConsultantID").alias("SeatsFilled"))
-    financials = fin.project_financials(new, t.project_team, t.project_plans, t.consultants, t.title_history)
-    budget = fin.expense_budget(financials, t.deliverables).groupBy("ProjectID").agg(F.sum("Amount").alias("ExpenseBudget"))
-    return (
-        dates.join(staffed, "ProjectID", "left")
-        .join(financials.select("ProjectID", "LabourCost", "Revenue", "QuotedAmount"), "ProjectID", "left")
-        .join(budget, "ProjectID", "left")
-        .select(
-            "ProjectID", "PlanEnd", "PlanHours", "TargetHours", "BandMin", "BandMax",
-            F.coalesce("SeatsPlanned", F.lit(0)).alias("SeatsPlanned"),
-            F.coalesce("SeatsFilled", F.lit(0)).alias("SeatsFilled"),
-            "LabourCost", "ExpenseBudget", "Revenue", "QuotedAmount",
-        )
+    seats = work.write(al.staff_projects(new, t.project_plans, t.project_team, t.title_history, availability, TEAM_SHARE, as_of), "seats")
+    team = work.write(seated_team(new, seats, t.title_history), "team")
+    deliverables = dl.schedule_deliverables(planned, t.project_plans)
+
+    # The plan documents' old expense lines are replaced by the new budget.
+    labour = fin.project_financials(planned, team, t.project_plans.where(F.lit(False)), t.consultants, t.title_history)
+    budget = fin.expense_budget(labour, deliverables).groupBy("ProjectID").agg(
+        exact_sum(F.col("Amount")).alias("ExpenseBudget"), exact_sum(F.when(F.col("IsBillable"), F.col("Amount"))).alias("_billable")
+    )
+    revenue = F.col("Revenue") + F.coalesce("_billable", F.lit(0.0))
+    money = work.write(labour.join(budget, "ProjectID", "left").select(
+        "ProjectID", "LabourCost", "ExpenseBudget", revenue.alias("Revenue"), F.round(revenue, 0).cast("decimal(18,2)").alias("QuotedAmount")
+    ), "money")
+    quoted = planned.drop("Price").join(money.select("ProjectID", F.col("QuotedAmount").alias("Price")), "ProjectID")
+    priced = deliverables.join(fin.prorate_price(quoted, deliverables).select("DeliverableID", "ProjectID", "Price"), ["ProjectID", "DeliverableID"], "left")
+
+    def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.groupBy("ProjectID").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias(name))
+
+    filled = seats.groupBy("ProjectID").agg(F.count(F.lit(1)).alias("SeatsPlanned"), F.count("ConsultantID").alias("SeatsFilled"))
+    parts = [
+        filled, money, listed(team, "Team", "ID", "ConsultantID", "TitleID", "Role"),
+        listed(priced, "Deliverables", "PlannedStartDate", "DeliverableID", "DueDate", "PlannedHours", "Price"),
+    ]
+    plan = new.select("ProjectID", "Type", "PlannedStartDate").join(dates, "ProjectID")
+    for part in parts:
+        plan = plan.join(part, "ProjectID", "left")
+    return plan.select(
+        "ProjectID", "Type", "PlannedStartDate", "PlanEnd", "PlanHours", "TargetHours", "BandMin", "BandMax",
+        F.coalesce("SeatsPlanned", F.lit(0)).alias("SeatsPlanned"), F.coalesce("SeatsFilled", F.lit(0)).alias("SeatsFilled"),
+        F.transform("Team", lambda m: m.dropFields("ID")).alias("Team"), "Deliverables", "LabourCost", "ExpenseBudget", "Revenue", "QuotedAmount",
     )
 
 
