@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from firmlens.llm.tables import corpus_table, written
 
-_BETWEEN = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+_BETWEEN = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _words(text: Column) -> Column:
-    """Words of a lower-cased text: digits, letters and all characters beyond ASCII."""
+    """Words of a text: digits, letters and all characters beyond ASCII."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), _BETWEEN), lambda word: word != "")
 
 
@@ -67,10 +67,11 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     k = min(5, shortest)
     span = min(window, shortest) - k + 1
 
-    # Lower case beyond A-Z only makes this first search a little wider.
+    # Words that agree in all but the case of A-Z also agree once each is lower-cased as a whole, which is quicker.
+    # Some more words agree then; the places found are compared by A-Z only.
     plain = items.select(F.transform("item_words", F.lower).alias("words")).withColumn("runs", _runs("words", k))
     marks = plain.select(F.explode(_fingerprints("runs", span)).alias("mark")).distinct()
-    counted = texts.select("id", _words(F.lower("text")).alias("words")).select("id", F.size("words").cast("long").alias("n_words"), _runs("words", k).alias("runs"))
+    counted = texts.select("id", F.transform(_words(F.col("text")), F.lower).alias("words")).select("id", F.size("words").cast("long").alias("n_words"), _runs("words", k).alias("runs"))
     marked = written(counted.select("id", "n_words", _fingerprints("runs", span).alias("marks")), "fingerprints")
     met = marked.select("id", F.explode("marks").alias("mark")).join(marks, "mark", "left_semi").select("id").distinct()
 
