@@ -107,7 +107,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     suspects = docs.select(text.alias("text"), mark(F.xxhash64(text))).join(shared, "mark", "left_semi")
     groups = suspects.groupBy("text").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     groups = work.write(groups.select(F.sha2("text", 256).alias("text_sha256"), "group_size"), "groups")
-    last = rows.join(groups, "text_sha256", "left_semi").groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("last"))
+    # Counted down to one row for each text before the join, so that no task gets all copies of one.
+    last = rows.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("last"))
     stays = work.write(groups.join(last, "text_sha256"), "stays")
     return rows.join(stays, "text_sha256", "left").select(
         "doc_id",

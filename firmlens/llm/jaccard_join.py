@@ -23,17 +23,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm.tables import connected_components, corpus_table, written
+from firmlens.llm.tables import connected_components, corpus_table
 from firmlens.llm.text_arrays import LOWER, blocks, mix, span_hashes, texts_of, words_of
+from firmlens.session import WorkTables
 
 _BITMAP_LONGS = 16
-_COUNT_BITS = 17
+#: Cells of the table of n-gram counts, and the parts in which tasks send it, both as powers of two.
+_COUNT_BITS = 20
+_PART_BITS = 6
 _SPREAD = np.array([0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -93,14 +97,22 @@ def commonness(documents: DataFrame, rule: Threshold) -> np.ndarray:
             for batch in blocks(batches, "text"):
                 grams = _grams(batch.column("text"), rule.n)[1]
                 total += np.bincount((grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+        parts = [compress(part.tobytes(), 1) for part in np.split(total, 1 << _PART_BITS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    cells = documents.mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = cells.toArrow()  # one row for each cell of the fixed table at most
-    magnitude = np.zeros(1 << _COUNT_BITS, np.uint64)
-    magnitude[found.column("cell").to_numpy()] = np.log2(found.column("n").to_numpy()) * 2
-    return magnitude
+    def added(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(1 << _COUNT_BITS - _PART_BITS, np.int64), 0
+        for batch in group:
+            part = batch.column("part")[0].as_py()
+            for counts in batch.column("counts"):
+                total += np.frombuffer(decompress(counts.as_py()), np.int64)
+        magnitude = (np.log2(np.maximum(total, 1)) * 2).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([magnitude.tobytes()], pa.binary())], ["part", "counts"])
+
+    parts = documents.mapInArrow(counted, "part long, counts binary").groupBy("part").applyInArrow(added, "part long, counts binary")
+    # One byte for each cell of the fixed table.
+    found = {row.part: np.frombuffer(row.counts, np.uint8) for row in parts.collect()}
+    return np.concatenate([found[part] for part in sorted(found)]) if found else np.zeros(1 << _COUNT_BITS, np.uint8)
 
 
 def _in_common(size):
@@ -114,7 +126,7 @@ def _tiles(grams: np.ndarray, rule: Threshold, common: np.ndarray) -> np.ndarray
     least = -(-size * rule.part // rule.whole)
     if least == size and size * rule.whole // rule.part == size:
         return np.zeros(0, np.uint64)  # so small that only equal sets link
-    rarity = common[(grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)] << np.uint64(57) | grams >> np.uint64(7)
+    rarity = common[(grams >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(57) | grams >> np.uint64(7)
     count = min(size, size - least + _in_common(size))
     rarest = grams[np.argpartition(rarity, count - 1)[:count]]
     number, top = rule.band(size)
@@ -137,29 +149,65 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(limits), pa.array(values))
 
 
-def signatures(documents: DataFrame, rule: Threshold, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, size of its set, class (the set's hash), bitmap and tiles."""
+def _class(grams: np.ndarray) -> int:
+    """The hash of a whole set; 0 for an empty one."""
+    return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams)))[0]) - (1 << 63) if len(grams) else 0
+
 
-    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+def signatures(rows: DataFrame, rule: Threshold) -> DataFrame:
+    """Per row of id and text: id, size of its set, class (the set's hash), bitmap and tiles."""
     common = commonness(rows.select("text"), rule)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in blocks(batches, "text"):
-                sizes, classes, maps, tiles = [], [], [], []
-                for grams in ngram_sets(batch.column("text"), rule.n):
-                    sizes.append(len(grams))
-                    classes.append(int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams)))[0]) - (1 << 63) if len(grams) else 0)
-                    maps.append(_bitmap(grams))
-                    tiles.append(_tiles(grams, rule, common) if len(grams) else grams)
+                sets = [(len(grams), _class(grams), _bitmap(grams), _tiles(grams, rule, common) if len(grams) else grams) for grams in ngram_sets(batch.column("text"), rule.n)]
+                sizes, classes, maps, tiles = zip(*sets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), _lists(maps), _lists(tiles)],
+                    [batch.column("id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), _lists(list(maps)), _lists(list(tiles))],
                     ["id", "size", "class", "bitmap", "tiles"],
                 )
 
     return rows.mapInArrow(signed, "id long, size long, class long, bitmap array<long>, tiles array<long>")
 
 
+def shared_tiles(signed: DataFrame) -> DataFrame:
+    """Tiles in which different sets meet: tile, class and head, the tile's smallest class.
+
+    Tiles outnumber everything else here, so they are shuffled once. Equal sets of a
+    batch send theirs once.
+    """
+
+    def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, first = np.unique(batch.column("class").to_numpy(), return_index=True)
+            tiles = batch.column("tiles").take(pa.array(first))
+            yield pa.RecordBatch.from_arrays([tiles.flatten(), pa.array(np.repeat(classes, np.diff(tiles.offsets.to_numpy())))], ["tile", "class"])
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted; of the tile reached so far only its head and the last class are held.
+        at = head = last = None
+        alone = True
+        for batch in batches:
+            tile, own = batch.column("tile").to_numpy(), batch.column("class").to_numpy()
+            if not len(tile):
+                continue
+            fresh = np.append(at is None or tile[0] != at, tile[1:] != tile[:-1])
+            kept = fresh | np.append(own[0] != last, own[1:] != own[:-1])
+            tile, own, fresh = tile[kept], own[kept], fresh[kept]
+            if not len(tile):
+                continue
+            begin = np.maximum.accumulate(np.where(fresh, np.arange(len(tile)), -1))
+            heads = np.where(begin >= 0, own[begin], 0 if head is None else head)
+            second = ~fresh & np.append(alone, fresh[:-1])
+            columns = [np.concatenate([x[~fresh], y[second]]) for x, y in ((tile, tile), (own, heads), (heads, heads))]
+            at, head, last, alone = tile[-1], heads[-1], own[-1], bool(fresh[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["tile", "class", "head"])
+
+    spread = signed.select("class", "tiles").mapInArrow(tiled, "tile long, class long").repartition("tile").sortWithinPartitions("tile", "class")
+    return spread.mapInArrow(met, "tile long, class long, head long")
+
+
 def _sets(documents: DataFrame, rule: Threshold) -> DataFrame:
     """The sets of texts (class, head, text) as sorted arrays."""
 
@@ -206,15 +254,13 @@ def _may_link(rule: Threshold) -> Column:
 
 def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, size (of its n-gram set), component (smallest id reachable by links)."""
-    signed = written(signatures(documents, rule, key, text), "signatures")
-    classes = written(
-        signed.where("size > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("size").alias("size")), "classes"
-    )
-
-    # Tiles in which different sets meet, with each tile's smallest class as its head.
-    members = signed.select("class", F.explode("tiles").alias("tile"))
-    heads = members.groupBy("tile").agg(F.min("class").alias("head"), F.max("class").alias("last")).where("head != last")
-    shared = written(members.join(heads.select("tile", "head"), "tile").distinct(), "tiles")
+    work = WorkTables(documents.sparkSession, "near-duplicates")
+    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    tiled = work.write(signatures(texts, rule), "tiled")
+    signed = work.write(tiled.drop("tiles"), "signatures")
+    classes = work.write(signed.where("size > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("size").alias("size")), "classes")
+    shared = work.write(shared_tiles(tiled), "tiles")
+    work.remove("tiled")
     maps = signed.join(classes.select("id"), "id", "left_semi").select("class", "size", "bitmap")
 
     def side(letter: str) -> DataFrame:
@@ -226,16 +272,26 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
     # Every set is first compared with the head it meets most often; its array travels once, to that head.
     often = shared.groupBy("class", "head").count().groupBy("class").agg(F.max_by("head", F.struct("count", "head")).alias("b"))
     likely = bounded(often.where("class != b").select(F.col("class").alias("a"), "b")).select(F.col("a").alias("class"), F.col("b").alias("head"))
-    met = written(often.select("class").join(likely, "class", "left").join(classes, "class"), "met")
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = written(_sets(texts.join(met.hint("shuffle_hash"), "id"), rule), "sets")
+    likely = work.write(likely, "likely")
+
+    def sets_of(named: DataFrame, name: str) -> DataFrame:
+        """The sets of the classes in ``named`` (class, head), read from one text of each."""
+        wanted = work.write(named.join(classes, "class"), f"{name}-ids")
+        # While few ids are asked for they are broadcast, and no other text is shuffled.
+        asked = texts.join(wanted.select("id"), "id", "left_semi")
+        return work.write(_sets(asked.join(wanted.hint("shuffle_hash"), "id"), rule), name)
+
+    # Only sets that pass the bound in some pair are read.
+    met = likely.select("class").union(likely.select("head")).distinct().join(likely, "class", "left")
+    sets = sets_of(met, "sets")
 
-    def side_set(letter: str) -> DataFrame:
+    def side_set(letter: str, sets: DataFrame) -> DataFrame:
         return sets.select(F.col("class").alias(letter), F.col("grams").alias(f"grams_{letter}"))
 
-    heads = side_set("b").join(likely.select(F.col("head").alias("b")).distinct(), "b", "left_semi")
+    heads = side_set("b", sets).join(likely.select(F.col("head").alias("b")).distinct(), "b", "left_semi")
     to_heads = sets.where("head is not null").select(F.col("class").alias("a"), F.col("head").alias("b"), F.col("grams").alias("grams_a"))
-    links = written(_exact(to_heads.join(heads, "b"), rule), "head-links")
+    links = work.write(_exact(to_heads.join(heads, "b"), rule), "head-links")
+    work.remove("sets")
     part = connected_components(links)
 
     # What is still apart within a tile is compared across components.
@@ -243,13 +299,18 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
         "tile", "class", "head", F.coalesce("root", "class").alias("root")
     )
     mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_tiles = written(placed.join(mixed.select("tile"), "tile"), "open-tiles")
+    open_tiles = work.write(placed.join(mixed.select("tile"), "tile"), "open-tiles")
+    work.remove("tiles")
     one = open_tiles.join(side("a"), F.col("class") == F.col("a")).select("tile", F.col("root").alias("root_a"), "a", "size_a", "bitmap_a")
     two = open_tiles.join(side("b"), F.col("class") == F.col("b")).select("tile", F.col("root").alias("root_b"), "b", "size_b", "bitmap_b")
     across = one.join(two, "tile").where((F.col("root_a") < F.col("root_b")) & _may_link(rule))
     across = across.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first(F.least("size_a", "size_b")).alias("size"))
-    across = written(across.where(F.col("met") >= 1 + F.floor(F.col("size") / 50)).select("a", "b"), "pairs")
-    more = written(links.union(_exact(across.join(side_set("a"), "a").join(side_set("b"), "b"), rule)), "links")
+    across = work.write(across.where(F.col("met") >= 1 + F.floor(F.col("size") / 50)).select("a", "b"), "pairs")
+    work.remove("open-tiles")
+    apart = across.select(F.col("a").alias("class")).union(across.select("b")).distinct().withColumn("head", F.lit(None).cast("long"))
+    sets = sets_of(apart, "other-sets")
+    more = work.write(links.union(_exact(across.join(side_set("a", sets), "a").join(side_set("b", sets), "b"), rule)), "links")
+    work.remove("other-sets")
 
     part = connected_components(more).withColumnRenamed("node", "class")
     named = classes.join(part, "class", "left").withColumn("root", F.coalesce("root", "class"))
