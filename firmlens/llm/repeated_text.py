@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.llm.suffix_groups import suffix_array
-from firmlens.llm.tables import corpus_table, written
+from firmlens.llm.tables import corpus_table, with_row_ids, written
 from firmlens.llm.text_arrays import Texts, blocks, mix, span_hashes, texts_of
 
 _SEGMENT = "anchor long, content long, id long, start long, n long, lead long"
@@ -254,23 +254,10 @@ def repeated_spans(documents: DataFrame, rule: Repeats = Repeats()) -> DataFrame
     return spans.select("id", "start", (F.col("start") + F.col("n") + rule.length - 1).alias("end"))
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with a number ``id`` for each that rises with ``doc``; rows without ``doc`` come first.
-
-    Ids that are there and differ serve as they are. Otherwise rows with one id have to
-    be told apart, and all rows are numbered and written once.
-    """
-    unclear = rows.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc is null")
-    if unclear.isEmpty():
-        return rows.withColumn("id", F.col("doc"))
-    numbered = rows.repartitionByRange("doc").sortWithinPartitions("doc", "text").withColumn("id", F.monotonically_increasing_id())
-    return written(numbered, "numbered-texts")
-
-
 def without_repeats(documents: DataFrame, rule: Repeats = Repeats(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept, the bytes that stay."""
     rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    rows = _with_row_ids(rows)
+    rows = with_row_ids(rows, "doc", "id")
     spans = repeated_spans(rows.where("text is not null").select("id", "text"), rule)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

@@ -32,6 +32,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with a number ``name`` of their own that rises with ``key``; rows without a key come first.
+
+    Keys that are there and differ serve as they are. Otherwise rows with one key have to
+    be told apart, and all rows are numbered and written once.
+    """
+    unclear = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col(key).isNull())
+    if unclear.isEmpty():
+        return rows.withColumn(name, F.col(key).cast("long"))
+    numbered = rows.repartitionByRange(key).sortWithinPartitions(key, "text").withColumn(name, F.monotonically_increasing_id())
+    return written(numbered, "numbered-rows")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of ``links`` (a long, b long).
 

@@ -218,3 +218,16 @@ def test_first_of_repeated_rows_keeps_its_text(spark):
 def test_pipeline_on_smallest_data(spark):
     pieces = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert pieces.count() > 0
+
+
+def test_pipeline_tells_rows_with_one_id_apart(spark):
+    mail = "Write to jo.do@mail.example.org today. "
+    texts = [prose(s, 120) for s in range(40)]
+    rows = [(i, t, "xx", "s", len(t)) for i, t in enumerate(texts)] + [(None, mail + prose(50, 120), "xx", "s", 1), (None, prose(51, 120), "xx", "s", 1), (7, texts[7], "xx", "s", 1), (7, prose(52, 120), "xx", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    apart = corpus_pipeline.near_duplicate_texts(spark, docs, source)
+    assert apart.columns == docs.columns and sorted(r.text for r in apart.collect()) == sorted({r[1] for r in rows})
+    assert corpus_pipeline.quality(spark, docs, source).where("doc_id is null").count() == 2
+    clean = corpus_pipeline.personal_data_masked(spark, docs, source).collect()
+    assert len(clean) == len(rows) and sum("[email]" in r.text for r in clean) == 1 and not any("@" in r.text for r in clean)
