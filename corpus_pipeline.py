@@ -15,32 +15,43 @@ from firmlens.llm.jaccard_join import Threshold, near_duplicates
 from firmlens.llm.packing import Limits, pack_texts
 from firmlens.llm.personal_data import masked
 from firmlens.llm.quality_outliers import judged
-from firmlens.llm.tables import corpus_table, written
+from firmlens.llm.tables import corpus_table, with_row_ids, written
 from firmlens.llm.tokens import tokenizer_path
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+_ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, so that rows with one doc_id or none are told apart."""
+    return with_row_ids(docs, "doc_id", _ROW)
+
+
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(ids.select(F.col("id").alias(_ROW)).hint("shuffle_hash"), _ROW, "left_semi").drop(_ROW)
 
 
 def quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents inside the plain limits that are no outliers of their language and source."""
-    return _only(docs, judged(docs).where("kept"))
+    rows = _keyed(docs)
+    return _only(rows, judged(rows, key=_ROW).where("kept"))
 
 
 def near_duplicate_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group linked by 0.8 of their five-word shingles."""
-    return _only(docs, near_duplicates(docs, Threshold(n=5, part=80, whole=100)).where("id = component"))
+    """One document, the first by doc_id, of each group linked by 0.8 of their five-word shingles."""
+    rows = _keyed(docs)
+    return _only(rows, near_duplicates(rows, Threshold(n=5, part=80, whole=100), key=_ROW).where("id = component"))
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents of which less than one word in 20 is text of the benchmark."""
-    return _only(docs, contamination(docs, corpus_table(spark, source, "benchmark")).where("not contaminated"))
+    rows = _keyed(docs)
+    return _only(rows, contamination(rows, corpus_table(spark, source, "benchmark"), key=_ROW).where("not contaminated"))
 
 
 def personal_data_masked(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return masked(docs)
+    return masked(_keyed(docs), key=_ROW).drop(_ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
