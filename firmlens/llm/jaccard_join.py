@@ -22,6 +22,7 @@ empty result. Sets and classes are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from zlib import compress, decompress
 
@@ -241,6 +242,18 @@ def _exact(pairs: DataFrame, rule: Threshold) -> DataFrame:
     return common.where(rule.linked(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
+@contextmanager
+def _pairs_at_once(spark: SparkSession, rows: int = 256) -> Iterator[None]:
+    """Within it, so many rows go to a Python worker at once: rows with two whole sets are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _may_link(rule: Threshold) -> Column:
     """Upper bound of the overlap: every bit that only one set has stands for an element the other lacks."""
 
@@ -290,7 +303,8 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
 
     heads = side_set("b", sets).join(likely.select(F.col("head").alias("b")).distinct(), "b", "left_semi")
     to_heads = sets.where("head is not null").select(F.col("class").alias("a"), F.col("head").alias("b"), F.col("grams").alias("grams_a"))
-    links = work.write(_exact(to_heads.join(heads, "b"), rule), "head-links")
+    with _pairs_at_once(documents.sparkSession):
+        links = work.write(_exact(to_heads.join(heads, "b"), rule), "head-links")
     work.remove("sets")
     part = connected_components(links)
 
@@ -309,7 +323,8 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
     work.remove("open-tiles")
     apart = across.select(F.col("a").alias("class")).union(across.select("b")).distinct().withColumn("head", F.lit(None).cast("long"))
     sets = sets_of(apart, "other-sets")
-    more = work.write(links.union(_exact(across.join(side_set("a", sets), "a").join(side_set("b", sets), "b"), rule)), "links")
+    with _pairs_at_once(documents.sparkSession):
+        more = work.write(links.union(_exact(across.join(side_set("a", sets), "a").join(side_set("b", sets), "b"), rule)), "links")
     work.remove("other-sets")
 
     part = connected_components(more).withColumnRenamed("node", "class")
