@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmlens.functions.columns import lit_date, month_start, trimmed_key
 from firmlens.operators.timesheets import booked_hours_monthly
 from firmlens.rules import EXPENSE_CATEGORIES, UNIT_COST_MULTIPLIER
+from firmlens.schemas import UNIT_COSTS
 
 _H = "decimal(12,1)"
 
@@ -125,7 +126,7 @@ def _monthly_unit_costs(unit_costs: DataFrame) -> DataFrame:
 
 def indirect_costs(
     calendar: DataFrame,
-    unit_costs: DataFrame,
+    unit_costs: DataFrame | None = None,
     labour_base: float = 125000.0,
     other_base: float = 30000.0,
     inflation: float = 0.005,
@@ -154,6 +155,8 @@ def indirect_costs(
         known = F.coalesce(F.last(cost, ignorenulls=True).over(upto).cast("double"), F.lit(base))
         return F.greatest(F.lit(0.0), known * (F.lit(1.0) + rate) * mult) * season
 
+    if unit_costs is None:
+        unit_costs = calendar.sparkSession.createDataFrame([], UNIT_COSTS)
     # Months before a unit's first reported one still move its inflation rate.
     months = calendar.join(_monthly_unit_costs(unit_costs), ["BusinessUnitID", "MonthEnd"], "full").select(
         "BusinessUnitID", "MonthEnd", "MonthIndex", "FirstMonth", level("_labour", labour_base).alias("xl"), level("_other", other_base).alias("xo"),
