@@ -64,6 +64,8 @@ def test_surveys_hold_the_latest_usable_replies(spark):
     ]
     projects = spark.createDataFrame([(i, 7, "In Progress" if i == 2 else "Completed", DAY) for i in range(1, 6)], "ProjectID long, ClientID long, Status string, ActualEndDate date")
     answers = documents.feedback_answers(projects, spark.createDataFrame(replies, SURVEY_REPLIES))
-    assert sorted(tuple(r) for r in answers.collect()) == [(1, 7, DAY, 4, None, "Très bien\nmerci", None), (4, 7, DAY, None, None, None, "More time")]
+    silent = [(i, 7, DAY, None, None, None, None) for i in (3, 5)]
+    found = sorted((tuple(r) for r in answers.collect()), key=lambda r: r[0])
+    assert found == sorted([(1, 7, DAY, 4, None, "Très bien\nmerci", None), (4, 7, DAY, None, None, None, "More time"), *silent], key=lambda r: r[0])
     surveys = {r.projectID: ([(a.questionID, a.responseValue) for a in r.responses], r.overallSatisfaction) for r in documents.feedback_documents(answers).collect()}
-    assert surveys == {1: ([("Q1", "4"), ("Q3", "Très bien\nmerci")], "4.0"), 4: ([("Q4", "More time")], None)}
+    assert surveys == {1: ([("Q1", "4"), ("Q3", "Très bien\nmerci")], "4.0"), 4: ([("Q4", "More time")], None), 3: ([], None), 5: ([], None)}
