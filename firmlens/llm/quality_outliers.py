@@ -2,15 +2,16 @@
 
 Every document gets counts of words, symbols, repeated lines and repeated word
 windows. Documents inside the plain limits become vectors of transformed rates.
-For each language and source the minimum-covariance-determinant estimate of
-centre and scatter is found by concentration steps from two starts: estimate
-from the subset that lies closest, measure again, repeat, and keep the start that
-ends with the smaller determinant. A document goes when its Mahalanobis distance
-from its own group's estimate is beyond the cut.
+For each language, and for each source within it, the minimum-covariance-determinant
+estimate of centre and scatter is found by concentration steps from two starts:
+estimate from the subset that lies closest, measure again, repeat, and keep the start
+that ends with the smaller determinant. A source is judged by a mean of both, in which
+its own estimate weighs the more, the more documents it has. A document goes when its
+Mahalanobis distance from that mean is beyond the cut.
 
 Everything is DataFrame expressions. Group estimates are joined back by group and
 all group figures are aggregated map-side, so a source with most of the rows is no
-burden. Sources with few documents share the estimate of their language.
+burden.
 
 Defined results for odd rows: a null or empty text has zero counts and fails the
 limits; a null language or source is a group like any other; repeated rows count
@@ -34,11 +35,11 @@ _SYMBOLS = "#*$%&|<>"
 @dataclass(frozen=True)
 class Cut:
     """``core``: share of a group that estimates rest on; ``distance``: largest squared distance kept;
-    ``smallest``: documents a source needs for its own estimate."""
+    ``prior``: documents with which a source's own estimate weighs as much as its language's."""
 
     core: float = 0.75
     distance: float = 60.0
-    smallest: int = 200
+    prior: int = 30
     steps: int = 3
 
 
@@ -50,6 +51,8 @@ _RATES = {
     "repeats": (lambda: F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.15),
 }
 _P = len(_RATES)
+_PAIRS = [(i, j) for i in range(_P) for j in range(i + 1)]
+_SCATTER = [f"s_{i}_{j}" for i, j in _PAIRS]
 #: Parts into which a group's vectors are dealt.
 _SALTS = 64
 
@@ -101,11 +104,11 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     return rows.withColumn("n_repeat_words", covered).drop("_place", "_windows", "_at")
 
 
-def _inverse_root(scatter: list[list[Column]], rows: DataFrame, keep: list[str]) -> DataFrame:
-    """``rows`` with the inverse of the scatter's Cholesky factor in columns w_i_j and log_det."""
+def _inverse_root(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``rows`` with the inverse of the Cholesky factor of the scatter s_i_j in columns w_i_j, and log_det."""
     for i in range(_P):
         for j in range(i + 1):
-            rest = scatter[i][j]
+            rest = F.col(f"s_{i}_{j}")
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             rows = rows.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
@@ -116,7 +119,7 @@ def _inverse_root(scatter: list[list[Column]], rows: DataFrame, keep: list[str])
                 total = total - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             rows = rows.withColumn(f"w_{i}_{j}", total / F.col(f"l_{i}_{i}"))
     log_det = sum((F.log(F.col(f"l_{i}_{i}")) for i in range(1, _P)), F.log(F.col("l_0_0")))
-    roots = [f"w_{i}_{j}" for i in range(_P) for j in range(i + 1)]
+    roots = [f"w_{i}_{j}" for i, j in _PAIRS]
     return rows.select(*keep, *[f"m_{i}" for i in range(_P)], *roots, log_det.alias("log_det"))
 
 
@@ -133,7 +136,7 @@ def _spread(groups: DataFrame) -> DataFrame:
 
 
 def _estimates(vectors: DataFrame, cut: Cut) -> DataFrame:
-    """Per group: centre, inverse scatter root and determinant of the closest ``core`` of its vectors."""
+    """Per group: centre m_i and scatter s_i_j of the closest ``core`` of its vectors."""
     floors = [floor for _, floor in _RATES.values()]
     middle = vectors.groupBy("group").agg(*[F.percentile_approx(f"x_{i}", 0.5).alias(f"m_{i}") for i in range(_P)])
     scaled = [F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")) / F.lit(floors[i]) for i in range(_P)]
@@ -145,19 +148,29 @@ def _estimates(vectors: DataFrame, cut: Cut) -> DataFrame:
     for _ in range(cut.steps):
         limit = placed.groupBy("group", "start").agg(F.percentile_approx("d", cut.core).alias("limit"))
         core = placed.join(_spread(limit), ["group", "start", "salt"]).where("d <= limit")
-        pairs = [(i, j) for i in range(_P) for j in range(i + 1)]
         sums = core.groupBy("group", "start").agg(
             *[F.avg(f"x_{i}").alias(f"m_{i}") for i in range(_P)],
-            *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in pairs],
+            *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in _PAIRS],
         )
         # The closest part of a normal sample is less spread than the whole; 1.9 makes up for the core of three quarters.
-        scatter = [[F.col(f"c_{i}_{j}") * 1.9 + (floors[i] ** 2 if i == j else 0.0) for j in range(i + 1)] for i in range(_P)]
-        found = written(_inverse_root(scatter, sums, ["group", "start"]), "scatter")
+        sums = sums.withColumns({f"s_{i}_{j}": F.col(f"c_{i}_{j}") * 1.9 + (floors[i] ** 2 if i == j else 0.0) for i, j in _PAIRS})
+        found = written(_inverse_root(sums, ["group", "start", *_SCATTER]), "scatter")
         starts = F.explode(F.array(F.lit(0), F.lit(1))).alias("start")
         placed = vectors.select("group", "salt", *[f"x_{i}" for i in range(_P)], starts).join(_spread(found), ["group", "start", "salt"]).withColumn("d", _distance())
         placed = placed.select("group", "salt", "start", "d", *[f"x_{i}" for i in range(_P)])
     best = found.groupBy("group").agg(F.min_by(F.struct(*[c for c in found.columns if c != "group"]), F.struct("log_det", "start")).alias("b"))
-    return best.select("group", "b.*").drop("start", "log_det")
+    return written(best.select("group", *[f"b.m_{i}" for i in range(_P)], *[f"b.{c}" for c in _SCATTER]), "estimates")
+
+
+def _blended(sources: DataFrame, estimates: DataFrame, prior: int) -> DataFrame:
+    """Per source (own, whole: its group and its language's; n): the weighed mean of both estimates, as ``group``."""
+    columns = [*[f"m_{i}" for i in range(_P)], *_SCATTER]
+    own = estimates.select(F.col("group").alias("own"), F.struct(*columns).alias("o"))
+    whole = estimates.select(F.col("group").alias("whole"), F.struct(*columns).alias("l"))
+    weight = F.col("n") / (F.col("n") + prior)
+    means = [(weight * F.col(f"o.{c}") + (1 - weight) * F.col(f"l.{c}")).alias(c) for c in columns]
+    rows = sources.join(own, "own").join(whole, "whole").select(F.col("own").alias("group"), *means)
+    return written(_inverse_root(written(rows, "blended"), ["group"]), "blended-roots").drop("log_det")
 
 
 def judged(documents: DataFrame, cut: Cut = Cut(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,19 +178,22 @@ def judged(documents: DataFrame, cut: Cut = Cut(), key: str = "doc_id", text: st
     rows = documents.select(F.col(key).alias("id"), F.col("lang").alias("lang"), F.col("source").alias("source"), F.col(text).alias("text"))
     stats = text_statistics(rows)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    stats = written(stats.withColumn("base_failed", failed), "statistics")
-
-    good = stats.where(~F.col("base_failed"))
-    sizes = good.groupBy("lang", "source").agg((F.count(F.lit(1)) >= cut.smallest).alias("own"))
-    sizes = sizes.select(F.struct("lang", "source").alias("full"), "own")
-    vectors = good.select("id", F.struct("lang", "source").alias("full"), *[rate().alias(f"x_{i}") for i, (rate, _) in enumerate(_RATES.values())])
-    vectors = vectors.join(sizes, F.to_json(vectors.full) == F.to_json(sizes.full)).drop(sizes.full)
-    group = F.to_json(F.struct(F.col("full.lang").alias("lang"), F.when(F.col("own"), F.col("full.source")).alias("source"), F.col("own").alias("own")))
-    salt = F.pmod(F.xxhash64("id", "x_0"), F.lit(_SALTS)).cast("int").alias("salt")
-    vectors = written(vectors.select("id", group.alias("group"), salt, *[f"x_{i}" for i in range(_P)]), "vectors")
-
-    far = vectors.join(_spread(_estimates(vectors, cut)), ["group", "salt"]).select(F.col("id"), _distance().alias("distance"))
-    return stats.join(far, "id", "left").withColumn("kept", F.coalesce(~F.col("base_failed") & (F.col("distance") <= cut.distance), F.lit(False)))
+    # A number for each row of the written table: rows with one id or none are told apart by it.
+    stats = written(stats.withColumns({"base_failed": failed, "_row": F.monotonically_increasing_id()}), "statistics")
+
+    own = F.to_json(F.struct("lang", "source", F.lit(True).alias("own")))
+    whole = F.to_json(F.struct("lang", F.lit(False).alias("own")))
+    salt = F.pmod(F.xxhash64("_row"), F.lit(_SALTS)).cast("int")
+    rates = {f"x_{i}": F.when(~F.col("base_failed"), rate()) for i, (rate, _) in enumerate(_RATES.values())}
+    rows = stats.withColumns({"own": own, "whole": whole, "salt": salt, **rates})
+    good = rows.where(~F.col("base_failed"))
+    vectors = written(good.select(F.explode(F.array("own", "whole")).alias("group"), "salt", *rates), "vectors")
+    sources = good.groupBy("own", "whole").agg(F.count(F.lit(1)).alias("n"))
+    groups = _spread(_blended(sources, _estimates(vectors, cut), cut.prior)).withColumnRenamed("group", "own")
+    far = rows.join(groups, ["own", "salt"], "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    return far.withColumn("kept", F.coalesce(F.col("distance") <= cut.distance, F.lit(False))).select(
+        "id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"
+    )
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
