@@ -4,7 +4,8 @@ Each micro-batch adds the entries whose ID is new to a stored entry table,
 partitioned by work month, and then recomputes the months it touched. Copies of
 an entry share its date, so only those months are searched for them. No entry is
 too late to count, files may arrive in any order, and a repeated batch changes
-nothing. The checkpoint makes a restart resume where it stopped.
+nothing. The checkpoint makes a restart resume where it stopped. A batch takes files
+up to a size, so the months are gone over again for each gigabyte, not for each file.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def start_monthly_hours_stream(
     feed_dir: str,
     output_path: str,
     checkpoint_path: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = 1 << 30,
     available_now: bool = True,
     file_pattern: str = "*.parquet",
 ):
@@ -48,7 +49,7 @@ def start_monthly_hours_stream(
     """
     feed = (
         spark.readStream.schema(TABLE_SCHEMAS["timesheets"])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", file_pattern)
         .parquet(feed_dir)
     )

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from firmlens.operators import delivery, documents, finance, timesheets
 from firmlens.schemas import SURVEY_REPLIES, TABLE_SCHEMAS
-from firmlens.streaming.timesheet_hours import timesheet_stream_monthly_hours
+from firmlens.streaming.timesheet_hours import monthly_hours_table, start_monthly_hours_stream, timesheet_stream_monthly_hours
 
 DAY = dt.date(2016, 3, 7)
 
@@ -25,6 +25,24 @@ def test_stream_counts_late_files_and_copies_once(spark, tmp_path):
         assert [tuple(r) for r in found] == [("C1", dt.date(2016, 3, 1), Decimal("13.0"), 3)]
 
 
+def test_stream_takes_small_files_together(spark, tmp_path):
+    source, entries = tmp_path / "source", [entry(i, 1, None) for i in range(12)]
+    spark.createDataFrame(entries, TABLE_SCHEMAS["timesheets"]).repartition(6).write.parquet(str(source / "timesheets.parquet"))
+    found = timesheet_stream_monthly_hours(spark, str(source), str(tmp_path / "out"), str(tmp_path / "checkpoint")).collect()
+    assert [tuple(r) for r in found] == [("C1", dt.date(2016, 3, 1), Decimal("12.0"), 12)]
+    assert len([p for p in (tmp_path / "checkpoint" / "commits").iterdir() if p.name.isdigit()]) == 1
+
+
+def test_files_beyond_a_batch_wait_for_the_next(spark, tmp_path):
+    feed, out, checkpoint = (str(tmp_path / name) for name in ("feed", "out", "checkpoint"))
+    rows = [entry(1, 8, None), entry(2, 1, None), entry(1, 8, None)]
+    for row in rows:
+        spark.createDataFrame([row], TABLE_SCHEMAS["timesheets"]).coalesce(1).write.mode("append").parquet(feed)
+    start_monthly_hours_stream(spark, feed, out, checkpoint, bytes_per_trigger=1).awaitTermination()
+    assert [tuple(r) for r in monthly_hours_table(spark, out).collect()] == [("C1", dt.date(2016, 3, 1), Decimal("9.0"), 2)]
+    assert len([p for p in (tmp_path / "checkpoint" / "commits").iterdir() if p.name.isdigit()]) == 3
+
+
 def test_no_rate_without_hire_year(spark):
     rows = spark.sql("SELECT 1L AS t, cast(null AS int) AS y UNION ALL SELECT 1L, 0")
     from pyspark.sql import functions as F
