@@ -37,7 +37,7 @@ def time_and_material_billings(
     open_ended = projects.where(F.col("Type") == "T&M").select("ProjectID")
     work = deliverables.select("DeliverableID", "ProjectID").join(open_ended, "ProjectID", "left_semi")
     booked = timesheets.where(F.col("Date").isNotNull()).select("ID", "ConsultantID", "DeliverableID", "Date", "Hours").join(work, "DeliverableID")
-    entries = unique_entries(booked, "ConsultantID", "ProjectID", "Date", "Hours", within=("ProjectID", "ConsultantID"))
+    entries = unique_entries(booked, "ConsultantID", "ProjectID", "Date", "Hours", within=("ProjectID", "ConsultantID"), table=timesheets)
     hours = entries.groupBy("ProjectID", "ConsultantID", period.alias("Period")).agg(F.sum(F.coalesce("Hours", F.lit(0))).cast("decimal(16,1)").alias("_h"))
     rates = member_rates(team, billing_rate_quotes(team, projects, consultants, history)).select("ProjectID", "ConsultantID", "Rate")
     fees = hours.join(rates, ["ProjectID", "ConsultantID"], "left").select(
@@ -134,7 +134,7 @@ def unbilled_work(projects: DataFrame, deliverables: DataFrame, timesheets: Data
     )
     booked = timesheets.where(F.col("Date") <= last).select("ID", "DeliverableID", "Date", "Hours").join(priced.select("DeliverableID"), "DeliverableID", "left_semi")
     month_end = F.greatest(F.last_day("Date"), first)
-    hours = unique_entries(booked, "DeliverableID", "Date", "Hours").groupBy("DeliverableID", month_end.alias("MonthEnd")).agg(
+    hours = unique_entries(booked, "DeliverableID", "Date", "Hours", table=timesheets).groupBy("DeliverableID", month_end.alias("MonthEnd")).agg(
         F.sum(F.coalesce("Hours", F.lit(0))).alias("_h")
     )
     upto = Window.partitionBy("DeliverableID").orderBy("MonthEnd").rowsBetween(Window.unboundedPreceding, Window.currentRow)
