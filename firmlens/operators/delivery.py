@@ -140,7 +140,7 @@ def deliverable_status(deliverables: DataFrame, timesheets: DataFrame, projects:
     """
     d = lit_date(as_of)
     entries = unique_entries(
-        timesheets.where((F.col("Date") <= d) & F.col("Hours").isNotNull()), "DeliverableID", "Date", "Hours", within=("DeliverableID", "Date")
+        timesheets.where((F.col("Date") <= d) & F.col("Hours").isNotNull()), "DeliverableID", "Date", "Hours", within=("DeliverableID", "Date"), table=timesheets,
     )
     daily = entries.groupBy("DeliverableID", "Date").agg(F.sum("Hours").alias("_h"))
     targets = deliverables.select("DeliverableID", F.col("PlannedHours").alias("_P"), "ProjectID")
