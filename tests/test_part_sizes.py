@@ -10,6 +10,7 @@ from firmlens.plans import money, projects
 @pytest.mark.parametrize("job", [
     money.budget_burn,
     projects.deliverable_status,
+    projects.project_status,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
