@@ -11,6 +11,7 @@ from firmlens.plans import money, projects
     money.budget_burn,
     projects.deliverable_status,
     projects.project_status,
+    projects.project_status_refresh,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
