@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firmlens.functions.columns import trimmed_key, unit_interval
+from firmlens.operators.common import dealt
 from firmlens.session import ensure_checkpoint_dir
 from firmlens.rules import LEAVER_EVENTS
 from firmlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS
@@ -38,7 +39,9 @@ def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
         pk = PRIMARY_KEYS[name]
         columns = [pk] + [c for c in outgoing.get(name, []) if c != pk]
         for column in columns:
-            counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("Rows"))
+            # Key values hardly repeat, so nothing is gained by counting them before the shuffle.
+            values = dealt(df.select(column), column, table=df) if column == pk else df
+            counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("Rows"))
             if column == pk and pk not in outgoing.get(name, []):
                 # Key values matter only when null or repeated, unless the key is also a reference.
                 counts = counts.where(F.col(pk).isNull() | (F.col("Rows") > 1))
@@ -51,10 +54,9 @@ def key_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    # The union has one partition per part and per shuffle partition; the rows
-    # are few, so they are merged to the cluster's parallelism before writing.
-    spark = found.sparkSession
-    found = found.coalesce(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
+    # The union has one partition per part and per shuffle partition. They are merged
+    # once written: before, one task would count the values of many.
+    found = found.checkpoint(eager=True).coalesce(found.sparkSession.sparkContext.defaultParallelism)
 
     def values_of(name: str, column: str) -> DataFrame:
         return found.where((F.col("TableName") == name) & (F.col("ColumnName") == column))
