@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from firmlens.operators import common
-from firmlens.plans import money, projects, quality
+from firmlens.plans import money, projects, quality, time_tracking
 
 
 @pytest.mark.parametrize("job", [
@@ -13,6 +13,7 @@ from firmlens.plans import money, projects, quality
     projects.project_status,
     projects.project_status_refresh,
     quality.key_integrity_check,
+    time_tracking.booked_hours_daily,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
