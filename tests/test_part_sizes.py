@@ -14,6 +14,7 @@ from firmlens.plans import money, projects, quality, time_tracking
     projects.project_status_refresh,
     quality.key_integrity_check,
     time_tracking.booked_hours_daily,
+    time_tracking.daily_hours_percentiles,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
