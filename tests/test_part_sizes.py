@@ -15,6 +15,7 @@ from firmlens.plans import money, projects, quality, time_tracking
     quality.key_integrity_check,
     time_tracking.booked_hours_daily,
     time_tracking.daily_hours_percentiles,
+    time_tracking.timesheet_assignment_check,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
