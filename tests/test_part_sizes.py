@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from firmlens.operators import common
-from firmlens.plans import money, projects, quality, time_tracking
+from firmlens.plans import money, projects, quality, time_tracking, warehouse
 
 
 @pytest.mark.parametrize("job", [
@@ -16,6 +16,7 @@ from firmlens.plans import money, projects, quality, time_tracking
     time_tracking.booked_hours_daily,
     time_tracking.daily_hours_percentiles,
     time_tracking.timesheet_assignment_check,
+    warehouse.client_invoices,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
