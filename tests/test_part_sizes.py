@@ -17,6 +17,7 @@ from firmlens.plans import money, projects, quality, time_tracking, warehouse
     time_tracking.daily_hours_percentiles,
     time_tracking.timesheet_assignment_check,
     warehouse.client_invoices,
+    money.unit_contribution_statement,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
