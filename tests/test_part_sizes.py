@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from firmlens.operators import common
-from firmlens.plans import money, projects, quality, time_tracking, warehouse
+from firmlens.plans import money, projects, quality, reports, time_tracking, warehouse
 
 
 @pytest.mark.parametrize("job", [
@@ -18,6 +18,7 @@ from firmlens.plans import money, projects, quality, time_tracking, warehouse
     time_tracking.timesheet_assignment_check,
     warehouse.client_invoices,
     money.unit_contribution_statement,
+    reports.utilisation_by_unit_month,
 ], ids=lambda job: job.__name__)
 def test_parts_grow_in_number(spark, root, monkeypatch, job):
     source, parts, repartition = str(root / "sf0.001"), [], DataFrame.repartition
