@@ -14,8 +14,12 @@ from smoothed counts: what is learned is how the context changes them.
 Both steps are trained by noise-contrastive estimation over all training texts: slices
 of the corpus refine the current weights on their own, and each word's weights are
 averaged over the slices by how often it occurs there, in a few rounds over separate
-parts of the corpus. Counts and weights of all words go to every task, about 60 bytes
-for each distinct word.
+parts of the corpus.
+
+The most frequent words have entries of their own. All others share entries by their
+hash and are learned from and predicted like them; within an entry, a word's share follows
+its own count. So the tables of counts and weights that go to every task stop growing with
+the vocabulary, and the counts of rarer words are joined to the texts that hold them.
 
 Defined results for odd rows: a null or empty text is its end token alone;
 repeated rows are learned from as often as they occur; without training rows all
@@ -48,6 +52,9 @@ class Shape:
 
     #: Word classes for each unit of the vocabulary's root.
     classes: float = 0.7
+    #: Words with entries of their own at most, and entries for all rarer words.
+    own: int = 1 << 18
+    shared: int = 1 << 16
     width: int = 8
     batch: int = 1024
     #: Noise classes shared by a step, and noise words for each token.
@@ -79,32 +86,44 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Training words numbered by falling count, the last number for unseen words; classes are stretches of numbers."""
+    """Entries numbered by falling count, the last number for unseen words; classes are stretches of numbers.
+
+    An entry is a training word, or stands for the ``sharing`` rarer words with one remainder of their codes.
+    """
 
     codes: np.ndarray
     numbers: np.ndarray
     counts: np.ndarray
     firsts: np.ndarray
+    sharing: np.ndarray
+    shared: int
 
     @classmethod
-    def of(cls, codes: np.ndarray, counts: np.ndarray, classes: float) -> Vocabulary:
+    def of(cls, codes: np.ndarray, counts: np.ndarray, sharing: np.ndarray, shape: Shape) -> Vocabulary:
         order = np.lexsort((codes, -counts))
-        codes, counts = codes[order], np.append(counts[order], 0)
+        codes, counts, sharing = codes[order], np.append(counts[order], 0), np.append(sharing[order], 0)
         # Equal sums of roots make the expected size of a token's class smallest.
         sums = np.cumsum(np.sqrt(counts + 0.5))
-        kind = np.ceil(sums / sums[-1] * np.ceil(classes * np.sqrt(len(counts))))
+        kind = np.ceil(sums / sums[-1] * np.ceil(shape.classes * np.sqrt(len(counts))))
         firsts = np.append(np.flatnonzero(np.diff(kind, prepend=0)), len(counts))
         by_code = np.argsort(codes)
-        return cls(codes[by_code], by_code.astype(np.int32), counts, firsts)
+        return cls(codes[by_code], by_code.astype(np.int32), counts, firsts, sharing, shape.shared)
 
     def find(self, codes: np.ndarray) -> np.ndarray:
-        """The number of each token's word."""
+        """The number of each token's entry."""
         unseen = len(self.codes)
         if not unseen:
             return np.zeros(len(codes), np.int64)
         some, back = np.unique(codes, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.codes, some), unseen - 1)
-        return np.where(self.codes[at] == some, self.numbers[at], unseen)[back]
+        found = self._numbers_of(some)
+        if self.sharing.any():
+            rarer = np.flatnonzero(found == unseen)
+            found[rarer] = self._numbers_of(some[rarer] % self.shared)
+        return found[back]
+
+    def _numbers_of(self, codes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.numbers[at], len(self.codes))
 
     def class_of(self, numbers: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.firsts, numbers, "right") - 1
@@ -326,17 +345,28 @@ class LogBilinear:
         return found
 
 
+def _entries(counts: DataFrame, shape: Shape) -> tuple[DataFrame, int, int]:
+    """The model's entries (code, n, sharing), the highest count of words that share them, and the number of words."""
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toArrow()  # a row for each different count
+    n, words = sizes.column("n").to_numpy(), sizes.column("words").to_numpy()
+    highest = int(n[np.cumsum(words) > shape.own].max(initial=0))
+    own = counts.where(F.col("n") > highest).select("code", "n", F.lit(0).cast("long").alias("sharing"))
+    rarer = counts.where(F.col("n") <= highest).groupBy(F.pmod("code", F.lit(shape.shared).cast("long")).alias("code"))
+    return own.unionByName(rarer.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("sharing"))), highest, int(words.sum())
+
+
 def scored(documents: DataFrame, training: DataFrame, shape: Shape = Shape()) -> DataFrame:
     """Score ``documents`` by what ``training`` holds; both have the columns id and text.
 
     Returns id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (smoothed single-token frequencies) and score, as log10 of the text's probability.
     """
-    counts = written(count_tokens(training), "token-counts").toArrow()  # a code and a count for each distinct word
-    words = Vocabulary.of(counts.column("code").to_numpy(), counts.column("n").to_numpy(), shape.classes)
-    del counts
+    counts = written(count_tokens(training), "token-counts")
+    entries, highest, distinct = _entries(counts, shape)
+    table = entries.toArrow()
+    words = Vocabulary.of(*(table.column(name).to_numpy() for name in ("code", "n", "sharing")), shape)
     tokens = int(words.counts.sum())
-    mass = np.log10(tokens + 0.5 * len(words.counts))
+    mass = np.log10(tokens + 0.5 * (distinct + 1))
     end = int(words.find(np.array([_END]))[0])
     context = documents.sparkSession.sparkContext
     vocabulary = context.broadcast(words)
@@ -348,15 +378,32 @@ def scored(documents: DataFrame, training: DataFrame, shape: Shape = Shape()) ->
         for batch in blocks(batches, "text"):
             codes, limits = token_codes(batch.column("text"))
             target = words.find(codes)
-            n = words.counts[target]
-            score = model.log_chances(*_before(target, limits, end), target) / np.log(10)
-            columns = [np.add.reduceat(x, limits[:-1]) for x in ((n > 0).astype(np.int64), np.log10(n + 0.5) - mass, score.astype(float))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(limits)), *(pa.array(c) for c in columns)], ["id", "n_tokens", "n_known", "base_score", "score"])
-
-    found = documents.select("id", "text").mapInArrow(scores, "id long, n_tokens long, n_known long, base_score double, score double")
+            n, sharing = words.counts[target], words.sharing[target]
+            rarer = sharing > 0
+            score = model.log_chances(*_before(target, limits, end), target) / np.log(10) - np.where(rarer, np.log10(n + 0.5 * (sharing + 1)), 0)
+            # What depends on the count of a rarer word is added below.
+            base = np.where(rarer, 0, np.log10(n + 0.5)) - mass
+            columns = [np.add.reduceat(x, limits[:-1]) for x in (((n > 0) & ~rarer).astype(np.int64), base, score.astype(float))]
+            asked = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rarer))[limits], pa.int32()), pa.array(codes[rarer]))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(limits)), *(pa.array(c) for c in columns), asked], names)
+
+    names = ["id", "n_tokens", "n_known", "base_score", "score", "rarer"]
+    found = documents.select("id", "text").mapInArrow(scores, "id long, n_tokens long, n_known long, base_score double, score double, rarer array<long>")
+    if highest:
+        found = _with_rarer_words(written(found.withColumn("row", F.monotonically_increasing_id()), "scores"), counts.where(F.col("n") <= highest))
     return found.select("id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def _with_rarer_words(found: DataFrame, counts: DataFrame) -> DataFrame:
+    """Scores with the counts of the words in ``rarer`` added."""
+    asked = found.select("row", F.explode("rarer").alias("code")).join(counts, "code", "left")
+    added = asked.groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("share"))
+    share = F.coalesce("share", F.lit(0.0))
+    return found.join(added, "row", "left").select(
+        "id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), (F.col("base_score") + share).alias("base_score"), (F.col("score") + share).alias("score")
+    )
+
+
 def document_scores(spark: SparkSession, source: str) -> DataFrame:
     """Probability of every document under a model learned from four fifths of the documents."""
     documents = corpus_table(spark, source, "documents").select(F.col("doc_id").cast("long").alias("id"), "text")

@@ -175,6 +175,25 @@ def test_rare_words_are_scored_by_context(spark):
     assert all(r.n_known == r.n_tokens for r in found.values()) and right > wrong + 20
 
 
+def test_rarer_words_share_entries_but_keep_their_counts(spark):
+    draw = random.Random(8)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 3000}" for _ in range(300)) for _ in range(40)]
+    # One id twice and one missing: rows are scored on their own.
+    rows = spark.createDataFrame(list(enumerate(texts)) + [(39, "w1 w2 never"), (None, "never w2999"), (98, None)], "id long, text string")
+    training, plain = rows.where("id < 30"), neural_scores.Shape()
+    few = neural_scores.Shape(own=20, shared=16)
+    shared, own = ([tuple(r) for r in neural_scores.scored(rows, training, shape).collect()] for shape in (few, plain))
+
+    def facts(found):
+        return sorted((str(r[0]), *r[1:4], round(r[4], 6)) for r in found)
+
+    assert facts(shared) == facts(own) and len(shared) == 43
+    counts = neural_scores.count_tokens(training)
+    entries, highest, words = neural_scores._entries(counts, few)
+    assert entries.count() <= 20 + 16 and highest > 0 and words == counts.count()
+    assert sum(r[5] for r in shared if r[1] > 100) > sum(r[4] for r in shared if r[1] > 100) - 100
+
+
 def test_main_text_without_surroundings():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div id="cookie-notice">We use cookies.</div>
     <article><h1>Salt &amp; sea</h1><p>First <b>part</b>.<p>Second&nbsp;part.<aside>Advert</aside></article>
