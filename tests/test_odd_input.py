@@ -87,3 +87,10 @@ def test_surveys_hold_the_latest_usable_replies(spark):
     assert found == sorted([(1, 7, DAY, 4, None, "Très bien\nmerci", None), (4, 7, DAY, None, None, None, "More time"), *silent], key=lambda r: r[0])
     surveys = {r.projectID: ([(a.questionID, a.responseValue) for a in r.responses], r.overallSatisfaction) for r in documents.feedback_documents(answers).collect()}
     assert surveys == {1: ([("Q1", "4"), ("Q3", "Très bien\nmerci")], "4.0"), 4: ([("Q4", "More time")], None), 3: ([], None), 5: ([], None)}
+
+
+def test_only_the_last_settled_day_lowers_daily_limits(spark):
+    rows = spark.createDataFrame([("C1", 5, 8, 3), ("C1", 6, 8, 2), (None, 6, 8, 4)], "ConsultantID string, _day long, _limit int, _a int")
+    waiting = rows.unionByName(rows.withColumn("_day", rows["_day"] + 1))
+    found = timesheets._after(rows, waiting.where("_day >= 6"), 6).collect()
+    assert sorted((str(r.ConsultantID), r._day, int(r._limit)) for r in found) == [("C1", 6, 6), ("C1", 6, 6), ("C1", 7, 8), ("None", 6, 4), ("None", 7, 8)]
