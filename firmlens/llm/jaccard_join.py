@@ -9,8 +9,9 @@ bitmap signatures bound the overlap of two sets from above by bit counts; only p
 that pass are intersected exactly, as sorted arrays.
 
 A large tile is never compared pair by pair: every set is first compared with
-one smallest member of its tiles, and only sets which that leaves in different
-components are compared with each other. The components are those of all links.
+one smallest member of its tiles, its head, and only sets which that leaves in
+different components are compared with each other, once for each head they both
+meet. The components are those of all links.
 
 Defined results for odd rows: a text without words, an empty text and a null
 have an empty set and are linked with nothing; a text with fewer words than
@@ -265,6 +266,26 @@ def _may_link(rule: Threshold) -> Column:
     return rule.linked(most, F.col("size_a"), F.col("size_b"))
 
 
+def met_at_heads(members: DataFrame, maps: DataFrame, rule: Threshold) -> DataFrame:
+    """Pairs of sets in different components that may link, once for each head that both meet.
+
+    ``members`` tells in how many tiles a set (class, root) meets a head, ``maps`` has the
+    sets' sizes and bitmaps. Sets that meet in a tile both meet its head there, so texts
+    with hundreds of tiles in common are still compared once. Columns: a, b, tiles (the
+    most that they can share there) and size (the smaller one).
+    """
+    # A set with fewer tiles than it has in common with any partner has none.
+    least = 1 + F.floor(F.col("size") * rule.part / rule.whole / 50)
+    able = members.groupBy("class").agg(F.sum("tiles").alias("all")).join(maps, "class").where(F.col("all") >= least).drop("all")
+    known = members.join(able, "class")
+
+    def side(letter: str) -> DataFrame:
+        return known.select("head", F.col("class").alias(letter), *[F.col(c).alias(f"{c}_{letter}") for c in ("root", "tiles", "size", "bitmap")])
+
+    pairs = side("a").join(side("b"), "head").where((F.col("root_a") < F.col("root_b")) & _may_link(rule))
+    return pairs.select("a", "b", F.least("tiles_a", "tiles_b").alias("tiles"), F.least("size_a", "size_b").alias("size"))
+
+
 def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, size (of its n-gram set), component (smallest id reachable by links)."""
     work = WorkTables(documents.sparkSession, "near-duplicates")
@@ -313,14 +334,12 @@ def near_duplicates(documents: DataFrame, rule: Threshold, key: str = "doc_id",
         "tile", "class", "head", F.coalesce("root", "class").alias("root")
     )
     mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_tiles = work.write(placed.join(mixed.select("tile"), "tile"), "open-tiles")
+    members = placed.join(mixed.select("tile"), "tile").groupBy("head", "class", "root").agg(F.count(F.lit(1)).alias("tiles"))
+    members = work.write(members, "members")
     work.remove("tiles")
-    one = open_tiles.join(side("a"), F.col("class") == F.col("a")).select("tile", F.col("root").alias("root_a"), "a", "size_a", "bitmap_a")
-    two = open_tiles.join(side("b"), F.col("class") == F.col("b")).select("tile", F.col("root").alias("root_b"), "b", "size_b", "bitmap_b")
-    across = one.join(two, "tile").where((F.col("root_a") < F.col("root_b")) & _may_link(rule))
-    across = across.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first(F.least("size_a", "size_b")).alias("size"))
+    across = met_at_heads(members, maps, rule).groupBy("a", "b").agg(F.sum("tiles").alias("met"), F.first("size").alias("size"))
     across = work.write(across.where(F.col("met") >= 1 + F.floor(F.col("size") / 50)).select("a", "b"), "pairs")
-    work.remove("open-tiles")
+    work.remove("members")
     apart = across.select(F.col("a").alias("class")).union(across.select("b")).distinct().withColumn("head", F.lit(None).cast("long"))
     sets = sets_of(apart, "other-sets")
     with _pairs_at_once(documents.sparkSession):
