@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.columns import add_weekdays, lit_date, month_start, try_cast
-from firmlens.operators.common import unique_entries
+from firmlens.operators.common import dealt, unique_entries
 from firmlens.operators.documents import parse_plans
 from firmlens.rules import OPEN_STATUSES, PLANNED_HOURS_PER_DAY
 
@@ -145,7 +145,8 @@ def deliverable_status(deliverables: DataFrame, timesheets: DataFrame, projects:
     daily = entries.groupBy("DeliverableID", "Date").agg(F.sum("Hours").alias("_h"))
     targets = deliverables.select("DeliverableID", F.col("PlannedHours").alias("_P"), "ProjectID")
     running = Window.partitionBy("DeliverableID").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    walked = daily.join(targets.select("DeliverableID", "_P"), "DeliverableID").withColumn("_cum", F.sum("_h").over(running))
+    days = dealt(daily, "DeliverableID", table=timesheets)
+    walked = days.join(targets.select("DeliverableID", "_P"), "DeliverableID").withColumn("_cum", F.sum("_h").over(running))
     per = walked.groupBy("DeliverableID").agg(
         F.sum("_h").alias("_actual"),
         F.min("Date").alias("FirstWorked"),

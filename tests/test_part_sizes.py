@@ -1,6 +1,7 @@
 """Jobs over single time entries deal them into more parts as the feed grows."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from firmlens.operators import common
@@ -27,3 +28,12 @@ def test_parts_grow_in_number(spark, root, monkeypatch, job):
     job(spark, source).count()
     entries = spark.read.parquet(f"{source}/timesheets.parquet").count()
     assert max(n for n in parts if isinstance(n, int)) >= entries // 1000 > 1
+
+
+@pytest.mark.parametrize("job", [projects.project_status], ids=lambda job: job.__name__)
+def test_running_totals_are_dealt_too(spark, root, monkeypatch, job):
+    dealt, repartition = [], DataFrame.repartition
+    monkeypatch.setattr(common, "_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(DataFrame, "repartition", lambda rows, *keys: dealt.append(keys) or repartition(rows, *keys))
+    job(spark, str(root / "sf0.001")).count()
+    assert any(isinstance(parts, int) and parts > 1 and keys == ["DeliverableID"] for parts, *keys in dealt)
