@@ -30,7 +30,7 @@ def test_parts_grow_in_number(spark, root, monkeypatch, job):
     assert max(n for n in parts if isinstance(n, int)) >= entries // 1000 > 1
 
 
-@pytest.mark.parametrize("job", [projects.project_status], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [projects.project_status, projects.project_status_refresh], ids=lambda job: job.__name__)
 def test_running_totals_are_dealt_too(spark, root, monkeypatch, job):
     dealt, repartition = [], DataFrame.repartition
     monkeypatch.setattr(common, "_ROWS_PER_TASK", 500)
