@@ -37,3 +37,13 @@ def test_running_totals_are_dealt_too(spark, root, monkeypatch, job):
     monkeypatch.setattr(DataFrame, "repartition", lambda rows, *keys: dealt.append(keys) or repartition(rows, *keys))
     job(spark, str(root / "sf0.001")).count()
     assert any(isinstance(parts, int) and parts > 1 and keys == ["DeliverableID"] for parts, *keys in dealt)
+
+
+def test_a_part_holds_less_than_half_a_million_rows(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        parts = common.dealt(spark.range(2_000_000), "id").groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in parts.collect()) < 500_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
